@@ -17,6 +17,7 @@ from kerbline.plans.corrections import (
     newest_messages,
     signed_rows,
     superseded,
+    unapplied_messages,
 )
 from kerbline.plans.summaries import add_changes, label_mentions, state_counts
 from kerbline.sources.inputs import INPUT_COLUMNS
@@ -41,19 +42,22 @@ WEATHER_LEDGER = Table(
 def upsert_accidents(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Merge the feed into the accident table, and return the table.
 
-    Messages without an id are set aside. Rows from earlier feeds compete with the new messages,
-    so feeds may be applied in any order.
+    Only the files that hold a replaced record are rewritten. Messages without an id are set
+    aside. A message older than one already applied is ignored, so feeds may come in any order.
     """
-    stored = warehouse.read(ACCIDENTS)
     without_id = (
         feed.where("id IS NULL")
         .dropDuplicates(["update_id"])
         .join(warehouse.read(MESSAGES_WITHOUT_ID), "update_id", "left_anti")
     )
-    with staged(newest_messages(union_all([filter_present(stored, "update_id"), feed]))) as newest:
-        merged = apply_messages(stored.where("update_id IS NULL"), newest)
+    with staged(unapplied_messages(feed, warehouse.read(ACCIDENTS))) as messages:
+        files = warehouse.files_with(ACCIDENTS, messages.select("id"))
+        merged = apply_messages(warehouse.read_files(ACCIDENTS, files), messages)
         warehouse.publish(
-            [Write(ACCIDENTS, merged, "replace"), Write(MESSAGES_WITHOUT_ID, without_id, "append")]
+            [
+                Write(ACCIDENTS, merged, "replace", only=files),
+                Write(MESSAGES_WITHOUT_ID, without_id, "append"),
+            ]
         )
     return warehouse.read(ACCIDENTS)
 
@@ -98,5 +102,5 @@ def backfill_state_counts(
         corrected = apply_messages(accidents.select(counted), newest)
         of_year = corrected.where(in_year(F.col("start_time"), year))
         rows = checkpoint(state_counts(of_year, centroids))
-    warehouse.publish(validated(STATES, rows, "replace", years=[year], keep_rejects=True))
+    warehouse.publish(validated(STATES, rows, "replace", year, keep_rejects=True))
     return warehouse.read(STATES)

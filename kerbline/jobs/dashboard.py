@@ -14,6 +14,8 @@ from kerbline.records import INCOMPLETE_YEAR
 from kerbline.sources.tables import LOCATION, STATES, TOTALS, WEATHER
 from kerbline.sources.warehouse import Warehouse
 
+DATASETS = ("totals_trend", "weather_trend", "location_trend", "heatmap_points", "available_years")
+
 
 def dashboard_datasets(
     warehouse: Warehouse,

@@ -25,6 +25,9 @@ LAST_RECORD_ID = "last_record_id"
 # A split's offsets take 24 bytes. At 128 MB a split, this many cover an export of 250 TB.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
+# Above every loaded record's id, since a record from the feed came later than all of them.
+_FIRST_FEED_KEY = 2**62
+
 
 class RefusedLinesError(ValueError):
     """A strict load met a line that it cannot load."""
@@ -117,6 +120,12 @@ def last_record_id(warehouse: Warehouse) -> int:
     return last or 0
 
 
+def stored_accidents(warehouse: Warehouse) -> DataFrame:
+    """The accident table as the analyses take it, with a ``record_id`` for the feed's rows too."""
+    key = F.coalesce("record_id", F.col("update_id") + _FIRST_FEED_KEY)
+    return warehouse.read(ACCIDENTS).withColumn("record_id", key).drop("update_id")
+
+
 def find_accidents(
     warehouse: Warehouse, state: str | None = None, weather_condition: str | None = None
 ) -> DataFrame:

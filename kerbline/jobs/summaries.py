@@ -1,7 +1,7 @@
 """Compute the yearly summaries, validate them and store them."""
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +23,17 @@ def validated(
     summary: Summary,
     rows: DataFrame,
     mode: Mode,
-    years: Collection[int] | None = None,
+    year: int | None = None,
     keep_rejects: bool = False,
 ) -> tuple[Write, Write]:
     """The writes that store the valid rows and set the others aside with their broken rules.
 
-    With ``years``, only those years are replaced. A job that amends a summary, and does not
+    With a ``year``, only that year is replaced. A job that amends a summary, and does not
     rebuild it, passes ``keep_rejects`` to leave what earlier runs set aside.
     """
     valid, invalid = split_valid(rows, summary.rules)
     return (
-        Write(summary, valid, mode, years),
+        Write(summary, valid, mode, None if year is None else [f"year={year}"]),
         Write(summary.rejects, invalid, "append" if keep_rejects else mode),
     )
 

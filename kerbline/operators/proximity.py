@@ -56,14 +56,6 @@ class Reach:
         return self.box(self.band(F.col("lat")), self.band(F.col("lng")), self.slot(F.col("at")))
 
 
-def find_crowds(
-    events: DataFrame, reach: Reach, by: Sequence[str] = (), crowd_size: int = CROWD_SIZE
-) -> DataFrame:
-    """``box``, the ``by`` columns and ``count`` wherever more than ``crowd_size`` events agree."""
-    counts = count_by_key(events, reach.home_box().alias("box"), *by)
-    return materialize(counts.where(F.col("count") > crowd_size))
-
-
 def nearby_pairs(
     probes: DataFrame,
     targets: DataFrame,
@@ -71,56 +63,55 @@ def nearby_pairs(
     unlike: Sequence[str] = (),
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
-    """The structs ``probe`` and ``target`` and the ``distance_km`` of all pairs within reach.
+    """Each probe with each target in its reach, and their ``distance_km``.
 
-    The two must differ in every ``unlike`` column. The reach may not touch a pole.
+    The target's columns get the prefix ``other_``. The two must differ in every ``unlike``
+    column. The reach may not touch a pole.
 
     Targets that crowd one box and agree in the ``unlike`` columns are cut into slices, which go
     to different tasks. A probe skips a crowd that is like it without seeing its rows, so a pile
     of reports from one source costs no comparisons at all.
     """
     visits = _visits(probes, reach)
-    homes = targets.select(reach.home_box().alias("box"), *unlike, F.struct("*").alias("target"))
-    differ = " AND ".join([f"probe.{name} != {name}" for name in unlike] or ["true"])
+    others = [F.col(name).alias(f"other_{name}") for name in targets.columns]
+    homes = targets.select(reach.home_box().alias("box"), *others)
+    differ = " AND ".join([f"{name} != other_{name}" for name in unlike] or ["true"])
 
-    crowds = find_crowds(targets, reach, unlike, crowd_size)
+    crowd = ["box", *[f"other_{name}" for name in unlike]]
+    crowds = count_by_key(homes, *crowd).where(F.col("count") > crowd_size)
+    crowds = materialize(crowds.select(*crowd, F.ceil(F.col("count") / crowd_size).alias("slices")))
     if crowds.isEmpty():
         candidates = visits.join(homes, "box").where(differ)
     else:
-        crowd = ["box", *unlike]
-        crowds = crowds.select(*crowd, F.ceil(F.col("count") / crowd_size).alias("slices"))
-        sliced = homes.join(crowds, crowd).select(
-            *crowd, F.pmod(F.xxhash64("target"), F.col("slices")).alias("slice"), "target"
-        )
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        own_slice = F.pmod(F.xxhash64(*homes.columns), F.col("slices"))
+        sliced = homes.join(crowds, crowd).withColumn("slice", own_slice)
         visitors = (
             visits.join(crowds, "box")
             .where(differ)
             .hint("rebalance")
-            .select(*crowd, every_slice, "probe")
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         )
-        crowded = visitors.join(sliced.hint("merge"), [*crowd, "slice"])
+        # Were the slices broadcast, a crowd's comparisons would stay in the visitors' few tasks.
+        crowded = visitors.join(sliced.hint("merge"), [*crowd, "slices", "slice"])
         calm = visits.join(homes.join(crowds, crowd, "left_anti"), "box").where(differ)
-        candidates = calm.select("probe", "target").union(crowded.select("probe", "target"))
+        candidates = calm.unionByName(crowded.drop("slices", "slice"))
 
-    probe, target = F.col("probe"), F.col("target")
-    distance = great_circle_km(probe["lat"], probe["lng"], target["lat"], target["lng"])
-    in_time = (target["at"] - probe["at"]).between(reach.earliest, reach.latest)
-    return candidates.where(in_time & (distance <= reach.radius_km)).select(
-        "probe", "target", distance.alias("distance_km")
-    )
+    distance = great_circle_km(*map(F.col, ("lat", "lng", "other_lat", "other_lng")))
+    in_time = (F.col("other_at") - F.col("at")).between(reach.earliest, reach.latest)
+    pairs = candidates.where(in_time & (distance <= reach.radius_km))
+    return pairs.drop("box").withColumn("distance_km", distance)
 
 
 def _visits(probes: DataFrame, reach: Reach) -> DataFrame:
-    lat, lng, at = F.col("probe.lat"), F.col("probe.lng"), F.col("probe.at")
+    lat, lng, at = F.col("lat"), F.col("lng"), F.col("at")
     half_width = F.degrees(F.asin(math.sin(math.radians(reach.degrees)) / F.cos(F.radians(lat))))
     rows = F.sequence(reach.band(lat - reach.degrees), reach.band(lat + reach.degrees))
     columns = F.sequence(reach.band(lng - half_width), reach.band(lng + half_width))
     slots = F.sequence(reach.slot(at + reach.earliest), reach.slot(at + reach.latest))
     return (
-        probes.select(F.struct("*").alias("probe"))
-        .withColumn("column", F.explode(columns))
+        probes.withColumn("column", F.explode(columns))
         .withColumn("row", F.explode(rows))
         .withColumn("slot", F.explode(slots))
-        .select(reach.box(F.col("row"), F.col("column"), F.col("slot")).alias("box"), "probe")
+        .withColumn("box", reach.box(F.col("row"), F.col("column"), F.col("slot")))
+        .drop("row", "column", "slot")
     )

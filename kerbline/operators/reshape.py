@@ -1,6 +1,6 @@
 """Steps that turn one row into several, or nested columns into flat ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,26 @@ def flatten_keys(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_converted(
+    rows: DataFrame, columns: Mapping[str, tuple[str, Callable[[Column], Column]]]
+) -> DataFrame:
+    """Add columns, each given as an SQL expression and the function that converts its value.
+
+    Values that share a function are converted in one loop over an array. Written out for each
+    of dozens of columns, the conversions make a generated method too long for the JVM to compile.
+    """
+    names_by_function: dict[Callable, list[str]] = {}
+    for name, (_, convert) in columns.items():
+        names_by_function.setdefault(convert, []).append(name)
+    arrays, elements = {}, {}
+    for convert, names in names_by_function.items():
+        array = f"converted_{len(arrays)}"
+        values = ", ".join(columns[name][0] for name in names)
+        arrays[array] = F.transform(F.expr(f"array({values})"), convert)
+        elements |= {name: f"{array}[{index}] AS `{name}`" for index, name in enumerate(names)}
+    return rows.withColumns(arrays).selectExpr("*", *map(elements.get, columns)).drop(*arrays)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null in its rows."""
     stacked, *rest = frames

@@ -28,6 +28,13 @@ def newest_messages(feed: DataFrame) -> DataFrame:
     return latest_per_key(filter_present(feed, "id"), ["id"], "update_id")
 
 
+def unapplied_messages(feed: DataFrame, records: DataFrame) -> DataFrame:
+    """The winning message of each id, unless its record came from that message or a newer one."""
+    applied = records.selectExpr("id AS applied_id", "update_id AS applied")
+    outdated = F.expr("id = applied_id AND update_id <= applied")
+    return newest_messages(feed).join(applied, outdated, "left_anti")
+
+
 def apply_messages(accidents: DataFrame, newest: DataFrame) -> DataFrame:
     """The records after each message in ``newest`` has replaced all of those with its id."""
     return union_all([accidents.join(newest.select("id"), "id", "left_anti"), newest])

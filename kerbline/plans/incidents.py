@@ -36,10 +36,10 @@ def duplicate_report_pairs(accidents: DataFrame, reach: Reach = SAME_ACCIDENT) -
     """Every pair of records from different providers that probably reports one accident."""
     reports = _events(filter_present(accidents, "source"), "source")
     pairs = nearby_pairs(reports, reports, reach, unlike=["source"])
-    return pairs.where("probe.record_id < target.record_id").selectExpr(
-        "probe.record_id AS first_record_id",
-        "target.record_id AS second_record_id",
-        f"abs(target.at - probe.at) div {SECOND} AS gap_seconds",
+    return pairs.where("record_id < other_record_id").selectExpr(
+        "record_id AS first_record_id",
+        "other_record_id AS second_record_id",
+        f"abs(other_at - at) div {SECOND} AS gap_seconds",
         "distance_km",
     )
 
@@ -86,7 +86,7 @@ def _report_links(accidents: DataFrame, reach: Reach) -> DataFrame:
     ).agg(F.min("record_id").alias("record_id"), F.count("*").alias("count"))
     delegates = materialize(throngs.where(F.col("count") >= _THRONG_SIZE).select("record_id"))
 
-    as_link = ["probe.record_id AS a", "target.record_id AS b"]
+    as_link = ["record_id AS a", "other_record_id AS b"]
     if delegates.isEmpty():
         return nearby_pairs(reports, reports, reach, ["source"]).selectExpr(*as_link).where("a < b")
 
@@ -101,7 +101,7 @@ def _report_links(accidents: DataFrame, reach: Reach) -> DataFrame:
     return union_all(
         [
             grouped.selectExpr("group AS a", "record_id AS b").where("a != b"),
-            across.selectExpr("probe.group AS a", "target.group AS b").where("a < b").distinct(),
+            across.selectExpr("group AS a", "other_group AS b").where("a < b").distinct(),
         ]
     )
 
@@ -123,19 +123,19 @@ def secondary_accidents(accidents: DataFrame, reach: Reach = KNOCK_ON) -> DataFr
         .groupBy(*place, "until")
         .agg(F.min("record_id").alias("record_id"), F.count("*").alias("count"))
     )
-    gap = (F.col("probe.at") - F.col("target.at")).alias("gap")
+    gap = (F.col("at") - F.col("other_at")).alias("gap")
     primaries = materialize(
         nearby_pairs(events.select(*place).distinct(), earlier, reach)
-        .where("target.until > probe.at")
-        .groupBy("probe.lat", "probe.lng", "probe.at")
+        .where("other_until > at")
+        .groupBy("lat", "lng", "at")
         .agg(
-            F.min(F.struct(gap, "target.record_id", "distance_km")).alias("primary"),
-            F.sum("target.count").alias("candidates"),
+            F.min(F.struct(gap, "other_record_id", "distance_km")).alias("primary"),
+            F.sum("other_count").alias("candidates"),
         )
     )
     return events.join(primaries, place).selectExpr(
         "record_id",
-        "primary.record_id AS primary_record_id",
+        "primary.other_record_id AS primary_record_id",
         f"primary.gap div {SECOND} AS gap_seconds",
         "primary.distance_km",
         "candidates",

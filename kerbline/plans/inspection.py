@@ -64,8 +64,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def document_schema(docs: DataFrame) -> DataFrame:
     """Each top-level field and kind of value, with the number and share of documents holding it."""
     values = with_fields(docs).select(F.explode_outer("fields").alias("field", "value"))
-    value = F.col("value")
-    kind = F.when(is_json_date(value), "date").otherwise(json_kind(value))
-    counts = count_by_key(values.where(F.isnotnull("field")), "field", kind.alias("kind"))
+    value, plain = F.col("value"), F.col("plain_kind")
+    values = values.where(F.isnotnull("field")).withColumn("plain_kind", json_kind(value))
+    kind = F.when((plain == "object") & is_json_date(value), "date").otherwise(plain)
+    counts = count_by_key(values, "field", kind.alias("kind"))
     share = F.col("count") / overall(docs, F.count("*"))
     return counts.select("field", "kind", F.col("count").alias("docs"), share.alias("share"))

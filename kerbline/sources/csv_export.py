@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.cells import CELL_PARSERS, split_cells
+from kerbline.operators.reshape import with_converted
 from kerbline.records import FIELDS
-from kerbline.sources.inputs import watchable
+from kerbline.sources.inputs import stream_files
 
 # What a bad cell fails to be, by the type of its column.
 REASON_OF_TYPE = {
@@ -33,8 +34,9 @@ def stream_export(
     spark: SparkSession, source: str, file_name: Column | None = None, **options: str | int
 ) -> DataFrame:
     """Like ``read_export``, for files that keep arriving. ``options`` go to the file source."""
-    reader = spark.readStream.options(**options)
-    return _with_origin(reader.text(watchable(spark, source), recursiveFileLookup=True), file_name)
+    columns = {"value": "string"}
+    text = stream_files(spark, source, "text", columns, recursiveFileLookup=True, **options)
+    return _with_origin(text, file_name)
 
 
 def _with_origin(text: DataFrame, file_name: Column | None) -> DataFrame:
@@ -98,9 +100,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line can be loaded if the list is empty. Position 0 stands for the whole line.
     """
-    cells = F.col("cells")
-    typed = with_cells(lines).withColumns(
-        {field.name: CELL_PARSERS[field.type](cells[index]) for index, field in enumerate(FIELDS)}
+    typed = with_converted(
+        with_cells(lines),
+        {f.name: (f"cells[{index}]", CELL_PARSERS[f.type]) for index, f in enumerate(FIELDS)},
     )
     bad_cells = ", ".join(
         f"IF({field.name} IS NULL AND cells[{index}] != '', "

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.json_values import (
@@ -12,14 +12,19 @@ from kerbline.functions.json_values import (
     json_text,
     json_timestamp,
 )
-from kerbline.records import FIELDS, RECORD_COLUMNS, Field
+from kerbline.operators.reshape import with_converted
+from kerbline.records import FIELDS, RECORD_COLUMNS
 from kerbline.sources.inputs import INPUT_COLUMNS, ddl
 
+# How a member of a document, its value and its JSON path, is read into a column of each type.
 _READERS = {
-    "bigint": json_long,
-    "double": json_number,
-    "boolean": json_boolean,
-    "timestamp_ntz": json_timestamp,
+    "string": lambda member: json_text(
+        member.value, F.call_function("get_json_object", "doc", member.path)
+    ),
+    "bigint": lambda member: json_long(member.value),
+    "double": lambda member: json_number(member.value),
+    "boolean": lambda member: json_boolean(member.value),
+    "timestamp_ntz": lambda member: json_timestamp(member.value),
 }
 
 _END = "end of document"
@@ -70,11 +75,9 @@ def typed_accidents(docs: DataFrame, columns: Iterable[str] = RECORD_COLUMNS) ->
     wanted = set(columns)
     fields = [field for field in FIELDS if field.name in wanted]
     parsed = with_fields(docs, [field.export_name for field in fields])
-    return parsed.select("doc_id", *[_typed_value(field).alias(field.name) for field in fields])
+    values = {f.name: (_member(f.export_name), _READERS[f.type]) for f in fields}
+    return with_converted(parsed, values).selectExpr("doc_id", *values)
 
 
-def _typed_value(field: Field) -> Column:
-    value = F.col(f"fields.`{field.export_name}`")
-    if field.type == "string":
-        return json_text(value, F.get_json_object("doc", f"$['{field.export_name}']"))
-    return _READERS[field.type](value)
+def _member(name: str) -> str:
+    return f"named_struct('value', fields.`{name}`, 'path', '$.{name}')"

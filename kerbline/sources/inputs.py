@@ -56,12 +56,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, **options: str | int) -> DataFrame:
-    """Read the Parquet files that arrive at ``path`` as a stream of the input table ``name``.
-
-    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
-    reader = spark.readStream.schema(ddl(INPUT_COLUMNS[name])).options(**options)
-    return reader.parquet(watchable(spark, path))
+    """Read the Parquet files that arrive at ``path`` as a stream of the input table ``name``."""
+    return stream_files(spark, path, "parquet", INPUT_COLUMNS[name], **options)
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,11 +65,19 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, input_path(data_dir, name), name)
 
 
-def watchable(spark: SparkSession, path: str) -> str:
-    """A file stream watches a folder or a pattern, so name a single file by a pattern."""
-    if not Folder(spark, path).is_file():
-        return path
-    return f"{glob.escape(path[:-1])}[{path[-1]}]"
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, columns: Mapping[str, str], **options
+) -> DataFrame:
+    """A stream of every file that arrives at ``path``, however old its date.
+
+    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    """
+    if Folder(spark, path).is_file():
+        # A file stream watches a folder or a pattern, so a single file is named by a pattern.
+        path = f"{glob.escape(path[:-1])}[{path[-1]}]"
+    # Left alone, Spark would skip files dated over a week before the newest that it has seen.
+    options = {"maxFileAge": "36500d", **options}
+    return spark.readStream.load(path, file_format, ddl(columns), **options)
 
 
 def small_table(

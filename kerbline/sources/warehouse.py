@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place leaves half a table when a job stops, and appending twice doubles
 it. So every write goes to a new folder, and a job ends by adding one small release file that
-lists the folders of each table::
+lists the paths of each table::
 
     ROOT/totals/write=3f2a.../year=2020/part-....parquet
     ROOT/_releases/7.json
@@ -37,10 +37,10 @@ _RELEASE_LOCK = threading.Lock()
 class Table:
     """A stored table: its columns, and how its files are laid out for lookups.
 
-    ``partition_by`` columns get a folder per value. A ``hash_by`` column picks a folder by its
-    hash instead, which suits free text: as folder names, ``''`` and null would merge. Rows that
-    agree in ``cluster_by`` share files, and files are ordered by ``sort_by``, so that Parquet
-    statistics let a lookup skip the other files and pages.
+    ``partition_by`` columns, which hold integers, get a folder per value. A ``hash_by`` column
+    picks a folder by its hash instead, which suits free text: as folder names, ``''`` and null
+    would merge. Rows that agree in ``cluster_by`` share files, and files are ordered by
+    ``sort_by``, so that Parquet statistics let a lookup skip the other files and pages.
     """
 
     name: str
@@ -53,18 +53,19 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Write:
-    """Rows for a table. With ``partitions``, they replace only those first-level partitions."""
+    """Rows for a table.
+
+    A replace can be limited to ``only`` some partitions, such as ``year=2023``, or some files.
+    """
 
     table: Table
     rows: DataFrame
     mode: Mode
-    partitions: Collection[int] | None = None
+    only: Collection[str] | None = None
 
     def __post_init__(self):
         if self.mode not in ("append", "replace"):
             raise ValueError(f"mode must be 'append' or 'replace', not {self.mode!r}")
-        if self.partitions is not None and not (self.mode == "replace" and self.table.partition_by):
-            raise ValueError("only a replace of a partitioned table can name partitions")
         found = dict(self.rows.dtypes)
         wrong = [name for name, kind in self.table.columns.items() if found.get(name) != kind]
         if wrong:
@@ -72,7 +73,7 @@ class Write:
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed a table that this job's result was computed from."""
+    """Another job changed something that this job's result was computed from."""
 
 
 class Warehouse:
@@ -102,31 +103,46 @@ class Warehouse:
         """The value that an earlier ``publish`` recorded under ``name``."""
         return self._marks.get(name)
 
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up the table, for readers outside this library."""
-        return [f"{self.root}/{table.name}/{name}" for name in self._tables.get(table.name, [])]
+    def paths(self, table: Table) -> list[str]:
+        """The folders and files that make up the table, for readers outside this library."""
+        return [f"{self.root}/{table.name}/{part}" for part in self._tables.get(table.name, [])]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that this release has no use for, including any still being written."""
+        unused = []
+        for name, parts in self._tables.items():
+            folder = Folder(self.spark, f"{self.root}/{name}")
+            used = {part.partition("/")[0] for part in parts}
+            unused += [f"{folder.path}/{entry}" for entry in folder.names() if entry not in used]
+        return unused
 
     def read(self, table: Table, **equal_to: object) -> DataFrame:
         """The table's rows with the given column values. A table not yet written is empty."""
-        self._tables_read.add(table.name)
-        schema = {**table.columns, "write": "string", **({"hash": "int"} if table.hash_by else {})}
-        reader = self.spark.read.schema(ddl(schema))
-        if folders := self.folders(table):
-            rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        else:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
-            rows = self.spark.range(0).selectExpr(*nulls).limit(0)
+        rows = self._scan(table, self._tables.get(table.name, []))
         for name, value in equal_to.items():
             rows = rows.where(F.col(name) == F.lit(value))
             if name == table.hash_by:
                 rows = rows.where(F.col("hash") == _hash_folder(F.lit(value)))
         return rows.selectExpr(*_quoted(table))
 
+    def files_with(self, table: Table, keys: DataFrame) -> list[str]:
+        """The table's files that hold a row with one of the keys. Only key columns are read."""
+        if not (parts := self._tables.get(table.name)):
+            return []
+        rows = self._scan(table, parts).select(*keys.columns, "_metadata.file_path")
+        files = rows.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        return [_within_table(path) for (path,) in files.collect()]
+
+    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        """All rows of the files that ``files_with`` has named."""
+        return self._scan(table, files).selectExpr(*_quoted(table))
+
     def publish(self, writes: Sequence[Write], marks: Marks | None = None) -> None:
         """Run the writes side by side, then make them and the ``marks`` visible together.
 
-        A job records what it has done in a mark, and looks at it to make a retry harmless.
-        Jobs may publish at the same time, unless one has read a table that both of them write.
+        A job records what it has done in a mark, and looks at it to make a retry harmless. Jobs
+        may run at the same time. One fails if the other has changed a mark that it sets, or a
+        table that it both reads and writes.
         """
         with ThreadPoolExecutor() as pool:
             running = [
@@ -139,6 +155,20 @@ class Warehouse:
                 continue
         self.refresh()
 
+    def consolidate(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        self.publish([Write(table, self.read(table), "replace")])
+
+    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        self._tables_read.add(table.name)
+        schema = {**table.columns, "write": "string", **({"hash": "int"} if table.hash_by else {})}
+        if not parts:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        base = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", base)
+        return reader.parquet(*[f"{base}/{part}" for part in parts])
+
     def _write(self, write: Write) -> str:
         table, name = write.table, f"write={uuid.uuid4().hex}"
         rows = write.rows.selectExpr(*_quoted(table))
@@ -155,32 +185,28 @@ class Warehouse:
         return name
 
     def _release(self, written: list[tuple[Write, str]], marks: Marks) -> bool:
+        """Add the next release file. False if another job has just taken its number."""
         number, tables, earlier_marks = self._newest_release()
-        for name in self._tables_read & {write.table.name for write, _ in written}:
-            if tables.get(name) != self._tables.get(name):
-                raise ConcurrentChangeError(f"{name} changed while this job ran; run it again")
+        amended = self._tables_read & {write.table.name for write, _ in written}
+        changed = [name for name in amended if tables.get(name) != self._tables.get(name)]
+        changed += [name for name in marks if earlier_marks.get(name) != self.mark(name)]
+        if changed:
+            raise ConcurrentChangeError(f"{changed} changed while this job ran; run it again")
         for write, folder in written:
             name = write.table.name
             tables[name] = [*self._kept(write, tables.get(name, [])), folder]
         release = {"tables": tables, "marks": {**earlier_marks, **marks}}
         return self._releases.create_text(f"{number + 1}.json", json.dumps(release, indent=1))
 
-    def _kept(self, write: Write, folders: list[str]) -> list[str]:
-        """The earlier folders that stay part of the table after a write."""
+    def _kept(self, write: Write, parts: list[str]) -> list[str]:
+        """What stays of a table's earlier folders and files after a write."""
         if write.mode == "append":
-            return folders
-        if write.partitions is None:
+            return parts
+        if write.only is None:
             return []
-        prefix = f"{write.table.partition_by[0]}="
-        partitions = []
-        for folder in folders:
-            if prefix in folder:
-                partitions.append(folder)
-            else:
-                inside = Folder(self.spark, f"{self.root}/{write.table.name}/{folder}").names()
-                partitions += [f"{folder}/{name}" for name in inside if name.startswith(prefix)]
-        replaced = tuple(f"/{prefix}{value}" for value in write.partitions)
-        return [partition for partition in partitions if not partition.endswith(replaced)]
+        replaced = set(write.only)
+        files = sorted(map(_within_table, self._scan(write.table, parts).inputFiles()))
+        return [file for file in files if replaced.isdisjoint([file, *file.split("/")])]
 
     def _newest_release(self) -> tuple[int, dict[str, list[str]], Marks]:
         # Releases are numbered without gaps, so a few probes find the last of very many.
@@ -196,6 +222,11 @@ class Warehouse:
         return number, release["tables"], release["marks"]
 
 
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse in the shared folder, which lasts until the application ends."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse").path)
+
+
 def _hash_folder(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(_HASH_FOLDERS)).cast("int")
 
@@ -204,6 +235,5 @@ def _quoted(table: Table) -> list[str]:
     return [f"`{name}`" for name in table.columns]
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in the shared folder, which lasts until the application ends."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse").path)
+def _within_table(path: str) -> str:
+    return path[path.rindex("/write=") + 1 :]

@@ -74,7 +74,7 @@ def stream_county_runs(
         if batch.warehouse.holds(COUNTY_RUNS):
             since = batch.rows.select(F.year(F.min("first_start") - F.lit(gap))).first()[0]
             reopened = batch.warehouse.read(COUNTY_RUNS).where(F.col("year") >= F.lit(since))
-            years = reopened.select(F.collect_set("year")).first()[0]
+            years = [f"year={year}" for (year,) in reopened.select("year").distinct().collect()]
             pieces = union_all([reopened, pieces])
         batch.publish([Write(COUNTY_RUNS, _join_up(pieces, gap), "replace", years)])
 

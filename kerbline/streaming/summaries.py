@@ -5,37 +5,39 @@ is. No watermark is needed, so a record counts however late it comes.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.functions.clock import event_year
+from kerbline.operators.aggregates import count_by_key
 from kerbline.operators.filters import filter_present
-from kerbline.plans.summaries import add_changes, state_counts, weather_shares
+from kerbline.plans.summaries import add_changes, states_of_tally, weather_of_tally
+from kerbline.sources.scratch import staged
 from kerbline.sources.tables import STATES, WEATHER, Summary
 from kerbline.sources.warehouse import Table, Warehouse, Write
 from kerbline.streaming.runner import Batch, start
 
 # Records that a summary could not count for want of a start time.
-UNDATED_STATES = Table("states_undated", {"record_id": "bigint", "id": "string", "state": "string"})
-UNDATED_WEATHER = Table(
-    "weather_undated", {"record_id": "bigint", "id": "string", "weather_condition": "string"}
-)
+UNDATED_STATES = Table("states_undated", {"record_id": "bigint", "state": "string"})
+UNDATED_WEATHER = Table("weather_undated", {"record_id": "bigint", "weather_condition": "string"})
 
 
 def stream_state_counts(
     warehouse: Warehouse, accidents: DataFrame, centroids: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add a stream of accidents to the stored states summary."""
-    return _start_adding(
-        warehouse, accidents, STATES, UNDATED_STATES, lambda a: state_counts(a, centroids), every
-    )
+    summarise = partial(states_of_tally, centroids=centroids)
+    return _start_adding(warehouse, accidents, STATES, UNDATED_STATES, summarise, every)
 
 
 def stream_weather_shares(
     warehouse: Warehouse, accidents: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Add a stream of accidents to the stored weather summary and keep its shares right."""
-    return _start_adding(warehouse, accidents, WEATHER, UNDATED_WEATHER, weather_shares, every)
+    return _start_adding(warehouse, accidents, WEATHER, UNDATED_WEATHER, weather_of_tally, every)
 
 
 def _start_adding(
@@ -47,14 +49,17 @@ def _start_adding(
     every: str | None,
 ) -> StreamingQuery:
     def add_batch(batch: Batch) -> None:
-        counts = summarise(filter_present(batch.rows, "start_time"))
-        batch.publish(
-            [
-                Write(summary, add_changes(batch.warehouse.read(summary), counts), "replace"),
-                Write(undated, batch.rows.where("start_time IS NULL"), "append"),
-            ]
-        )
-
-    # A batch does not prune its source's columns, so they are chosen here.
-    used = accidents.select("start_time", *undated.columns)
-    return start(warehouse, summary.name, used, add_batch, every)
+        with staged(count_by_key(batch.rows, *batch.rows.columns)) as counts:
+            added = summarise(filter_present(counts, "year"))
+            batch.publish(
+                [
+                    Write(summary, add_changes(batch.warehouse.read(summary), added), "replace"),
+                    Write(undated, counts.where("year IS NULL"), "append"),
+                ]
+            )
+
+    # Only undated records keep their id, so one count of the batch serves both tables.
+    keys = accidents.select(event_year(), *undated.columns).withColumn(
+        "record_id", F.when(F.isnull("year"), F.col("record_id"))
+    )
+    return start(warehouse, summary.name, keys, add_batch, every)
