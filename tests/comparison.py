@@ -30,6 +30,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def exact_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The statement's rows as sorted tuples, nulls first."""
+    with connect(data_dir) as database:
+        return in_order(database.sql(statement).fetchall())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows as sorted tuples, nulls first."""
     return in_order(frame.collect())
