@@ -4,85 +4,101 @@ Every pass is written to the shared folder. That cuts the lineage, and lets Spar
 a broadcast and a skew-splitting shuffle for the next joins from real sizes.
 """
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.reshape import union_all
 from kerbline.sources.scratch import materialize
 
+EDGES_PER_TASK = 250_000
+
 # Pointer doubling covers paths of 2 ** passes steps, so running out of passes means a cycle.
-_MAX_DOUBLINGS = 63
+_MAX_DOUBLINGS = 62
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for each node of the undirected edges ``a``, ``b``.
 
     A component is named after one of its nodes. In each pass every node merges into the
     neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its
     shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+
+    Here a neighbour is any node that one task's share of the edges connects it to. Shares are
+    ranges of node numbers, so where near nodes have near numbers, two passes are often enough.
     """
     merges = []
-    edges = materialize(edges.select("a", "b"))
+    edges = materialize(_undirected(edges, "a", "b"))
     while True:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = materialize(_contract(edges, leaders))
-        if edges.isEmpty():
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        shares = edges.repartitionByRange(tasks, "a", "b")
+        merges.append(materialize(_leaders(shares, seed=len(merges))))
+        if tasks == 1:
             break
+        edges = materialize(_contract(edges, merges[-1]))
 
     components = merges.pop()
     for leaders in reversed(merges):
-        components = leaders.join(components.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader")
-        )
+        merged = leaders.join(components.toDF("leader", "final"), "leader", "left")
+        components = materialize(merged.selectExpr("node", "coalesce(final, leader) AS leader"))
     return components.toDF("node", "component")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
+    return edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _leaders(shares: DataFrame, seed: int) -> DataFrame:
+    # A nested function travels to the executors whole, so they need not have this package.
+    def connect_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        a, b, hash_a, hash_b = map(np.asarray, pa.Table.from_batches(batches).columns)
+        nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.r_[hash_a, hash_b][first])
+        ends = np.argsort(by_hash)[ends].reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+            ends = root[ends]
+        yield pa.record_batch({"node": nodes[by_hash], "lowest": nodes[by_hash][root]})
 
-    winner = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-    return ends.groupBy("node").agg(F.min_by("winner", priority("winner")).alias("leader"))
+    hashed = shares.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in "ab"])
+    reached = hashed.mapInArrow(connect_share, "node bigint, lowest bigint")
+    leader = F.min_by("lowest", F.xxhash64(F.lit(seed), "lowest"))
+    return reached.groupBy("node").agg(leader.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "new_a"), "a")
-        .join(leaders.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
+    moved = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+    return _undirected(moved.where("new_a != new_b"), "new_a", "new_b")
 
 
 def tree_roots(links: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for each row of a forest given as ``node``, ``parent``.
 
     Every node points at an ancestor, and in each pass takes over that ancestor's pointer, which
-    doubles its reach. Nodes that have arrived at their root are not written again.
+    doubles its reach. Nodes that have arrived at their root take no further part in the join.
     """
-    links = materialize(links.select("node", "parent"))
-    climbing = links.select(
-        "node",
-        F.col("parent").alias("root"),
-        F.lit(1).cast("bigint").alias("depth"),
-        F.lit(False).alias("arrived"),
-    )
-    arrived = []
+    pointers = materialize(links.selectExpr("node", "parent root", "1L depth", "false arrived"))
     for _ in range(_MAX_DOUBLINGS):
-        above = union_all([climbing, *arrived]).toDF("root", "further", "steps", "ends")
-        moved = materialize(
-            climbing.join(above, "root", "left").select(
+        above = pointers.toDF("root", "further", "steps", "ends")
+        moved = (
+            pointers.where("NOT arrived")
+            .join(above, "root", "left")
+            .selectExpr(
                 "node",
-                F.coalesce("further", "root").alias("root"),
-                (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
-                F.coalesce("ends", F.lit(True)).alias("arrived"),
+                "coalesce(further, root) AS root",
+                "depth + coalesce(steps, 0) AS depth",
+                "coalesce(ends, true) AS arrived",
             )
         )
-        arrived.append(moved.where("arrived"))
-        climbing = moved.where("NOT arrived")
-        if climbing.isEmpty():
-            return union_all(arrived).drop("arrived")
+        pointers = materialize(moved.union(pointers.where("arrived")))
+        if pointers.where("NOT arrived").isEmpty():
+            return pointers.drop("arrived")
     raise ValueError("the links contain a cycle")

@@ -69,8 +69,8 @@ def nearby_pairs(
     column. The reach may not touch a pole.
 
     Targets that crowd one box and agree in the ``unlike`` columns are cut into slices, which go
-    to different tasks. A probe skips a crowd that is like it without seeing its rows, so a pile
-    of reports from one source costs no comparisons at all.
+    to different tasks. A probe skips a crowd that is like it, or wholly out of its reach, without
+    seeing its rows. So a pile of copies costs no comparisons beyond the pairs that it yields.
     """
     visits = _visits(probes, reach)
     others = [F.col(name).alias(f"other_{name}") for name in targets.columns]
@@ -78,23 +78,15 @@ def nearby_pairs(
     differ = " AND ".join([f"{name} != other_{name}" for name in unlike] or ["true"])
 
     crowd = ["box", *[f"other_{name}" for name in unlike]]
-    crowds = count_by_key(homes, *crowd).where(F.col("count") > crowd_size)
-    crowds = materialize(crowds.select(*crowd, F.ceil(F.col("count") / crowd_size).alias("slices")))
+    crowds = materialize(count_by_key(homes, *crowd).where(F.col("count") > crowd_size))
     if crowds.isEmpty():
         candidates = visits.join(homes, "box").where(differ)
     else:
-        own_slice = F.pmod(F.xxhash64(*homes.columns), F.col("slices"))
-        sliced = homes.join(crowds, crowd).withColumn("slice", own_slice)
-        visitors = (
-            visits.join(crowds, "box")
-            .where(differ)
-            .hint("rebalance")
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        )
-        # Were the slices broadcast, a crowd's comparisons would stay in the visitors' few tasks.
-        crowded = visitors.join(sliced.hint("merge"), [*crowd, "slices", "slice"])
+        own_slice = F.pmod(F.xxhash64(*homes.columns), F.ceil(F.col("count") / crowd_size))
+        sliced = materialize(homes.join(crowds, crowd).withColumn("slice", own_slice).drop("count"))
+        crowded = _meet_crowds(visits, sliced, crowd, differ, reach)
         calm = visits.join(homes.join(crowds, crowd, "left_anti"), "box").where(differ)
-        candidates = calm.unionByName(crowded.drop("slices", "slice"))
+        candidates = calm.union(crowded.select(calm.columns))
 
     distance = great_circle_km(*map(F.col, ("lat", "lng", "other_lat", "other_lng")))
     in_time = (F.col("other_at") - F.col("at")).between(reach.earliest, reach.latest)
@@ -102,6 +94,31 @@ def nearby_pairs(
     return pairs.drop("box").withColumn("distance_km", distance)
 
 
+def _meet_crowds(
+    visits: DataFrame, sliced: DataFrame, crowd: list[str], differ: str, reach: Reach
+) -> DataFrame:
+    extents = sliced.groupBy(*crowd).agg(
+        F.max("slice").alias("last_slice"),
+        *[F.min(f"other_{axis}").alias(f"min_{axis}") for axis in ("lat", "lng", "at")],
+        *[F.max(f"other_{axis}").alias(f"max_{axis}") for axis in ("lat", "lng", "at")],
+    )
+    # No target is further from its crowd's corner than the way there along two edges.
+    to_corner = great_circle_km(*map(F.col, ("lat", "lng", "min_lat", "min_lng")))
+    edges = F.expr("max_lat - min_lat + max_lng - min_lng")
+    maybe_near = to_corner <= F.radians(edges + reach.degrees) * EARTH_RADIUS_KM
+    maybe_in_time = F.col("at").between(
+        F.col("min_at") - reach.latest, F.col("max_at") - reach.earliest
+    )
+    visitors = (
+        visits.join(materialize(extents), "box")
+        .where(F.expr(differ) & maybe_in_time & maybe_near)
+        .hint("rebalance")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), "last_slice")))
+    )
+    # Were the slices broadcast, a crowd's comparisons would stay in the visitors' few tasks.
+    return visitors.join(sliced.hint("merge"), [*crowd, "slice"])
+
+
 def _visits(probes: DataFrame, reach: Reach) -> DataFrame:
     lat, lng, at = F.col("lat"), F.col("lng"), F.col("at")
     half_width = F.degrees(F.asin(math.sin(math.radians(reach.degrees)) / F.cos(F.radians(lat))))

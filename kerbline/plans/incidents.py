@@ -8,7 +8,6 @@ from kerbline.operators.aggregates import count_by_key
 from kerbline.operators.filters import filter_present
 from kerbline.operators.graphs import connected_components, tree_roots
 from kerbline.operators.proximity import Reach, nearby_pairs
-from kerbline.operators.reshape import union_all
 from kerbline.plans.maps import located_in_time
 from kerbline.sources.scratch import materialize
 
@@ -50,7 +49,7 @@ def incident_groups(accidents: DataFrame, reach: Reach = SAME_ACCIDENT) -> DataF
     ``incident_id`` is the incident's lowest record id and ``reports`` its number of records.
     """
     links = _id_links(accidents).union(_report_links(accidents, reach))
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     incidents = members.groupBy("component").agg(
         F.min("node").alias("incident_id"), F.count("*").alias("reports")
     )
@@ -92,18 +91,15 @@ def _report_links(accidents: DataFrame, reach: Reach) -> DataFrame:
 
     to_delegates = nearby_pairs(reports, reports.join(delegates, "record_id"), reach, ["source"])
     groups = connected_components(to_delegates.selectExpr(*as_link)).toDF("record_id", "group")
-    grouped = materialize(
-        reports.join(groups, "record_id", "left").withColumn(
-            "group", F.coalesce("group", "record_id")
-        )
-    )
-    across = nearby_pairs(grouped, grouped, reach, ["source", "group"], 4 * _THRONG_SIZE)
-    return union_all(
-        [
-            grouped.selectExpr("group AS a", "record_id AS b").where("a != b"),
-            across.selectExpr("group AS a", "other_group AS b").where("a < b").distinct(),
-        ]
-    )
+    # Reports of one party need no comparing: they are joined already, or share their source.
+    grouping = {
+        "party": F.coalesce(F.col("group").cast("string"), F.concat(F.lit("from "), "source")),
+        "group": F.coalesce("group", "record_id"),
+    }
+    grouped = materialize(reports.join(groups, "record_id", "left").withColumns(grouping))
+    across = nearby_pairs(grouped, grouped, reach, ["source", "party"])
+    within_groups = grouped.selectExpr("group AS a", "record_id AS b").where("a != b")
+    return within_groups.union(across.select("group", "other_group").where("group < other_group"))
 
 
 def secondary_accidents(accidents: DataFrame, reach: Reach = KNOCK_ON) -> DataFrame:

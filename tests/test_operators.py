@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,13 +93,14 @@ def test_exact_percentiles_across_blocks(spark):
     assert_same_rows(found.collect(), [(key, *summary(values)) for key, values in groups.items()])
 
 
-def test_connected_components_of_a_path_a_star_and_a_ring(spark):
-    path = [(n, n + 1) for n in range(300)]
+@pytest.mark.parametrize("edges_per_task", [25, 1000])
+def test_connected_components_of_a_path_a_star_and_a_ring(spark, edges_per_task):
+    path = list(pairwise(random.Random(0).sample(range(301), 301)))
     star = [(1000, 1000 + n) for n in range(1, 200)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     members = {}
     edges = longs(spark, [*path, *star, *ring, (7000, 7000)], "a", "b")
-    for node, component in connected_components(edges).collect():
+    for node, component in connected_components(edges, edges_per_task).collect():
         members.setdefault(component, []).append(node)
     expected = [[-3, -2, -1], list(range(301)), list(range(1000, 1200)), [7000]]
     assert sorted(map(sorted, members.values())) == expected
