@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,6 +106,7 @@ TABLES = {
         QUARANTINED_LINES,
         *SUMMARIES,
         *[summary.rejects for summary in SUMMARIES],
+        dashboard.DASHBOARD,
         *offers.OFFERED.values(),
         offers.QUARANTINED_OFFERS,
         corrections.MESSAGES_WITHOUT_ID,
@@ -171,7 +172,7 @@ class Run:
 
 def _load(run: Run) -> None:
     """Replace the accident table by a CSV export."""
-    load.load_export(run.warehouse, run.args.source, run.args.strict)
+    load.load_export(run.warehouse, run.args.source, run.args.strict, multiline=run.args.multiline)
 
 
 def _load_documents(run: Run) -> None:
@@ -202,8 +203,8 @@ def _refresh(run: Run) -> None:
 
 def _run_all(run: Run) -> DataFrame:
     """Load a CSV export, rebuild the summaries and give the dashboard's data sets."""
-    args = run.args
-    return dashboard.csv_to_dashboard(run.warehouse, args.source, run.centroids, args.strict)
+    options = {"strict": run.args.strict, "multiline": run.args.multiline}
+    return dashboard.csv_to_dashboard(run.warehouse, run.args.source, run.centroids, **options)
 
 
 def _dashboard(run: Run) -> DataFrame:
@@ -272,6 +273,7 @@ def _stream(run: Run) -> None:
     job, table = STREAMS[args.name]
     limit = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
     if table is None:
+        job = partial(job, multiline=args.multiline)
         rows = stream_export(run.spark, args.source, **limit)
     else:
         rows = stream_table(run.spark, args.source, table, **limit)
@@ -328,6 +330,7 @@ def build_parser() -> argparse.ArgumentParser:
     target = _argument("--target", required=True, help="the warehouse folder")
     centroids = _argument("--centroids", help="Parquet rows of state, lat and lon")
     strict = _argument("--strict", action="store_true", help="fail instead of setting rows aside")
+    multiline = _argument("--multiline", action="store_true", help="allow line breaks in cells")
     run_id = _argument("--run-id", help="do nothing if a run with this id was stored before")
     messages = _argument("--feed", required=True, help="Parquet rows of new and corrected records")
     option = _argument("--option", help="an option of the source format", **pairs)
@@ -350,8 +353,8 @@ def build_parser() -> argparse.ArgumentParser:
     pace = _argument("--every", help="such as '1 minute'; by default, stop when caught up")
     pace.add_argument("--batch-bytes", type=int, help="the most input for one batch")
 
-    command("run", _run_all, source, target, centroids, strict, output)
-    command("load", _load, source, target, strict)
+    command("run", _run_all, source, target, centroids, strict, multiline, output)
+    command("load", _load, source, target, strict, multiline)
     command("load-documents", _load_documents, source, dump, option, target)
     command("load-records", _load_records, connector, option, target)
     for name in SUMMARY_JOBS:
@@ -367,7 +370,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("accept", _accept, source, target, singly)
     command("compact", _compact, target)
     command("derive", _derive, one_of(DERIVED_TABLES), accidents, target, centroids)
-    command("stream", _stream, one_of(STREAMS), source, target, centroids, pace)
+    command("stream", _stream, one_of(STREAMS), source, target, centroids, pace, multiline)
     command("analyse", _analyse, one_of(ANALYSES), source, centroids, output)
     command("train", _train, one_of(MODELS), source, model)
     command("score", _score, one_of(MODELS), source, model, output)

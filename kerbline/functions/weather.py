@@ -59,4 +59,4 @@ def weather_labels(text: Column) -> Column:
 
 def first_label(text: Column) -> Column:
     """The first label of a text; null for null or ``''``."""
-    return F.get(weather_labels(text), 0)
+    return F.when(is_non_empty(text), normalize_condition(split_conjunction(text)[0]))

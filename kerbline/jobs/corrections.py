@@ -10,7 +10,6 @@ from kerbline.functions.clock import event_year, in_year
 from kerbline.jobs.summaries import build_mark, validated
 from kerbline.operators.aggregates import sum_counts
 from kerbline.operators.filters import filter_present
-from kerbline.operators.reshape import union_all
 from kerbline.plans.corrections import (
     apply_messages,
     fresh_messages,

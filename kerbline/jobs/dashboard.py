@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.weather import UNREMARKABLE_LABELS
@@ -12,10 +12,17 @@ from kerbline.plans import dashboard
 from kerbline.plans.summaries import STACKED_COLUMNS, stack
 from kerbline.records import INCOMPLETE_YEAR
 from kerbline.sources.tables import LOCATION, STATES, TOTALS, WEATHER
-from kerbline.sources.warehouse import Warehouse
+from kerbline.sources.warehouse import Table, Warehouse, Write
 
 DATASETS = ("totals_trend", "weather_trend", "location_trend", "heatmap_points", "available_years")
 
+DASHBOARD = Table(
+    "dashboard",
+    {"dataset": "string", **STACKED_COLUMNS},
+    cluster_by=("dataset",),
+    sort_by=("dataset", "year", "label"),
+)
+
 
 def dashboard_datasets(
     warehouse: Warehouse,
@@ -35,23 +42,21 @@ def dashboard_datasets(
     }
 
 
-def stacked_datasets(warehouse: Warehouse, **choices) -> DataFrame:
-    """``dashboard_datasets`` as one table, with each named in the column ``dataset``."""
+def publish_dashboard(warehouse: Warehouse, **choices) -> DataFrame:
+    """Store ``dashboard_datasets`` as one table, each named in ``dataset``, and return it."""
     stacked = stack(dashboard_datasets(warehouse, **choices), "dataset")
-    return stacked.select("dataset", *STACKED_COLUMNS)
+    warehouse.publish([Write(DASHBOARD, stacked, "replace")])
+    return warehouse.read(DASHBOARD)
 
 
 def csv_to_dashboard(
-    warehouse: Warehouse,
-    source: str,
-    centroids: DataFrame,
-    strict: bool = False,
-    file_name: Column | None = None,
+    warehouse: Warehouse, source: str, centroids: DataFrame, **load_options
 ) -> DataFrame:
-    """Load the export, rebuild the summaries and return the stacked data sets.
+    """Load the export, rebuild the summaries, and publish and return the dashboard's table.
 
-    After a stop, run it again: a finished load of the same files is kept.
+    After a stop, run it again: a finished load of the same files is kept. ``load_options`` are
+    those of ``load_export``.
     """
-    accidents = load_export(warehouse, source, strict, resume=True, file_name=file_name)
+    accidents = load_export(warehouse, source, resume=True, **load_options)
     refresh_summaries(warehouse, accidents, centroids)
-    return stacked_datasets(warehouse)
+    return publish_dashboard(warehouse)

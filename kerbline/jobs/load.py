@@ -1,7 +1,7 @@
 """Fill the accident table, and look records up in it."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.sources.csv_export import (
     export_fingerprint,
+    join_broken_lines,
     parse_lines,
     read_export,
     split_offsets,
@@ -42,14 +43,21 @@ class ParsedExport(NamedTuple):
 
 
 @contextmanager
-def parsed_export(lines: DataFrame, after_record_id: int = 0) -> Iterator[ParsedExport]:
+def parsed_export(
+    lines: DataFrame, after_record_id: int = 0, multiline: bool = False
+) -> Iterator[ParsedExport]:
     """Read and parse the result of ``read_export`` once, for use inside the block.
 
-    Headers and empty lines are skipped. Record ids rise in the order of the export.
+    Headers and empty lines are skipped. Record ids rise in the order of the export. Quoted cells
+    may hold line breaks only if ``multiline``, which costs further passes over the text.
     """
-    parsed = parse_lines(with_sequence(lines))
-    parsed = parsed.withColumn("line", F.when(F.size("faults") > 0, F.col("line")))
-    with staged(parsed) as parsed, staged(split_offsets(parsed)) as offsets:
+    with ExitStack() as scratch:
+        lines = with_sequence(lines)
+        if multiline:
+            lines = join_broken_lines(scratch.enter_context(staged(lines)))
+        parsed = parse_lines(lines).withColumn("line", F.when(F.size("faults") > 0, F.col("line")))
+        parsed = scratch.enter_context(staged(parsed))
+        offsets = scratch.enter_context(staged(split_offsets(parsed)))
         splits, line_count = offsets.selectExpr("count(*)", "coalesce(sum(lines), 0)").first()
         if splits <= _MAX_BROADCAST_SPLITS:
             offsets = F.broadcast(offsets)
@@ -69,6 +77,7 @@ def load_export(
     source: str,
     strict: bool = False,
     resume: bool = False,
+    multiline: bool = False,
     file_name: Column | None = None,
 ) -> DataFrame:
     """Replace the accident table by the CSV files at ``source``, and return it.
@@ -77,12 +86,13 @@ def load_export(
     ``strict``, one such line fails the load and leaves both tables as they were. With ``resume``,
     a finished load of the very same files is kept.
     """
-    fingerprint = export_fingerprint(warehouse.spark, source)
+    fingerprint = f"{export_fingerprint(warehouse.spark, source)}:{multiline=}"
     if resume and warehouse.mark(LOADED_EXPORT) == fingerprint:
         if strict:
             _refuse_any(warehouse.read(QUARANTINED_LINES))
         return warehouse.read(ACCIDENTS)
-    with parsed_export(read_export(warehouse.spark, source, file_name)) as export:
+    lines = read_export(warehouse.spark, source, file_name)
+    with parsed_export(lines, multiline=multiline) as export:
         if strict:
             _refuse_any(export.refused)
         warehouse.publish(

@@ -38,11 +38,14 @@ def heatmap_clusters(
         F.avg("y").alias("y"), F.avg("x").alias("x"), F.count("*").alias("count")
     )
     with staged(cells.select("y", "x", "count")) as cells:
-        centres, _ = _settle(cells, seeds, tolerance)
+        seeded = _assign(cells, seeds)
+        centres, _ = _settle(cells, _moved(seeds, seeded), tolerance)
     centres, clusters = _settle(points, centres, tolerance)
 
-    # The grid blurs positions a little, so on contrived data the shortcut could end up worse.
-    if _cost(clusters) > _cost(_assign(points, seeds)):
+    # The grid moves each position by less than a cell's diagonal. Only if the gain on the seeds
+    # is smaller than that can the shortcut have made things worse.
+    doubtful = _spread(clusters) > _spread(seeded) - math.sqrt(2) / _CELLS_PER_DEGREE
+    if doubtful and _spread(clusters) > _spread(_assign(points, seeds)):
         centres, clusters = _settle(points, seeds, tolerance)
     rows = [(cluster.number, *centres[cluster.number], cluster.size) for cluster in clusters]
     return small_table(accidents.sparkSession, sorted(rows), _COLUMNS)
@@ -54,17 +57,24 @@ def _settle(
     """Move the centres to the means of their points until none is further than ``tolerance``."""
     while True:
         clusters = _assign(points, centres)
-        means = {cluster.number: (cluster.y, cluster.x) for cluster in clusters}
-        if all(math.dist(mean, centres[number]) <= tolerance for number, mean in means.items()):
+        means = _moved(centres, clusters)
+        if max(map(math.dist, centres, means)) <= tolerance:
             return centres, clusters
-        centres = [means.get(number, centre) for number, centre in enumerate(centres)]
+        centres = means
+
+
+def _moved(centres: list[Point], clusters: list[Row]) -> list[Point]:
+    means = {cluster.number: (cluster.y, cluster.x) for cluster in clusters}
+    return [means.get(number, centre) for number, centre in enumerate(centres)]
 
 
 def _assign(points: DataFrame, centres: list[Point]) -> list[Row]:
     """One row for each centre that is the nearest to some point: their size, mean and cost."""
     squares = ", ".join(f"pow(y - {y!r}D, 2) + pow(x - {x!r}D, 2)" for y, x in centres)
+    # Coordinates known not to be null keep the generated code short enough to be compiled.
     return (
-        points.selectExpr("*", f"array({squares}) AS squares")
+        points.selectExpr("coalesce(y, 0) AS y", "coalesce(x, 0) AS x", "count")
+        .selectExpr("*", f"array({squares}) AS squares")
         .selectExpr("*", "array_min(squares) AS least")
         .groupBy(F.expr("array_position(squares, least) - 1 AS number"))
         .agg(
@@ -77,5 +87,7 @@ def _assign(points: DataFrame, centres: list[Point]) -> list[Row]:
     )
 
 
-def _cost(clusters: list[Row]) -> float:
-    return sum(cluster.cost for cluster in clusters)
+def _spread(clusters: list[Row]) -> float:
+    """The root of the mean squared distance from a point to its centre."""
+    size = sum(cluster.size for cluster in clusters)
+    return math.sqrt(sum(cluster.cost for cluster in clusters) / max(size, 1))

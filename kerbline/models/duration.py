@@ -14,7 +14,7 @@ from kerbline.operators.reshape import union_all
 from kerbline.sources.inputs import small_table
 from kerbline.sources.scratch import staged
 
-# Some ends are recorded months late. In training, durations count as at most these limits.
+# Some ends are recorded months late. In training, durations are held within these limits.
 _SHORTEST_MINUTES = 1.0
 _LONGEST_MINUTES = 12 * 60.0
 
@@ -39,7 +39,8 @@ def _features() -> dict[str, Column]:
 def train(accidents: DataFrame, model_path: str) -> None:
     """Fit a linear model to the logarithm of the positive durations, and save it."""
     features = _features()
-    minutes = F.least(F.greatest(_actual_minutes(), F.lit(_SHORTEST_MINUTES)), F.lit(_LONGEST_MINUTES))
+    minutes = F.greatest(_actual_minutes(), F.lit(_SHORTEST_MINUTES))
+    minutes = F.least(minutes, F.lit(_LONGEST_MINUTES))
     patterns = (
         accidents.where("end_time > start_time")
         .withColumns(features)
@@ -52,8 +53,8 @@ def train(accidents: DataFrame, model_path: str) -> None:
         {"label": "double", "count": "bigint"},
     )
     stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096),
-        LinearRegression(weightCol="count", solver="l-bfgs", regParam=0.01, maxIter=50, tol=1e-5),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=1024),
+        LinearRegression(weightCol="count", solver="normal", regParam=0.01),
     ]
     with staged(union_all([patterns, prior])) as examples:
         Pipeline(stages=stages).fit(examples).save(model_path)

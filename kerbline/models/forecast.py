@@ -1,16 +1,16 @@
 """Forecast each state's monthly accidents.
 
 A single state's months are too noisy to show a trend or a season, so both are learnt from the
-nation, and each state gets its recent share of the national forecast.
+nation, and each state gets its slowly drifting share of the national forecast.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.aggregates import count_by_key, overall, sum_counts
-from kerbline.operators.filters import filter_present
 from kerbline.models.features import FIRST_SCORED_YEAR
+from kerbline.operators.aggregates import count_by_key, sum_counts
+from kerbline.operators.filters import filter_present
 from kerbline.sources.scratch import checkpoint
 
 _HISTORY_MONTHS = 72
@@ -18,6 +18,10 @@ _HISTORY_MONTHS = 72
 # A month this long ago counts half as much as the latest.
 _HALF_LIFE_MONTHS = 30
 
+# Only this much of a state's drift is carried on, and half of that if it has this few records.
+_DAMPING = 0.5
+_RECORDS_FOR_TRUST = 300
+
 
 def monthly_forecast(
     accidents: DataFrame,
@@ -35,24 +39,36 @@ def monthly_forecast(
     counts = count_by_key(filter_present(accidents, "start_time"), "state", step)
     counts = checkpoint(counts.join(centroids.select("state"), "state"))
     history = counts.where(F.col("step").between(-_HISTORY_MONTHS, -1))
-    national = _national_forecast(dict(sum_counts(history, "step").collect()), months)
+    nation = dict(sum_counts(history, "step").collect())
 
-    recent = F.sum(F.col("count") * F.pow(2.0, F.col("step") / _HALF_LIFE_MONTHS))
-    weights = history.groupBy("state").agg(recent.alias("weight"))
-    shares = weights.select("state", (F.col("weight") / overall(history, recent)).alias("share"))
+    ahead = F.posexplode(F.lit(_national_forecast(nation, months))).alias("step", "national")
     return (
-        centroids.join(shares, "state", "left")
-        .select("state", "share", F.posexplode(F.lit(national)).alias("step", "national"))
+        centroids.join(_state_shares(history, nation), "state", "left")
+        .select("state", "share", "drift", ahead)
         .join(counts, ["state", "step"], "left")
         .selectExpr(
             "state",
             f"add_months(make_date({first_year}, 1, 1), step) AS month",
             f"IF(step < {observed_months}, coalesce(count, 0), NULL) AS actual",
-            "coalesce(share, 0) * national AS forecast",
+            "greatest(share + drift * step, 0) * national AS forecast",
         )
     )
 
 
+def _state_shares(history: DataFrame, nation: dict[int, int]) -> DataFrame:
+    """Each state's ``share`` of the nation at step 0, and its ``drift`` per month."""
+    weights = {step: count * 2 ** (step / _HALF_LIFE_MONTHS) for step, count in nation.items()}
+    total = sum(weights.values()) or 1.0
+    middle = sum(weight * step for step, weight in weights.items()) / total
+    spread = total + sum(weight * (step - middle) ** 2 for step, weight in weights.items())
+
+    weight = F.col("count") * F.pow(2.0, F.col("step") / _HALF_LIFE_MONTHS)
+    trust = _DAMPING * F.sum(weight) / (F.sum(weight) + _RECORDS_FOR_TRUST)
+    drift = trust * F.sum(weight * (F.col("step") - middle)) / spread
+    share = F.sum(weight) / total - drift * middle
+    return history.groupBy("state").agg(share.alias("share"), drift.alias("drift"))
+
+
 def _national_forecast(history: dict[int, int], months: int) -> list[float]:
     """A straight trend times a factor per calendar month, from counts at steps below 0."""
     if not history:

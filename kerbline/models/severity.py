@@ -30,7 +30,7 @@ def train(accidents: DataFrame, model_path: str) -> None:
     )
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=4096),
-        LogisticRegression(weightCol="count", regParam=0.005, maxIter=50, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=0.005, maxIter=50, tol=1e-3),
     ]
     with staged(union_all([patterns, prior])) as examples:
         Pipeline(stages=stages).fit(examples).save(model_path)

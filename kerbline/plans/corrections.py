@@ -12,13 +12,34 @@ from pyspark.sql import functions as F
 from kerbline.operators.aggregates import latest_per_key
 from kerbline.operators.filters import filter_present
 from kerbline.operators.reshape import union_all
+from kerbline.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-def dedupe_accidents(accidents: DataFrame) -> DataFrame:
+
+def repeated_ids(accidents: DataFrame) -> DataFrame:
+    """Each id with several records: their number, ``versions``, and the ``first`` and ``last``."""
+    ids = filter_present(accidents, "id").groupBy("id")
+    spans = ids.agg(
+        F.count("*").alias("versions"),
+        F.min("record_id").alias("first"),
+        F.max("record_id").alias("last"),
+    )
+    return materialize(spans.where("versions > 1"))
+
+
+def dedupe_accidents(accidents: DataFrame, max_broadcast: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The last loaded record of each id, with the id's number of ``versions``.
 
-    Records without an id are all kept.
+    Records without an id are all kept. If the repeated ids take at most ``max_broadcast`` bytes,
+    the wide records are filtered where they lie. Otherwise they are reduced by id in a shuffle.
     """
+    repeats = repeated_ids(accidents)
+    size = repeats.selectExpr("coalesce(sum(octet_length(id) + 32), 0)").first()[0]
+    if size <= max_broadcast:
+        marked = accidents.join(F.broadcast(repeats), "id", "left")
+        latest = marked.where("last IS NULL OR record_id = last")
+        return latest.selectExpr(*accidents.columns, "coalesce(versions, 1) AS versions")
     own_key = F.when(F.isnull("id"), F.col("record_id"))
     return latest_per_key(accidents, ["id", own_key], "record_id", F.count("*").alias("versions"))
 

@@ -8,6 +8,7 @@ from kerbline.operators.aggregates import count_by_key
 from kerbline.operators.filters import filter_present
 from kerbline.operators.graphs import connected_components, tree_roots
 from kerbline.operators.proximity import Reach, nearby_pairs
+from kerbline.plans.corrections import repeated_ids
 from kerbline.plans.maps import located_in_time
 from kerbline.sources.scratch import materialize
 
@@ -63,10 +64,8 @@ def incident_groups(accidents: DataFrame, reach: Reach = SAME_ACCIDENT) -> DataF
 
 def _id_links(accidents: DataFrame) -> DataFrame:
     """Link each repeat of an id to the id's first record."""
-    named = filter_present(accidents, "id").select("id", F.col("record_id").alias("b"))
-    ids = named.groupBy("id").agg(F.min("b").alias("a"), F.count("*").alias("count"))
-    repeated = materialize(ids.where("count > 1").drop("count"))
-    return named.join(repeated, "id").where("a != b").select("a", "b")
+    repeats = accidents.join(repeated_ids(accidents), "id").where("record_id > first")
+    return repeats.selectExpr("first AS a", "record_id AS b")
 
 
 def _report_links(accidents: DataFrame, reach: Reach) -> DataFrame:

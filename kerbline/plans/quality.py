@@ -14,11 +14,10 @@ from kerbline.operators.centroids import (
     state_centroid_lookup,
     with_known_state,
 )
-from kerbline.operators.filters import filter_present
 from kerbline.operators.reshape import union_all
 from kerbline.operators.validation import failed_checks
+from kerbline.plans.corrections import repeated_ids
 from kerbline.records import FEATURE_OF_FLAG, RECORD_COLUMNS
-from kerbline.sources.scratch import materialize
 
 
 def enrich_accidents(accidents: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -93,11 +92,8 @@ def record_quality_audit(accidents: DataFrame, centroids: DataFrame) -> DataFram
     unsound = with_known_state(accidents, centroids).select(
         "record_id", "id", F.explode(failed_checks(rules)).alias("rule")
     )
-
-    named = filter_present(accidents, "id").select("record_id", "id")
-    ids = named.groupBy("id").agg(F.min("record_id").alias("first"), F.count("*").alias("count"))
     repeated = (
-        named.join(materialize(ids.where("count > 1").drop("count")), "id")
+        accidents.join(repeated_ids(accidents), "id")
         .where("record_id > first")
         .select("record_id", "id", F.lit("repeated_id").alias("rule"))
     )

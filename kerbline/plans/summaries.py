@@ -18,7 +18,14 @@ from kerbline.operators.centroids import state_centroid_lookup
 from kerbline.operators.reshape import explode_conditions, union_all
 from kerbline.records import FEATURE_OF_FLAG, ROAD_FEATURES
 
-STACKED_COLUMNS = ("year", "label", "lat", "lon", "count", "perc")
+STACKED_COLUMNS = {
+    "year": "bigint",
+    "label": "string",
+    "lat": "double",
+    "lon": "double",
+    "count": "bigint",
+    "perc": "double",
+}
 
 
 def yearly_totals(accidents: DataFrame) -> DataFrame:

@@ -135,7 +135,8 @@ def daily_spikes(
         )
     )
 
-    recent = Window.partitionBy("state").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("state").orderBy(F.unix_date("day"))
+    recent = by_day.rangeBetween(-baseline_days, -1)
     count, before = F.col("count"), F.col("before")
     return (
         days.withColumn("before", F.coalesce(F.sum("count").over(recent), F.lit(0)))
@@ -146,7 +147,7 @@ def daily_spikes(
 
 
 def duration_percentiles(accidents: DataFrame) -> DataFrame:
-    """The mean and exact percentiles of the seconds until the road is clear, by year and severity."""
+    """Per year and severity, the mean and exact percentiles of the seconds an accident lasts."""
     seconds = seconds_between(F.col("start_time"), F.col("end_time"))
     durations = accidents.where("end_time >= start_time").select(
         event_year(), "severity", seconds.alias("seconds")

@@ -11,7 +11,9 @@ FEATURES = (
     "'Traffic_Calming', 'Traffic_Signal', 'Turning_Loop']"
 )
 
-TRUE_FEATURES = f"""list_where({FEATURES}, [flag IS TRUE FOR flag IN {FEATURES.replace("'", "")}])"""
+_FLAGS = FEATURES.replace("'", "")
+
+TRUE_FEATURES = f"list_where({FEATURES}, [flag IS TRUE FOR flag IN {_FLAGS}])"
 
 HIDDEN_LABELS = (
     "('Clear', 'Cloudy', 'Fair', 'N', 'Overcast', 'Mostly Cloudy', 'Partly Cloudy', "
@@ -135,7 +137,7 @@ def json_time(field: str) -> str:
     """The clock time in the ``$date`` of a field of ``body``."""
     text = f"(body ->> '/{field}/$date')"
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\dZ"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS TIMESTAMP), NULL)"
 
 
 def totals_of(records: str) -> str:

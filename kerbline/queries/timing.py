@@ -102,7 +102,7 @@ UTC_HOURLY_COUNTS_SQL = """
         SELECT *, timezone(zone, start_time) AS later, later - INTERVAL 1 HOUR AS earlier FROM zoned
     )
     SELECT date_trunc('hour', timezone('UTC',
-            CASE WHEN timezone(zone, earlier) = start_time THEN earlier ELSE later END)) AS utc_hour,
+            if(timezone(zone, earlier) = start_time, earlier, later))) AS utc_hour,
         count(*) AS count
     FROM instants GROUP BY ALL
 """

@@ -1,8 +1,7 @@
 """Read the CSV export line by line, so that every refused line can be named and kept.
 
 Spark's CSV reader repairs stray quotes, drops blank lines and does not say where a row came
-from. The export is therefore read as text, which splits across tasks just as well. A cell may
-not hold a line break.
+from. The export is therefore read as text, which splits across tasks just as well.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,6 +63,43 @@ def with_sequence(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"split": split, "sequence": F.monotonically_increasing_id()})
 
 
+def join_broken_lines(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
+    """Put each record whose quoted cells hold line breaks on its first line, and empty the rest.
+
+    Such a record runs from one line with an odd number of quotes to the next. Counting those
+    lines split by split finds it without reading a file in one task. A longer stretch than
+    ``max_lines`` is put down to a stray quote, and its lines are judged singly.
+    """
+    odd = F.col("odd")
+    in_split = Window.partitionBy("split").orderBy("sequence")
+    header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
+    quotes = F.regexp_count("line", F.lit('"'))
+    marked = lines.withColumn("odd", F.when(header, 0).otherwise(quotes % 2))
+    splits = marked.groupBy("split", "file_path", "split_start").agg(F.sum(odd).alias("odd"))
+    earlier = F.sum(odd).over(Window.partitionBy("file_path").orderBy("split_start")) - odd
+    so_far = F.col("earlier") + F.sum(odd).over(in_split)
+    numbered = (
+        marked.join(splits.select("split", earlier.alias("earlier")), "split")
+        .withColumn("so_far", so_far)
+        .withColumn("record", F.expr("IF(odd = 1 OR so_far % 2 = 1, (so_far + 1) div 2, NULL)"))
+    )
+
+    record = ["file_path", "record"]
+    broken = numbered.where("record IS NOT NULL")
+    closed = (F.sum(odd) == 2) & (F.count("*") <= max_lines)
+    plausible = broken.groupBy(*record).agg(closed.alias("closed")).where("closed")
+    pieces = F.sort_array(F.collect_list(F.struct("split_start", "sequence", "line")))
+    mended = (
+        broken.join(plausible, record)
+        .groupBy(*record)
+        .agg(pieces.alias("pieces"))
+        .select("pieces", F.posexplode("pieces.sequence").alias("index", "sequence"))
+        .selectExpr("sequence", r"IF(index = 0, array_join(pieces.line, '\n'), '') AS mended")
+    )
+    whole = lines.join(mended, "sequence", "left").withColumn("line", F.coalesce("mended", "line"))
+    return whole.drop("mended")
+
+
 def split_offsets(lines: DataFrame) -> DataFrame:
     """For each ``split``, its ``lines`` and what to add to a ``sequence`` to number them from 1.
 

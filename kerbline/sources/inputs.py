@@ -70,13 +70,16 @@ def stream_files(
 ) -> DataFrame:
     """A stream of every file that arrives at ``path``, however old its date.
 
-    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to the file source. Unless they say otherwise, a backlog is worked off in
+    batches of a gigabyte per core, so that a stop loses little work.
     """
     if Folder(spark, path).is_file():
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = f"{glob.escape(path[:-1])}[{path[-1]}]"
     # Left alone, Spark would skip files dated over a week before the newest that it has seen.
     options = {"maxFileAge": "36500d", **options}
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
     return spark.readStream.load(path, file_format, ddl(columns), **options)
 
 

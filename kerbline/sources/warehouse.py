@@ -29,7 +29,7 @@ from kerbline.sources.scratch import scratch_folder
 Mode = Literal["append", "replace"]
 Marks = Mapping[str, str | int | None]
 
-_HASH_FOLDERS = 16
+_HASH_FOLDERS = 8
 _RELEASE_LOCK = threading.Lock()
 
 
@@ -150,10 +150,12 @@ class Warehouse:
                 for write in writes
             ]
             written = [(write, job.result()) for write, job in zip(writes, running)]
-        with _RELEASE_LOCK:
-            while not self._release(written, marks or {}):
-                continue
-        self.refresh()
+        try:
+            with _RELEASE_LOCK:
+                while not self._release(written, marks or {}):
+                    continue
+        finally:
+            self.refresh()
 
     def consolidate(self, table: Table) -> None:
         """Rewrite a table that many appends have left in small files."""

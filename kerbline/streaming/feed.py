@@ -50,8 +50,8 @@ def _log_batch(batch: Batch) -> None:
         return
     with staged(messages) as messages:
         # The log's files are sorted by number, so this range lets the scan skip the older ones.
-        lowest, highest = messages.selectExpr("min(update_id)", "max(update_id)").first()
-        logged = batch.warehouse.read(MESSAGE_LOG).where(F.col("update_id").between(lowest, highest))
+        low, high = messages.selectExpr("min(update_id)", "max(update_id)").first()
+        logged = batch.warehouse.read(MESSAGE_LOG).where(F.col("update_id").between(low, high))
         unseen = messages.join(logged, "update_id", "left_anti")
         batch.publish([Write(MESSAGE_LOG, unseen, "append")])
 

@@ -1,5 +1,7 @@
 """Load CSV export files as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,14 +25,14 @@ LOAD_REPORT = Table(
 
 
 def stream_csv_ingest(
-    warehouse: Warehouse, lines: DataFrame, every: str | None = None
+    warehouse: Warehouse, lines: DataFrame, every: str | None = None, multiline: bool = False
 ) -> StreamingQuery:
     """Append the records of ``stream_export`` to the accident table and quarantine the rest."""
-    return start(warehouse, "csv_ingest", lines, _load_batch, every)
+    return start(warehouse, "csv_ingest", lines, partial(_load_batch, multiline=multiline), every)
 
 
-def _load_batch(batch: Batch) -> None:
-    with parsed_export(batch.rows, last_record_id(batch.warehouse)) as export:
+def _load_batch(batch: Batch, multiline: bool) -> None:
+    with parsed_export(batch.rows, last_record_id(batch.warehouse), multiline) as export:
         batch.publish(
             [
                 Write(ACCIDENTS, export.records, "append"),

@@ -33,14 +33,23 @@ MOMENTS = [
 BAD_CELLS = {
     "bigint": ["1.0", "9223372036854775808", " 1", "٣", "+"],
     "double": ["n/a", "NaN", "Infinity", "1e999", "1d", "0x10", "1 ", ".", "1e"],
-    "timestamp_ntz": ["2021-02-30 00:00:00", "2016-02-08", "2016-02-08T05:46:00", "2016-2-8 5:46:00"],
+    "timestamp_ntz": [
+        "2021-02-30 00:00:00",
+        "2016-02-08",
+        "2016-02-08T05:46:00",
+        "2016-2-8 5:46:00",
+    ],
     "boolean": ["yes", "t", " true", "2"],
 }
 
 GOOD_CELLS = {
     "bigint": ["2", "+3", "-0", "007", "9223372036854775807", '"4"'],
     "double": ["1.5", "-.5", "5.", "1E-3", "+2e10", "12345678901234567890", '"3"'],
-    "timestamp_ntz": ["2022-03-13 02:30:00", "2022-12-31 23:59:59.999999999", "2023-02-01 00:00:00.5"],
+    "timestamp_ntz": [
+        "2022-03-13 02:30:00",
+        "2022-12-31 23:59:59.999999999",
+        "2023-02-01 00:00:00.5",
+    ],
     "boolean": ["True", "FALSE", "tRuE", "1", "0", '"false"'],
     "string": ["CA", "02134", " padded ", '"a, ""b"""', '""""', "C:\\dir\\", '"\\"', "Light Rain"],
 }
@@ -185,8 +194,9 @@ def _offer(dice: random.Random) -> dict:
         members[dice.choice(list(members))] = dice.choice(JSON_VALUES)
     if dice.random() < 0.1:
         del members[dice.choice(list(members))]
+    targets = ["totals", "states", "weather", "location"] * 9 + ["Totals", ""]
     return {
         "batch_id": dice.randrange(250),
-        "target_name": dice.choice(["totals", "states", "weather", "location"] * 9 + ["Totals", ""]),
+        "target_name": dice.choice(targets),
         "doc": dice.choice(NOT_OBJECTS) if dice.random() < 0.05 else _json_object(members),
     }

@@ -70,7 +70,8 @@ def test_corrections_reach_the_table_and_its_summaries(run, table, awkward_dir,
 
 def test_a_document_dump_becomes_the_accident_table(run, table, tmp_path):
     (tmp_path / "dump").mkdir()
-    (tmp_path / "dump/part.jsonl").write_text('{"ID":"A-1","Severity":1}\n{"ID":"A-1","Severity":2}')
+    documents = ['{"ID":"A-1","Severity":1}', '{"ID":"A-1","Severity":2}']
+    (tmp_path / "dump/part.jsonl").write_text("\n".join(documents))
     run(f"load-documents --source {tmp_path} --collection dump --target WAREHOUSE")
     run("derive latest --target WAREHOUSE")
     assert rows_of(table("latest_accidents").select("severity", "versions")) == [(2, 2)]

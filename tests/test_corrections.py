@@ -4,7 +4,12 @@ import pytest
 
 from kerbline.jobs import corrections, summaries
 from kerbline.jobs.load import store_accidents, stored_accidents
-from kerbline.queries.corrections import MERGE_WEATHER_SHARES_SQL, UPSERT_ACCIDENTS_SQL
+from kerbline.plans.corrections import dedupe_accidents
+from kerbline.queries.corrections import (
+    DEDUPE_ACCIDENTS_SQL,
+    MERGE_WEATHER_SHARES_SQL,
+    UPSERT_ACCIDENTS_SQL,
+)
 from kerbline.sources.inputs import read_input
 from kerbline.sources.tables import ACCIDENTS
 from tests.builders import CENTROIDS, frame, message, record
@@ -18,6 +23,11 @@ def deliveries(spark, awkward_dir):
     return [feed.where(f"update_id div 100 = {part}") for part in (1, 0, 2, 1)]
 
 
+def test_dedupe_without_a_broadcast(spark, awkward_dir):
+    latest = dedupe_accidents(read_input(spark, awkward_dir, "accidents"), max_broadcast=0)
+    assert_matches_sql(latest, DEDUPE_ACCIDENTS_SQL, awkward_dir)
+
+
 def test_upserts_in_any_order_give_the_same_table(spark, warehouse, awkward_dir, deliveries):
     store_accidents(warehouse, read_input(spark, awkward_dir, "accidents"))
     for feed in deliveries:
@@ -50,7 +60,8 @@ def test_merges_in_any_order_give_the_same_summary(spark, warehouse, awkward_dir
 
 
 def test_a_merge_takes_back_earlier_versions_and_starts_afresh_after_a_rebuild(spark, warehouse):
-    accidents = frame(spark, "accidents", [record("2020-01-01", id="A", weather_condition="Fog")] * 2)
+    foggy = record("2020-01-01", id="A", weather_condition="Fog")
+    accidents = frame(spark, "accidents", [foggy, foggy])
 
     def merged(update_id, start, text):
         feed = [message(update_id, "A", start, weather_condition=text)]
@@ -73,7 +84,8 @@ def test_a_backfill_replaces_one_year_even_if_it_empties(spark, warehouse):
     summaries.append_states(warehouse, accidents, centroids)
 
     def backfilled(year):
-        return rows_of(corrections.backfill_state_counts(warehouse, accidents, feed, centroids, year))
+        states = corrections.backfill_state_counts(warehouse, accidents, feed, centroids, year)
+        return rows_of(states)
 
     of_2022 = [(2022, 31.5, -99.3, 1), (2022, 37.0, -119.5, 1)]
     assert backfilled(2022) == backfilled(2022) == [(2021, 37.0, -119.5, 1), *of_2022]

@@ -51,6 +51,22 @@ def test_lines_are_numbered_across_splits_and_files(warehouse, tmp_path, configu
     ]
 
 
+def test_quoted_line_breaks_are_joined_across_splits(warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    texts = ["one line", 'two\n"lines"', "a gap\n\nand, a comma\n", "long line\n" * 90] * 5
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    lines = [csv_line(description=cell, city=cell) for cell in quoted]
+    write_csv(tmp_path / "export/a.csv", lines, header='a header with a stray "')
+    never_closed = [csv_line(id='"open'), csv_line(description="x", city="x")]
+    write_csv(tmp_path / "export/b.csv", never_closed)
+
+    loaded = load_export(warehouse, str(tmp_path / "export"), multiline=True)
+    found = loaded.orderBy("record_id").select("description", "city").collect()
+    assert found == [(text, text) for text in [*texts, "x"]]
+    refused = warehouse.read(QUARANTINED_LINES).select("file_name", "line_no")
+    assert rows_of(refused) == [("b.csv", 2)]
+
+
 def test_a_load_replaces_and_a_refused_strict_load_changes_nothing(warehouse, tmp_path):
     good = write_csv(tmp_path / "good/a.csv", [csv_line(id="A"), csv_line(id="A")])
     bad = write_csv(tmp_path / "bad/b.csv", [csv_line(id="B"), csv_line(start_time="2020-01-01")])

@@ -67,7 +67,7 @@ def test_imputed_labels_beat_the_most_common_one(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "model, unknown_in_advance",
+    "model, known_later",
     [
         (severity, "severity end_time end_lat end_lng distance_mi description id"),
         (duration, "end_time description id"),
@@ -75,11 +75,11 @@ def test_imputed_labels_beat_the_most_common_one(spark, sample_dir):
     ],
     ids=["severity", "duration", "weather"],
 )
-def test_predictions_do_not_use_the_outcome(spark, tmp_path, awkward_dir, model, unknown_in_advance):
+def test_predictions_do_not_use_the_outcome(spark, tmp_path, awkward_dir, model, known_later):
     earlier, recent = split_by_year(read_input(spark, awkward_dir, "accidents"))
     recent = recent.union(frame(spark, "accidents", [record(record_id=0)]))
     blanked = recent.withColumns(
-        {name: F.when(F.lit(False), F.col(name)) for name in unknown_in_advance.split()}
+        {name: F.when(F.lit(False), F.col(name)) for name in known_later.split()}
     )
     model_path = str(tmp_path / "model")
     model.train(earlier, model_path)
@@ -91,8 +91,9 @@ def test_predictions_do_not_use_the_outcome(spark, tmp_path, awkward_dir, model,
 def test_models_without_training_rows(spark, tmp_path):
     nothing, one = frame(spark, "accidents", []), frame(spark, "accidents", [record()])
     for model, expected in [(severity, 0.5), (duration, 45)]:
-        model.train(nothing, str(tmp_path / model.__name__))
-        assert model.score(one, str(tmp_path / model.__name__)).first()[-1] == pytest.approx(expected)
+        model_path = str(tmp_path / model.__name__)
+        model.train(nothing, model_path)
+        assert model.score(one, model_path).first()[-1] == pytest.approx(expected)
     with pytest.raises(ValueError, match="no training record"):
         weather_labels.train(nothing, str(tmp_path / "weather"))
 
@@ -105,7 +106,8 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, data_dir):
     """
     rows = np.array(exact_rows(statement, data_dir), dtype=float)
     outcome, design = rows[:, 0], rows[:, 1:]
-    terms, records, coefficients, ratios = zip(*models.severity_odds_ratios(spark, data_dir).collect())
+    fitted = models.severity_odds_ratios(spark, data_dir).collect()
+    terms, records, coefficients, ratios = zip(*fitted)
     assert terms == odds.TERMS and list(records) == design.sum(axis=0).tolist()
     assert ratios == pytest.approx(np.exp(coefficients))
     chance = 1 / (1 + np.exp(-design @ coefficients))

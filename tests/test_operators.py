@@ -75,7 +75,8 @@ def test_peak_overlap_carries_open_intervals_across_days(spark):
     ]
     columns = {"key": "string", "start": "timestamp_ntz", "end": "timestamp_ntz"}
     intervals = small_table(spark, [("a", at(start), at(end)) for start, end in spans], columns)
-    assert rows_of(peak_overlap(intervals, "key", "start", "end")) == [("a", 6, 3, at("2020-02-02"))]
+    peaks = peak_overlap(intervals, "key", "start", "end")
+    assert rows_of(peaks) == [("a", 6, 3, at("2020-02-02"))]
 
 
 def test_exact_percentiles_across_blocks(spark):

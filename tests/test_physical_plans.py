@@ -31,7 +31,8 @@ def accidents(spark, awkward_dir):
 
 def test_summaries_scan_once_and_only_their_columns(accidents):
     assert columns_read(summaries.yearly_totals(accidents)) == [["start_time"]]
-    assert columns_read(summaries.weather_shares(accidents)) == [["start_time", "weather_condition"]]
+    weather = summaries.weather_shares(accidents)
+    assert columns_read(weather) == [["start_time", "weather_condition"]]
     assert list(map(len, columns_read(summaries.location_shares(accidents)))) == [12]
 
 

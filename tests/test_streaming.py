@@ -112,7 +112,7 @@ def test_state_counts(spark, warehouse, awkward_dir, in_three_batches, run_with_
         pytest.param(
             feed.stream_dedupe_updates,
             "accident_updates",
-            lambda warehouse: warehouse.read(feed.MESSAGE_LOG).drop("delay_seconds", "reopens_year"),
+            lambda stored: stored.read(feed.MESSAGE_LOG).drop("delay_seconds", "reopens_year"),
             "SELECT DISTINCT * FROM accident_updates",
             id="log",
         ),
@@ -134,7 +134,7 @@ def test_stops_lose_and_double_nothing(
 
 def test_csv_files_are_appended_once(spark, warehouse, tmp_path, run_with_stops):
     store_accidents(warehouse, frame(spark, "accidents", [record(record_id=3, id="first")]))
-    early, late = csv_line(start_time="2020-01-01 00:00:00"), csv_line(start_time="2021-01-01 00:00:00")
+    early, late = [csv_line(start_time=f"{year}-01-01 00:00:00") for year in (2020, 2021)]
     write_csv(tmp_path / "export/a.csv", [late, "", "cut short", early, early])
     write_csv(tmp_path / "export/b.csv", [csv_line(id="undated")])
     source = write_csv(tmp_path / "export/c.csv", [])
@@ -147,7 +147,8 @@ def test_csv_files_are_appended_once(spark, warehouse, tmp_path, run_with_stops)
     ]
     keys = [row.record_id for row in warehouse.read(ACCIDENTS).collect()]
     assert len(keys) == len(set(keys)) == 5 and min(keys) == 3
-    assert rows_of(warehouse.read(QUARANTINED_LINES).select("line_no", "line")) == [(4, "cut short")]
+    refused = warehouse.read(QUARANTINED_LINES).select("line_no", "line")
+    assert rows_of(refused) == [(4, "cut short")]
 
 
 def test_a_file_with_an_old_date_is_still_loaded(spark, warehouse, tmp_path):

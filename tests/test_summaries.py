@@ -16,7 +16,7 @@ from tests.builders import CENTROIDS, frame, record
 from tests.comparison import rows_of
 
 RECORDS = [
-    record("2021-01-01 00:00", "crossing traffic_signal", state="CA", weather_condition="Light Rain"),
+    record("2021-01-01", "crossing traffic_signal", state="CA", weather_condition="Light Rain"),
     record("2021-06-15", "crossing", state="CA", weather_condition="Heavy Rain with Thunder"),
     record("2021-12-31 23:59:59", "junction amenity", state="TX", weather_condition="Fair / Windy"),
     record("2022-01-01 00:00", "bump", state="ZZ", weather_condition="N/A Precipitation"),

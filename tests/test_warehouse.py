@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbline.sources import scratch
 from kerbline.sources.inputs import small_table
@@ -44,7 +43,7 @@ def test_append_keeps_earlier_rows_and_replace_does_not(warehouse, rows):
 
 def test_a_failed_write_publishes_nothing(spark, warehouse, rows):
     warehouse.publish([Write(BY_YEAR, rows((2020, "a")), "append")])
-    failing = spark.range(1).select(F.col("id").alias("year"), F.expr("string(raise_error('x')) name"))
+    failing = spark.range(1).selectExpr("id AS year", "string(raise_error('x')) AS name")
     writes = [Write(BY_YEAR, rows((2021, "b")), "replace"), Write(BY_NAME, failing, "append")]
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         warehouse.publish(writes, {"done": 1})
@@ -107,7 +106,7 @@ def test_consolidate_keeps_the_rows(warehouse, rows):
 
 def test_rows_of_another_shape_are_refused(rows):
     with pytest.raises(ValueError, match="year"):
-        Write(BY_YEAR, rows((1, "a")).withColumn("year", F.lit(1)), "append")
+        Write(BY_YEAR, rows((1, "a")).selectExpr("int(year)", "name"), "append")
     with pytest.raises(ValueError, match="mode"):
         Write(BY_YEAR, rows(), "overwrite")
 
