@@ -1,59 +1,23 @@
-"""An exact join of events that are close in both place and time.
-
-Events have ``lat`` and ``lng`` in degrees and ``at`` in microseconds. Each target lies in one
-box of a space-time grid, and each probe visits the few boxes that its reach overlaps, so the
-join is an equi-join and finds every pair once.
-"""
+"""Exact joins of events that are close in both place and time, on the grid of ``grid``."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import floor_divide
 from kerbline.functions.geo import EARTH_RADIUS_KM, great_circle_km
-from kerbline.operators.aggregates import count_by_key
-from kerbline.sources.scratch import materialize
-
-# The most targets of one box that a task compares a probe with.
-CROWD_SIZE = 512
-
-
-@dataclass(frozen=True)
-class Reach:
-    """How far a target may be from a probe: in kilometres, and in microseconds after it."""
-
-    radius_km: float
-    earliest: int
-    latest: int
-
-    @property
-    def degrees(self) -> float:
-        """The radius as an angle, with a margin for floating-point error."""
-        return math.degrees(self.radius_km / EARTH_RADIUS_KM) * 1.000001
+from kerbline.operators.grid import AXES, Reach, meet
 
-    @property
-    def columns(self) -> int:
-        """The number of boxes along a parallel. They fit exactly, so the grid wraps at 180°."""
-        return int(360 / (4 * self.degrees))
+# A box with more targets than this holds a crowd.
+CROWD_SIZE = 256
 
-    def band(self, degrees: Column) -> Column:
-        """The row or column of the grid that a coordinate lies in."""
-        return F.floor(degrees * (self.columns / 360))
+# A tile is compared this many probes at a time, which keeps its arrays in the processor's cache.
+_PROBES_AT_ONCE = 16
 
-    def slot(self, at: Column) -> Column:
-        """The time slot of the grid that a moment lies in."""
-        return floor_divide(at, 2 * (self.latest - self.earliest) + 1)
-
-    def box(self, row: Column, column: Column, slot: Column) -> Column:
-        """The key of a box."""
-        return F.xxhash64(row, F.pmod(column, F.lit(self.columns)), slot)
-
-    def home_box(self) -> Column:
-        """The key of the box that an event lies in."""
-        return self.box(self.band(F.col("lat")), self.band(F.col("lng")), self.slot(F.col("at")))
+_TARGET = ["other_number", "other_at", "other_lat", "other_lng"]
 
 
 def nearby_pairs(
@@ -66,69 +30,96 @@ def nearby_pairs(
     """Each probe with each target in its reach, and their ``distance_km``.
 
     The target's columns get the prefix ``other_``. The two must differ in every ``unlike``
-    column. The reach may not touch a pole.
-
-    Targets that crowd one box and agree in the ``unlike`` columns are cut into slices, which go
-    to different tasks. A probe skips a crowd that is like it, or wholly out of its reach, without
-    seeing its rows. So a pile of copies costs no comparisons beyond the pairs that it yields.
+    column. A probe skips a crowd that is like it without seeing its rows, so a pile of copies
+    costs no comparisons beyond the pairs that it yields.
     """
-    visits = _visits(probes, reach)
-    others = [F.col(name).alias(f"other_{name}") for name in targets.columns]
-    homes = targets.select(reach.home_box().alias("box"), *others)
-    differ = " AND ".join([f"{name} != other_{name}" for name in unlike] or ["true"])
-
-    crowd = ["box", *[f"other_{name}" for name in unlike]]
-    crowds = materialize(count_by_key(homes, *crowd).where(F.col("count") > crowd_size))
-    if crowds.isEmpty():
-        candidates = visits.join(homes, "box").where(differ)
-    else:
-        own_slice = F.pmod(F.xxhash64(*homes.columns), F.ceil(F.col("count") / crowd_size))
-        sliced = materialize(homes.join(crowds, crowd).withColumn("slice", own_slice).drop("count"))
-        crowded = _meet_crowds(visits, sliced, crowd, differ, reach)
-        calm = visits.join(homes.join(crowds, crowd, "left_anti"), "box").where(differ)
-        candidates = calm.union(crowded.select(calm.columns))
-
-    distance = great_circle_km(*map(F.col, ("lat", "lng", "other_lat", "other_lng")))
-    in_time = (F.col("other_at") - F.col("at")).between(reach.earliest, reach.latest)
-    pairs = candidates.where(in_time & (distance <= reach.radius_km))
-    return pairs.drop("box").withColumn("distance_km", distance)
+    candidates, crowds = meet(probes, targets, reach, unlike, crowd_size)
+    if crowds:
+        tiles = crowds.tiled(8 * crowd_size)
+        # Spark's size estimate misses that tiling multiplies rows, so it must not broadcast.
+        crowded = tiles.visitors.join(tiles.members.hint("merge"), tiles.key)
+        candidates = candidates.union(crowded.select(candidates.columns))
+    return _within(candidates, reach).select("*", _distance_km())
 
 
-def _meet_crowds(
-    visits: DataFrame, sliced: DataFrame, crowd: list[str], differ: str, reach: Reach
+def latest_open_nearby(
+    probes: DataFrame, targets: DataFrame, reach: Reach, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
-    extents = sliced.groupBy(*crowd).agg(
-        F.max("slice").alias("last_slice"),
-        *[F.min(f"other_{axis}").alias(f"min_{axis}") for axis in ("lat", "lng", "at")],
-        *[F.max(f"other_{axis}").alias(f"max_{axis}") for axis in ("lat", "lng", "at")],
-    )
-    # No target is further from its crowd's corner than the way there along two edges.
-    to_corner = great_circle_km(*map(F.col, ("lat", "lng", "min_lat", "min_lng")))
-    edges = F.expr("max_lat - min_lat + max_lng - min_lng")
-    maybe_near = to_corner <= F.radians(edges + reach.degrees) * EARTH_RADIUS_KM
-    maybe_in_time = F.col("at").between(
-        F.col("min_at") - reach.latest, F.col("max_at") - reach.earliest
-    )
-    visitors = (
-        visits.join(materialize(extents), "box")
-        .where(F.expr(differ) & maybe_in_time & maybe_near)
-        .hint("rebalance")
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), "last_slice")))
-    )
-    # Were the slices broadcast, a crowd's comparisons would stay in the visitors' few tasks.
-    return visitors.join(sliced.hint("merge"), [*crowd, "slice"])
-
+    """For each different probe, the targets in its reach that stay open ``until`` after it.
 
-def _visits(probes: DataFrame, reach: Reach) -> DataFrame:
-    lat, lng, at = F.col("lat"), F.col("lng"), F.col("at")
-    half_width = F.degrees(F.asin(math.sin(math.radians(reach.degrees)) / F.cos(F.radians(lat))))
-    rows = F.sequence(reach.band(lat - reach.degrees), reach.band(lat + reach.degrees))
-    columns = F.sequence(reach.band(lng - half_width), reach.band(lng + half_width))
-    slots = F.sequence(reach.slot(at + reach.earliest), reach.slot(at + reach.latest))
+    A row of ``targets`` has a ``number`` and stands for ``count`` of them. The result has their
+    total ``count``, and the ``other_at``, ``other_number`` and ``distance_km`` of the latest,
+    ties going to the lowest number. The pairs of a crowd never become rows.
+    """
+    candidates, crowds = meet(probes.select(AXES).distinct(), targets, reach, (), crowd_size)
+    still_open = _within(candidates.where("other_until > at"), reach)
+    found = still_open.select(*AXES, *_TARGET, "other_count")
+    if crowds:
+        tiles = crowds.tiled(64 * crowd_size)
+        meetings = tiles.visitors.groupBy(tiles.key).cogroup(tiles.members.groupBy(tiles.key))
+        found = found.union(meetings.applyInArrow(_tile_search(reach), found.schema))
+    latest = F.min(F.struct(-F.col("other_at"), *_TARGET))
     return (
-        probes.withColumn("column", F.explode(columns))
-        .withColumn("row", F.explode(rows))
-        .withColumn("slot", F.explode(slots))
-        .withColumn("box", reach.box(F.col("row"), F.col("column"), F.col("slot")))
-        .drop("row", "column", "slot")
+        found.groupBy(AXES)
+        .agg(F.sum("other_count").alias("count"), latest.alias("latest"))
+        .select(*AXES, "count", "latest.*")
+        .select(*AXES, "count", "other_at", "other_number", _distance_km())
     )
+
+
+def _distance_km() -> Column:
+    places = map(F.col, ("lat", "lng", "other_lat", "other_lng"))
+    return great_circle_km(*places).alias("distance_km")
+
+
+def _within(candidates: DataFrame, reach: Reach) -> DataFrame:
+    in_time = (F.col("other_at") - F.col("at")).between(reach.earliest, reach.latest)
+    in_band = F.abs(F.col("other_lat") - F.col("lat")) <= reach.degrees
+    return candidates.where(in_time & in_band & (_distance_km() <= reach.radius_km))
+
+
+def _tile_search(reach: Reach) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives each probe of a tile its latest open target and their total count.
+
+    It travels to the executors whole, so they need not have this package.
+    """
+    longest_chord = 2 * math.sin(reach.radius_km / EARTH_RADIUS_KM / 2)
+    earliest, latest = reach.earliest, reach.latest
+
+    def on_sphere(lat: pa.ChunkedArray, lng: pa.ChunkedArray) -> np.ndarray:
+        lat, lng = np.radians(lat.to_numpy()), np.radians(lng.to_numpy())
+        return np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+
+    def search(probes: pa.Table, targets: pa.Table) -> pa.Table:
+        probes = probes.select(AXES).sort_by("at")
+        targets = targets.sort_by([("other_at", "descending"), ("other_number", "ascending")])
+        at = probes["at"].to_numpy()
+        start, until, weight = (targets[f"other_{n}"].to_numpy() for n in ("at", "until", "count"))
+        first_seen, last_seen = start - latest, np.minimum(start - earliest, until - 1)
+        newest = np.searchsorted(-start, -(at + latest), "left")
+        oldest = np.searchsorted(-start, -(at + earliest), "right")
+
+        # |p - q|² <= c² is q² - 2pq <= c² - p², whose left side is one matrix product. Measuring
+        # from a point of the tile keeps those terms small, and so precise.
+        p = on_sphere(probes["lat"], probes["lng"])
+        q = on_sphere(targets["other_lat"], targets["other_lng"])
+        origin = np.vstack([p, q])[0]
+        p, q = p - origin, q - origin
+        left = np.column_stack([np.ones(len(p)), -2 * p])
+        right = np.vstack([(q**2).sum(axis=1), *q.T])
+        room = longest_chord**2 - (p**2).sum(axis=1)
+
+        count, best = np.zeros((2, len(at)), dtype=np.int64)
+        for row in range(0, len(at), _PROBES_AT_ONCE):
+            rows = slice(row, row + _PROBES_AT_ONCE)
+            span = slice(newest[rows].min(), oldest[rows].max())
+            if span.start < span.stop:
+                hits = left[rows] @ right[:, span] <= room[rows, None]
+                hits &= (first_seen[span] <= at[rows, None]) & (at[rows, None] <= last_seen[span])
+                count[rows], best[rows] = hits @ weight[span], span.start + hits.argmax(axis=1)
+
+        matched = np.flatnonzero(count)
+        columns = [*probes.take(matched), *targets.select(_TARGET).take(best[matched])]
+        return pa.table([*columns, count[matched]], [*AXES, *_TARGET, "other_count"])
+
+    return search

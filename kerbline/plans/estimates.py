@@ -11,6 +11,7 @@ from kerbline.operators.filters import filter_present
 from kerbline.operators.reshape import explode_conditions
 from kerbline.plans.areas import on_named_streets
 from kerbline.plans.maps import SPOTS_PER_DEGREE
+from kerbline.session import task_count
 from kerbline.sources.scratch import checkpoint
 
 MEASURES = ("temperature_f", "visibility_mi", "wind_speed_mph", "precipitation_in")
@@ -96,7 +97,7 @@ def approx_frequent_spots(accidents: DataFrame, one_in: int = 4000) -> DataFrame
     spot = F.struct(*grid_cell(SPOTS_PER_DEGREE)).alias("spot")
     spots = accidents.where(is_located()).select(spot)
     # One task merges the counters of all the others, so there is one set per core, not per file.
-    per_core = spots.coalesce(accidents.sparkSession.sparkContext.defaultParallelism)
+    per_core = spots.coalesce(task_count(accidents.sparkSession))
     counters = per_core.freqItems(["spot"], support=1 / (one_in + 1))
     candidates = counters.select(F.inline("spot_freqItems"), F.lit(True).alias("candidate"))
 

@@ -7,7 +7,8 @@ from kerbline.functions.clock import MINUTE, SECOND, clock_micros, floor_divide
 from kerbline.operators.aggregates import count_by_key
 from kerbline.operators.filters import filter_present
 from kerbline.operators.graphs import connected_components, tree_roots
-from kerbline.operators.proximity import Reach, nearby_pairs
+from kerbline.operators.grid import AXES, Reach
+from kerbline.operators.proximity import latest_open_nearby, nearby_pairs
 from kerbline.plans.corrections import repeated_ids
 from kerbline.plans.maps import located_in_time
 from kerbline.sources.scratch import materialize
@@ -105,35 +106,24 @@ def secondary_accidents(accidents: DataFrame, reach: Reach = KNOCK_ON) -> DataFr
     """Each accident that began near an earlier one that was not yet cleared.
 
     Its primary is the one of those ``candidates`` that started last. Records that agree in place
-    and time are matched once for all of them, and pairs are reduced in the task that finds them.
+    and time are matched once for all of them.
     """
     events = _events(accidents, "end_time")
-    place = ["lat", "lng", "at"]
     # An end beyond the reach makes no difference, so more records can be taken together.
     until = F.least(clock_micros(F.col("end_time")), F.col("at") - reach.earliest + 1)
     earlier = materialize(
         filter_present(events, "end_time")
         .withColumn("until", until)
         .where(F.col("until") > F.col("at") - reach.latest)
-        .groupBy(*place, "until")
-        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("count"))
+        .groupBy(*AXES, "until")
+        .agg(F.min("record_id").alias("number"), F.count("*").alias("count"))
     )
-    gap = (F.col("at") - F.col("other_at")).alias("gap")
-    primaries = materialize(
-        nearby_pairs(events.select(*place).distinct(), earlier, reach)
-        .where("other_until > at")
-        .groupBy("lat", "lng", "at")
-        .agg(
-            F.min(F.struct(gap, "other_record_id", "distance_km")).alias("primary"),
-            F.sum("other_count").alias("candidates"),
-        )
-    )
-    return events.join(primaries, place).selectExpr(
+    return events.join(materialize(latest_open_nearby(events, earlier, reach)), AXES).selectExpr(
         "record_id",
-        "primary.other_record_id AS primary_record_id",
-        f"primary.gap div {SECOND} AS gap_seconds",
-        "primary.distance_km",
-        "candidates",
+        "other_number AS primary_record_id",
+        f"(at - other_at) div {SECOND} AS gap_seconds",
+        "distance_km",
+        "count AS candidates",
     )
 
 

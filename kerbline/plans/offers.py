@@ -96,11 +96,12 @@ def mistyped_fields(offers: DataFrame) -> DataFrame:
 def unknown_locations(offers: DataFrame) -> DataFrame:
     """The road-feature names that the location table refuses, and who offered them how often."""
     located = with_values(offers.where(F.col("target_name") == LOCATION.name))
-    unknown = F.when(~F.col("location").isin(*LOCATION.allowed["location"]), F.col("offer_id"))
+    unknown = ~F.col("location").isin(*LOCATION.allowed["location"])
+    batch = F.when(unknown, F.col("batch_id"))
     # Filtering after the first count keeps Spark from parsing each document once per condition.
     per_batch = (
-        located.groupBy("location", "batch_id")
-        .agg(F.count(unknown).alias("violations"), F.min("offer_id").alias("first_offer_id"))
+        located.groupBy("location", batch)
+        .agg(F.count(batch).alias("violations"), F.min("offer_id").alias("first_offer_id"))
         .where("violations > 0")
     )
     return per_batch.groupBy("location").agg(

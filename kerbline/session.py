@@ -22,3 +22,9 @@ def get_session(name: str = "kerbline", settings: Mapping[str, str] | None = Non
     """Return a session with the library's settings, overridden by ``settings``."""
     config = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks that keeps the cluster busy, even before it has grown to full size."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -49,3 +49,12 @@ def test_a_pile_that_sets_off_another(pile):
     accidents = pile(seconds="id % 2 * 1200")
     found = incidents.secondary_accidents(accidents).groupBy("primary_record_id", "candidates")
     assert rows_of(found.count()) == [(0, SIZE // 2, SIZE // 2)]
+
+
+def test_a_dense_cloud_is_counted_exactly(pile):
+    found = incidents.secondary_accidents(pile(seconds="id / 10", lat="39D + id * 1e-8"))
+    # Ten start in each second. Those from over 600 to under 3,600 seconds before are open.
+    expected = (
+        "primary_record_id = record_id - 6001 AND candidates = least(record_id, 35999) - 6000"
+    )
+    assert rows_of(found.selectExpr("count(*)", f"bool_and({expected})")) == [(SIZE - 6001, True)]

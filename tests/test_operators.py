@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from kerbline.operators import aggregates, centroids, filters, reshape
 from kerbline.operators.asof import nearest_in_time
 from kerbline.operators.graphs import connected_components, tree_roots
+from kerbline.operators.grid import Reach
 from kerbline.operators.intervals import peak_overlap
 from kerbline.operators.itemsets import frequent_itemsets
-from kerbline.operators.proximity import Reach, nearby_pairs
+from kerbline.operators.proximity import latest_open_nearby, nearby_pairs
 from kerbline.operators.quantiles import exact_percentiles
 from kerbline.operators.spelling import suggest_spellings
 from kerbline.sources.inputs import small_table
@@ -127,17 +128,42 @@ def kilometres(a, b):
     return 2 * 6371 * math.asin(math.dist(unit(*a), unit(*b)) / 2)
 
 
-@pytest.mark.parametrize("crowd_size", [3, 1000])
-@pytest.mark.parametrize("unlike", [[], ["source"]])
-def test_nearby_pairs_finds_each_pair_once(spark, crowd_size, unlike):
+def scattered_events(spark):
+    """Events around the origin, and on both sides of the date line in the far north and south."""
     dice = random.Random(4)
     events = []
-    for n in range(300):
+    for n in range(900):
         lat, lng, width = dice.choice([(0, 0, 0.02), (84.9, 180, 0.2), (-45, -180, 0.02)])
         lng = (lng + dice.uniform(-width, width) + 180) % 360 - 180
         events.append((n, lat + dice.uniform(-0.02, 0.02), lng, dice.randrange(-30, 30), n % 3))
     columns = {"n": "bigint", "lat": "double", "lng": "double", "at": "bigint", "source": "bigint"}
-    table = small_table(spark, events, columns)
+    return events, small_table(spark, events, columns)
+
+
+@pytest.mark.parametrize("crowd_size", [1, 20, 1000])
+def test_latest_open_nearby(spark, crowd_size):
+    events, table = scattered_events(spark)
+    targets = table.selectExpr("lat", "lng", "at", "at + n % 17 until", "n number", "n + 1 count")
+    expected = []
+    for _, lat, lng, moment, _ in events:
+        found = [
+            (-start, n, kilometres((lat, lng), place))
+            for n, *place, start, _ in events
+            if -12 <= start - moment <= -3 and start + n % 17 > moment
+            if kilometres((lat, lng), place) <= 1.5
+        ]
+        if found:
+            lateness, number, distance = min(found)
+            count = sum(n + 1 for _, n, _ in found)
+            expected.append((lat, lng, moment, count, -lateness, number, distance))
+    result = latest_open_nearby(table, targets, Reach(1.5, -12, -3), crowd_size)
+    assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("crowd_size", [3, 1000])
+@pytest.mark.parametrize("unlike", [[], ["source"]])
+def test_nearby_pairs_finds_each_pair_once(spark, crowd_size, unlike):
+    events, table = scattered_events(spark)
     expected = [
         (a[0], b[0])
         for a in events
