@@ -19,6 +19,7 @@ from kerbline.sources.atlas import us_state_centroids
 from kerbline.sources.connectors import append_rows, read_records
 from kerbline.sources.csv_export import stream_export
 from kerbline.sources.documents import read_collection, typed_accidents
+from kerbline.sources.files import Folder
 from kerbline.sources.inputs import read_table, stream_table
 from kerbline.sources.tables import ACCIDENTS, QUARANTINED_LINES, SUMMARIES
 from kerbline.sources.warehouse import ConcurrentChangeError, Warehouse
@@ -144,9 +145,10 @@ class Run:
     def accidents(self) -> DataFrame:
         """The accidents at ``--source``, which is a warehouse or a Parquet table."""
         path = self.args.source or self.args.target
-        source = Warehouse(self.spark, path)
-        if source.holds(ACCIDENTS):
-            return load.stored_accidents(source)
+        if not Folder(self.spark, path).is_file():
+            source = Warehouse(self.spark, path)
+            if source.holds(ACCIDENTS):
+                return load.stored_accidents(source)
         if not self.args.source:
             raise ValueError(f"{path} holds no accidents; load some or name a --source")
         return read_table(self.spark, path, "accidents")

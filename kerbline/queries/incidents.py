@@ -6,7 +6,10 @@ from kerbline.plans import incidents
 from kerbline.queries import sql_parts as sql
 from kerbline.sources.inputs import read_input
 
-_EVENTS = f"(SELECT * FROM accidents WHERE {sql.LOCATED})"
+# All pairs of located records that start on the same or neighbouring days.
+_PAIRS = f"""(SELECT * FROM accidents WHERE {sql.LOCATED}) a JOIN (
+    SELECT *, start_time::DATE + unnest([-1, 0, 1]) AS day FROM accidents WHERE {sql.LOCATED}
+) b ON a.start_time::DATE = b.day"""
 _DISTANCE = sql.distance_km("a.start_lat", "a.start_lng", "b.start_lat", "b.start_lng")
 _GAP = "abs(epoch_us(a.start_time) - epoch_us(b.start_time)) // 1000000"
 
@@ -19,11 +22,10 @@ def duplicate_report_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_REPORT_PAIRS_SQL = f"""
     SELECT a.record_id AS first_record_id, b.record_id AS second_record_id,
         {_GAP} AS gap_seconds, {_DISTANCE} AS distance_km
-    FROM {_EVENTS} a JOIN {_EVENTS} b
-        ON b.start_time >= a.start_time - INTERVAL 10 MINUTE
+    FROM {_PAIRS}
+    WHERE a.record_id < b.record_id AND a.source <> b.source AND distance_km <= 0.2
+        AND b.start_time >= a.start_time - INTERVAL 10 MINUTE
         AND b.start_time <= a.start_time + INTERVAL 10 MINUTE
-    WHERE least(a.record_id, b.record_id) = a.record_id AND a.source <> b.source
-        AND distance_km <= 0.2
 """
 
 
@@ -33,8 +35,8 @@ def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCIDENT_GROUPS_SQL = f"""
-    WITH RECURSIVE pairs AS ({DUPLICATE_REPORT_PAIRS_SQL}),
-    links(record_id, other) AS (
+    WITH RECURSIVE pairs AS MATERIALIZED ({DUPLICATE_REPORT_PAIRS_SQL}),
+    links(record_id, other) AS MATERIALIZED (
         SELECT first_record_id, second_record_id FROM pairs
         UNION ALL SELECT second_record_id, first_record_id FROM pairs
         UNION ALL SELECT a.record_id, b.record_id FROM accidents a JOIN accidents b USING (id)
@@ -57,10 +59,10 @@ def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 SECONDARY_ACCIDENTS_SQL = f"""
     SELECT a.record_id, b.record_id AS primary_record_id, {_GAP} AS gap_seconds,
         {_DISTANCE} AS distance_km, count(*) OVER (PARTITION BY a.record_id) AS candidates
-    FROM {_EVENTS} a JOIN {_EVENTS} b
-        ON b.start_time >= a.start_time - INTERVAL 60 MINUTE
+    FROM {_PAIRS}
+    WHERE b.end_time > a.start_time AND distance_km <= 1
+        AND b.start_time >= a.start_time - INTERVAL 60 MINUTE
         AND b.start_time < a.start_time - INTERVAL 10 MINUTE
-    WHERE epoch_us(b.end_time) - epoch_us(a.start_time) > 0 AND distance_km <= 1
     QUALIFY row_number() OVER (PARTITION BY a.record_id ORDER BY b.start_time DESC, b.record_id) = 1
 """
 
@@ -71,7 +73,7 @@ def secondary_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SECONDARY_CHAINS_SQL = f"""
-    WITH RECURSIVE links AS ({SECONDARY_ACCIDENTS_SQL}),
+    WITH RECURSIVE links AS MATERIALIZED ({SECONDARY_ACCIDENTS_SQL}),
     chains(record_id, root_record_id, depth) AS (
         SELECT record_id, primary_record_id, 1::BIGINT FROM links
         WHERE primary_record_id NOT IN (SELECT record_id FROM links)

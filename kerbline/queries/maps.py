@@ -60,13 +60,16 @@ HOTSPOT_REGIONS_SQL = f"""
         SELECT y, x FROM points GROUP BY y, x
         QUALIFY count(*) * count(*) OVER () >= 2 * sum(count(*)) OVER ()
     ),
-    touching AS (
-        SELECT a.y, a.x, b.y AS next_y, b.x AS next_x FROM dense a JOIN dense b
-            ON b.y BETWEEN a.y - 1 AND a.y + 1 AND b.x BETWEEN a.x - 1 AND a.x + 1
+    touching AS MATERIALIZED (
+        SELECT * FROM (
+            SELECT y, x, y + step // 3 - 1 AS next_y, x + step % 3 - 1 AS next_x
+            FROM (SELECT y, x, unnest(range(9)) AS step FROM dense)
+        ) SEMI JOIN dense ON dense.y = next_y AND dense.x = next_x
     ),
     reached(y, x, origin) AS (
         SELECT y, x, [y, x] FROM dense
         UNION SELECT next_y, next_x, origin FROM reached JOIN touching USING (y, x)
+        WHERE origin < [next_y, next_x]
     )
     SELECT lowest[1] AS cell_y, lowest[2] AS cell_x, count(DISTINCT [y, x]) AS cells,
         count(*) AS count, avg(start_lat) AS lat, avg(start_lng) AS lon
