@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.weather import UNREMARKABLE_LABELS
@@ -141,6 +142,13 @@ class Run:
         """The warehouse at ``--target``."""
         return Warehouse(self.spark, self.args.target)
 
+    @property
+    def existing(self) -> Warehouse:
+        """The same for commands that only make sense on stored tables, to catch a wrong path."""
+        if not self.warehouse.exists():
+            raise ValueError(f"there is no warehouse at {self.args.target}")
+        return self.warehouse
+
     @cached_property
     def accidents(self) -> DataFrame:
         """The accidents at ``--source``, which is a warehouse or a Parquet table."""
@@ -213,44 +221,44 @@ def _dashboard(run: Run) -> DataFrame:
     """Give one of the dashboard's data sets."""
     args = run.args
     choices = args.year, args.excluded_years, args.excluded_labels
-    return dashboard.dashboard_datasets(run.warehouse, *choices)[args.name]
+    return dashboard.dashboard_datasets(run.existing, *choices)[args.name]
 
 
 def _read(run: Run) -> DataFrame:
     """Give a stored table as it is."""
-    return run.warehouse.read(TABLES[run.args.name])
+    return run.existing.read(TABLES[run.args.name])
 
 
 def _consolidate(run: Run) -> None:
     """Rewrite a table that many appends have left in small files."""
-    run.warehouse.consolidate(TABLES[run.args.name])
+    run.existing.consolidate(TABLES[run.args.name])
 
 
 def _unused(run: Run) -> None:
     """List the folders that the newest release does not use. Run it while no job is writing."""
-    for folder in run.warehouse.unused_folders():
+    for folder in run.existing.unused_folders():
         print(folder)
 
 
 def _lookup(run: Run) -> DataFrame:
     """Give the stored accidents with a state or a weather text."""
-    return load.find_accidents(run.warehouse, run.args.state, run.args.weather)
+    return load.find_accidents(run.existing, run.args.state, run.args.weather)
 
 
 def _upsert(run: Run) -> None:
     """Merge a feed of new and corrected records into the accident table."""
-    corrections.upsert_accidents(run.warehouse, run.feed)
+    corrections.upsert_accidents(run.existing, run.feed)
 
 
 def _merge_weather(run: Run) -> None:
     """Adjust the weather summary by a feed. Run it before upserting that feed."""
-    corrections.merge_weather_shares(run.warehouse, run.accidents, run.feed)
+    corrections.merge_weather_shares(run.existing, run.accidents, run.feed)
 
 
 def _backfill(run: Run) -> None:
     """Recompute one year of the states summary from the accidents as a feed corrects them."""
     inputs = run.accidents, run.feed, run.centroids
-    corrections.backfill_state_counts(run.warehouse, *inputs, run.args.year)
+    corrections.backfill_state_counts(run.existing, *inputs, run.args.year)
 
 
 def _accept(run: Run) -> None:
@@ -261,7 +269,7 @@ def _accept(run: Run) -> None:
 
 def _compact(run: Run) -> None:
     """Keep only the latest offered row for each key."""
-    offers.compact_offers(run.warehouse)
+    offers.compact_offers(run.existing)
 
 
 def _derive(run: Run) -> None:
@@ -351,7 +359,7 @@ def build_parser() -> argparse.ArgumentParser:
     keys = _argument("--state")
     keys.add_argument("--weather", help="the raw weather text")
     year = _argument("--year", type=int, required=True)
-    singly = _argument("--singly", action="store_true", help="judge offers, not whole batches")
+    singly = _argument("--singly", action="store_true", help="accept offers, not whole batches")
     pace = _argument("--every", help="such as '1 minute'; by default, stop when caught up")
     pace.add_argument("--batch-bytes", type=int, help="the most input for one batch")
 
@@ -387,7 +395,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     try:
         rows = args.handler(Run(spark or get_session(f"kerbline {args.command}"), args))
-    except (ValueError, ConcurrentChangeError) as error:
+    except (ValueError, AnalysisException, ConcurrentChangeError) as error:
         raise SystemExit(f"kerbline {args.command}: {error}") from error
     if rows is None:
         return

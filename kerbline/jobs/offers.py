@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.reshape import union_all
-from kerbline.plans.offers import compact, judge_offers
+from kerbline.plans.offers import compact, check_offers
 from kerbline.plans.summaries import stack
 from kerbline.sources.inputs import INPUT_COLUMNS
 from kerbline.sources.scratch import staged
@@ -31,11 +31,11 @@ QUARANTINED_OFFERS = Table(
 )
 
 
-def route_offers(judged: DataFrame) -> list[Write]:
-    """The appends that send each judged offer to its table, or to quarantine if it broke a rule."""
-    valid = judged.where("size(broken_rules) = 0").withColumn("copies", F.lit(1).cast("bigint"))
+def route_offers(checked: DataFrame) -> list[Write]:
+    """The appends that send each offer to its table, or to quarantine if it broke a rule."""
+    valid = checked.where("size(broken_rules) = 0").withColumn("copies", F.lit(1).cast("bigint"))
     return [
-        Write(QUARANTINED_OFFERS, judged.where("size(broken_rules) > 0"), "append"),
+        Write(QUARANTINED_OFFERS, checked.where("size(broken_rules) > 0"), "append"),
         *[
             Write(table, valid.where(F.col("target_name") == summary.name), "append")
             for summary, table in OFFERED.items()
@@ -45,8 +45,8 @@ def route_offers(judged: DataFrame) -> list[Write]:
 
 def accept_offers(warehouse: Warehouse, offers: DataFrame) -> None:
     """Store every valid offer, whatever its batch, and quarantine the others."""
-    with staged(judge_offers(offers)) as judged:
-        warehouse.publish(route_offers(judged))
+    with staged(check_offers(offers)) as checked:
+        warehouse.publish(route_offers(checked))
 
 
 def accept_batches(warehouse: Warehouse, offers: DataFrame) -> None:
@@ -54,11 +54,11 @@ def accept_batches(warehouse: Warehouse, offers: DataFrame) -> None:
 
     A valid offer in a refused batch is quarantined under the rule ``batch``.
     """
-    with staged(judge_offers(offers)) as judged:
-        faulty = judged.where("size(broken_rules) > 0").selectExpr("batch_id", "true AS refused")
+    with staged(check_offers(offers)) as checked:
+        faulty = checked.where("size(broken_rules) > 0").selectExpr("batch_id", "true AS refused")
         with staged(faulty.distinct()) as refused:
             rules = F.expr("IF(refused AND size(broken_rules) = 0, array('batch'), broken_rules)")
-            by_batch = judged.join(refused, "batch_id", "left").withColumn("broken_rules", rules)
+            by_batch = checked.join(refused, "batch_id", "left").withColumn("broken_rules", rules)
             warehouse.publish(route_offers(by_batch))
 
 

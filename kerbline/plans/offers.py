@@ -38,7 +38,7 @@ def with_values(offers: DataFrame) -> DataFrame:
     return parsed.selectExpr("*", *values).drop("fields")
 
 
-def judge_offers(offers: DataFrame) -> DataFrame:
+def check_offers(offers: DataFrame) -> DataFrame:
     """Add the document's typed values and ``broken_rules``, which is empty for a valid offer."""
     target = F.col("target_name")
     checks = {"target": ~target.isin([summary.name for summary in SUMMARIES])}

@@ -25,7 +25,7 @@ def _kind_of(field: str) -> str:
     return sql.kind(f"body -> '/{field}'")
 
 
-JUDGED_OFFERS_SQL = f"""
+CHECKED_OFFERS_SQL = f"""
     SELECT offer_id, batch_id, target_name, body,
         {_kind_of("year")} = 'long' AND {_kind_of("count")} = 'long' AND CASE target_name
             WHEN 'totals' THEN true
@@ -100,7 +100,7 @@ def validated_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATED_SINK_SQL = f"""
     SELECT offer_id, batch_id, target_name, {_VALUES}
-    FROM (SELECT * FROM ({JUDGED_OFFERS_SQL}) QUALIFY bool_and(valid) OVER (PARTITION BY batch_id))
+    FROM (SELECT * FROM ({CHECKED_OFFERS_SQL}) QUALIFY bool_and(valid) OVER (PARTITION BY batch_id))
 """
 
 
@@ -116,7 +116,7 @@ def compact_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPACT_SUMMARIES_SQL = f"""
     SELECT target_name, year, label, lat, lon, offer_id, count, perc, count(*) OVER same AS copies
-    FROM (SELECT offer_id, target_name, {_VALUES} FROM ({JUDGED_OFFERS_SQL}) WHERE valid)
+    FROM (SELECT offer_id, target_name, {_VALUES} FROM ({CHECKED_OFFERS_SQL}) WHERE valid)
     WINDOW same AS (PARTITION BY target_name, year, label, lat, lon)
     QUALIFY offer_id = max(offer_id) OVER same
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.jobs.offers import offer_outcomes
 from kerbline.queries import sql_parts as sql
-from kerbline.queries.offers import JUDGED_OFFERS_SQL
+from kerbline.queries.offers import CHECKED_OFFERS_SQL
 from kerbline.sources.inputs import read_input, stream_input
 from kerbline.sources.tables import LOCATION, STATES, WEATHER
 from kerbline.sources.warehouse import scratch_warehouse
@@ -118,5 +118,5 @@ def stream_validated_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_VALIDATED_SINK_SQL = f"""
     SELECT target_name, count(*) FILTER (valid) AS stored,
         count(*) FILTER (NOT valid) AS quarantined
-    FROM ({JUDGED_OFFERS_SQL}) GROUP BY target_name
+    FROM ({CHECKED_OFFERS_SQL}) GROUP BY target_name
 """

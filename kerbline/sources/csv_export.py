@@ -67,8 +67,9 @@ def join_broken_lines(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
     """Put each record whose quoted cells hold line breaks on its first line, and empty the rest.
 
     Such a record runs from one line with an odd number of quotes to the next. Counting those
-    lines split by split finds it without reading a file in one task. A longer stretch than
-    ``max_lines`` is put down to a stray quote, and its lines are judged singly.
+    lines split by split finds it without reading a file in one task. A stray quote upsets the
+    pairing for the rest of its file, and sends the stretches that it joins to quarantine. No
+    stretch of over ``max_lines`` is joined; its lines are checked singly.
     """
     odd = F.col("odd")
     in_split = Window.partitionBy("split").orderBy("sequence")

@@ -95,6 +95,10 @@ class Warehouse:
         self._tables_read: set[str] = set()
         return self
 
+    def exists(self) -> bool:
+        """Whether anything has been published here."""
+        return self._number > 0
+
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
         return table.name in self._tables

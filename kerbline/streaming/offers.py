@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.jobs.offers import route_offers
-from kerbline.plans.offers import judge_offers
+from kerbline.plans.offers import check_offers
 from kerbline.sources.scratch import staged
 from kerbline.sources.warehouse import Warehouse
 from kerbline.streaming.runner import Batch, start
@@ -14,9 +14,9 @@ def stream_validated_sink(
     warehouse: Warehouse, offers: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Send each offer to its table, or to quarantine with the rules that it breaks."""
-    return start(warehouse, "offers", judge_offers(offers), _route_batch, every)
+    return start(warehouse, "offers", check_offers(offers), _route_batch, every)
 
 
 def _route_batch(batch: Batch) -> None:
-    with staged(batch.rows) as judged:
-        batch.publish(route_offers(judged))
+    with staged(batch.rows) as checked:
+        batch.publish(route_offers(checked))

@@ -109,6 +109,14 @@ def test_a_model_is_trained_in_one_run_and_used_in_another(run, tmp_path, capsys
     assert "predicted_condition" in capsys.readouterr().out
 
 
-def test_a_summary_of_nothing_loaded_is_an_error(run):
-    with pytest.raises(SystemExit, match="holds no accidents"):
-        run("totals --target WAREHOUSE")
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("totals --target WAREHOUSE", "holds no accidents"),
+        ("dashboard totals_trend --target WAREHOUSE", "no warehouse at"),
+        ("load --source OUTPUT --target WAREHOUSE", "Path does not exist"),
+    ],
+)
+def test_a_wrong_path_is_an_error(run, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(command)

@@ -78,7 +78,7 @@ def test_lines_and_documents_are_parsed_once(spark, awkward_dir, configure):
     docs = read_input(spark, awkward_dir, "summary_offers")
     for report in (
         inspection.document_schema,
-        offers.judge_offers,
+        offers.check_offers,
         offers.missing_fields,
         offers.mistyped_fields,
         offers.unknown_locations,
