@@ -34,10 +34,14 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """``end`` minus ``start`` in microseconds."""
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
+
+
 def clock_micros(time: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 on the same clock."""
-    elapsed = time - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (elapsed.cast("decimal(19, 6)") * SECOND).cast("bigint")
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
 
 
 def floor_divide(value: Column, divisor: int) -> Column:
@@ -47,4 +51,4 @@ def floor_divide(value: Column, divisor: int) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in whole seconds, towards minus infinity."""
-    return F.floor((end - start).cast("decimal(19, 6)")).cast("bigint")
+    return floor_divide(micros_between(start, end), SECOND)

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE, clock_micros
+from kerbline.functions.clock import MINUTE, micros_between
 from kerbline.models.features import band, circumstances
 from kerbline.operators.reshape import union_all
 from kerbline.sources.inputs import small_table
@@ -24,8 +24,7 @@ _PRIOR_MINUTES = 45.0
 
 def _actual_minutes() -> Column:
     start, end = F.col("start_time"), F.col("end_time")
-    minutes = (clock_micros(end) - clock_micros(start)) / MINUTE
-    return F.when(end > start, minutes).alias("actual_minutes")
+    return F.when(end > start, micros_between(start, end) / MINUTE).alias("actual_minutes")
 
 
 def _features() -> dict[str, Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.weather import first_label
 from kerbline.operators.aggregates import count_by_key
 from kerbline.operators.filters import filter_non_empty
+from kerbline.sources.inputs import spread_if_small
 from kerbline.sources.scratch import staged
 
 # The date is a feature because stations change their wording over the years.
@@ -49,7 +50,7 @@ def train(accidents: DataFrame, model_path: str) -> None:
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
             DecisionTreeClassifier(maxDepth=7, maxBins=96, minInstancesPerNode=10, seed=0),
         ]
-        Pipeline(stages=stages).fit(examples).save(model_path)
+        Pipeline(stages=stages).fit(spread_if_small(examples)).save(model_path)
 
 
 def score(accidents: DataFrame, model_path: str) -> DataFrame:

@@ -108,7 +108,8 @@ def meet(
         visitors = _in_reach_of_crowd(visits, members, key, reach).where(differ)
         crowds = Crowds(key, materialize(visitors.select(*key, *probes.columns)), members)
         homes = homes.join(crowded, key, "left_anti")
-    return visits.join(homes, "box").where(differ).drop("box"), crowds
+    # Spark's size estimate misses that visits multiply rows, so it must not broadcast.
+    return visits.join(homes.hint("merge"), "box").where(differ).drop("box"), crowds
 
 
 def _visits(probes: DataFrame, reach: Reach) -> DataFrame:

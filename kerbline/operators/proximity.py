@@ -36,7 +36,6 @@ def nearby_pairs(
     candidates, crowds = meet(probes, targets, reach, unlike, crowd_size)
     if crowds:
         tiles = crowds.tiled(8 * crowd_size)
-        # Spark's size estimate misses that tiling multiplies rows, so it must not broadcast.
         crowded = tiles.visitors.join(tiles.members.hint("merge"), tiles.key)
         candidates = candidates.union(crowded.select(candidates.columns))
     return _within(candidates, reach).select("*", _distance_km())

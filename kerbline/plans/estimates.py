@@ -7,7 +7,7 @@ from kerbline.functions.accident import is_located
 from kerbline.functions.clock import event_year, month_of
 from kerbline.functions.geo import grid_cell
 from kerbline.operators.aggregates import count_by_key, overall
-from kerbline.operators.filters import filter_present
+from kerbline.operators.filters import filter_non_empty, filter_present
 from kerbline.operators.reshape import explode_conditions
 from kerbline.plans.areas import on_named_streets
 from kerbline.plans.maps import SPOTS_PER_DEGREE
@@ -19,6 +19,9 @@ MEASURES = ("temperature_f", "visibility_mi", "wind_speed_mph", "precipitation_i
 # 2 ** 13 HyperLogLog registers give a standard error of about 1.1%.
 _REGISTER_BITS = 13
 
+# A KLL sketch of this size places a quantile within about 0.3% of its rank.
+_QUANTILE_SIZE = 1000
+
 
 def approx_distinct_accidents(accidents: DataFrame) -> DataFrame:
     """Per year, the exact records and the estimated different ids of each state and the nation."""
@@ -62,29 +65,26 @@ def rolling_streets(sketches: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def approx_weather_quantiles(accidents: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The usual range of each reading per weather label, right to ``1 / accuracy`` in rank."""
-    ranges = [
-        F.struct(
-            F.count(measure).alias("readings"),
-            F.percentile_approx(measure, [0.05, 0.5, 0.95], accuracy).alias("quantiles"),
-        ).alias(measure)
-        for measure in MEASURES
+def approx_weather_quantiles(accidents: DataFrame) -> DataFrame:
+    """Per weather label and measure, its exact ``readings`` and their estimated usual range.
+
+    Readings are sketched per raw text, and the sketches are then merged per label. The sketch is
+    randomised, so runs may differ within its error.
+    """
+    sketches = [F.kll_sketch_agg_double(name, _QUANTILE_SIZE).alias(name) for name in MEASURES]
+    texts = filter_non_empty(accidents).groupBy("weather_condition").agg(*sketches)
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items()
     ]
     return (
-        explode_conditions(accidents.select("weather_condition", *MEASURES), distinct=True)
-        .groupBy("condition")
-        .agg(*ranges)
-        .unpivot("condition", list(MEASURES), "measure", "range")
-        .where("range.readings > 0")
-        .selectExpr(
-            "condition",
-            "measure",
-            "range.readings",
-            "range.quantiles[0] AS p05",
-            "range.quantiles[1] AS p50",
-            "range.quantiles[2] AS p95",
-        )
+        explode_conditions(texts, distinct=True)
+        .unpivot("condition", list(MEASURES), "measure", "sketch")
+        .groupBy("condition", "measure")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SIZE).alias("sketch"))
+        .withColumn("readings", F.kll_sketch_get_n_double("sketch"))
+        .where("readings > 0")
+        .select("condition", "measure", "readings", *quantiles)
     )
 
 

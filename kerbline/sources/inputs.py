@@ -34,6 +34,8 @@ INPUT_COLUMNS = {
     "state_centroids": {"state": "string", "lat": "double", "lon": "double"},
 }
 
+_RAW_TEXT = ("accident_lines", "accident_docs", "summary_offers")
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string from column names and their types."""
@@ -47,7 +49,18 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet data at ``path`` as the input table ``name``."""
-    return spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(path)
+    rows = spark.read.schema(ddl(INPUT_COLUMNS[name])).parquet(path)
+    return spread_if_small(rows) if name in _RAW_TEXT else rows
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out to all cores if it may be too small to reach them.
+
+    That pays where rows take far longer to process than their compressed size suggests, as when
+    parsing raw text. A large scan is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.sources.files import TemporaryFolder
 
+# A row group cannot be split, so short ones let many tasks read what few have written.
+_ROWS_PER_GROUP = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -54,5 +57,5 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

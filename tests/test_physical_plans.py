@@ -50,8 +50,12 @@ def test_centroids_over_the_threshold_are_not_broadcast(spark, awkward_dir, acci
     assert "Broadcast" not in plan_of(summaries.state_counts(accidents, centroids))
 
 
+def test_whole_records_are_not_shuffled_to_remove_a_few_repeats(accidents):
+    assert "hashpartitioning" not in plan_of(corrections.dedupe_accidents(accidents))
+
+
 def test_groups_shrink_before_they_are_shuffled(accidents):
-    assert "partial_max_by" in plan_of(corrections.dedupe_accidents(accidents))
+    assert "partial_max_by" in plan_of(corrections.dedupe_accidents(accidents, max_broadcast=0))
     for ranking in (areas.top_streets_by_state, maps.map_point_sample):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranking(accidents)))
 

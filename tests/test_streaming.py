@@ -181,3 +181,28 @@ def test_a_correction_takes_back_the_earlier_hits(deliver):
     assert summary_after(message(3, "A", "2021-01-01", "railway")) == [(2021, "Railway", 1, 1.0)]
     assert summary_after(message(1, "A", "2019-01-01", "stop")) == [(2021, "Railway", 1, 1.0)]
     assert summary_after(message(4, "A", None, "stop")) == []
+
+
+def test_two_running_streams_share_a_warehouse(spark, warehouse, awkward_dir, in_three_batches):
+    accidents = in_three_batches("accidents")
+    centroids = read_input(spark, awkward_dir, "state_centroids")
+    running = [
+        summaries.stream_state_counts(warehouse, accidents, centroids, every="100 milliseconds"),
+        summaries.stream_weather_shares(warehouse, accidents, every="100 milliseconds"),
+    ]
+    try:
+        for stream in running:
+            stream.processAllAvailable()
+    finally:
+        for stream in running:
+            stream.stop()
+    warehouse.refresh()
+    assert_matches_sql(warehouse.read(STATES), streams.STREAM_STATE_COUNTS_SQL, awkward_dir)
+    assert_matches_sql(warehouse.read(WEATHER), streams.STREAM_WEATHER_SHARES_SQL, awkward_dir)
+
+
+def test_a_stream_that_has_lost_its_checkpoint_counts_nothing_again(warehouse, in_three_batches):
+    warehouse.publish([], {"stream:weather": 2})
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        summaries.stream_weather_shares(warehouse, in_three_batches("accidents")).awaitTermination()
+    assert not warehouse.refresh().holds(WEATHER)
