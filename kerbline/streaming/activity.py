@@ -11,7 +11,7 @@ from kerbline.functions.clock import clock_micros, event_year, floor_divide
 from kerbline.operators.filters import filter_present
 from kerbline.operators.reshape import union_all
 from kerbline.sources.warehouse import Table, Warehouse, Write
-from kerbline.streaming.runner import Batch, start
+from kerbline.streaming.runner import Batch, few_state_stores, start
 
 WEEKLY_COUNTS = Table(
     "weekly_counts", {"state": "string", "first_day": "date", "count": "bigint", "severe": "bigint"}
@@ -48,7 +48,8 @@ def stream_weekly_counts(
         .groupBy("state", F.to_date("start_time").alias("day"))
         .agg(F.count("*").alias("count"), F.count_if(is_severe()).alias("severe"))
     )
-    return start(warehouse, WEEKLY_COUNTS.name, days, _publish_weeks, every, "complete")
+    with few_state_stores(days.sparkSession):
+        return start(warehouse, WEEKLY_COUNTS.name, days, _publish_weeks, every, "complete")
 
 
 def _publish_weeks(batch: Batch) -> None:

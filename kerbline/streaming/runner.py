@@ -4,10 +4,11 @@ After a stop, Spark repeats the batch that was under way. A batch publishes its
 number in one release, so the repeat either finds the number and is skipped, or finds nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.sources.warehouse import Marks, Warehouse, Write
@@ -59,3 +60,18 @@ def start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
+
+
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts inside the block only a few partitions, for a small state.
+
+    It would otherwise commit one state store per shuffle partition after every batch, for good.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(usual) // 64, 4))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
