@@ -19,7 +19,7 @@ def suggest_spellings(words: DataFrame, factor: int) -> DataFrame:
     """
     if factor <= 1:
         raise ValueError("factor must be above 1, or every word would suggest itself")
-    words = words.select("word", "count", ascii_lower(F.col("word")).alias("folded"))
+    words = _of_matchable_length(words, factor).withColumn("folded", ascii_lower(F.col("word")))
     cuts = words.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("folded"))))
     keyed = union_all(
         [
@@ -46,6 +46,14 @@ def suggest_spellings(words: DataFrame, factor: int) -> DataFrame:
     )
 
 
+def _of_matchable_length(words: DataFrame, factor: int) -> DataFrame:
+    """Drop words near whose length all counts are too alike to match, such as stray long texts."""
+    near = F.explode(F.sequence(F.length("word") - 1, F.length("word") + 1)).alias("length")
+    uneven = (F.max("count") >= F.min("count") * factor).alias("uneven")
+    lengths = words.select(near, "count").groupBy("length").agg(uneven).where("uneven")
+    return words.join(lengths, F.length("word") == F.col("length"), "left_semi")
+
+
 def _ends(dropped: int) -> Column:
     """A digest of the place of the cut and of what is left on both sides of it."""
     cut = F.col("cut")

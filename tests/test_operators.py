@@ -189,7 +189,7 @@ def test_frequent_itemsets(spark):
 
 def test_suggest_spellings(spark):
     counts = {"Rain": 1000, "Pain": 2000, "rain": 100, "RAIN": 10, "Rian": 1, "Rainy": 100}
-    counts |= {"Ran": 101, "Né": 1, "Ne": 10, "Na": 10}
+    counts |= {"Ran": 101, "Né": 1, "Ne": 10, "Na": 10, "a very long text " * 50_000: 10}
     words = small_table(spark, counts.items(), {"word": "string", "count": "bigint"})
     assert rows_of(suggest_spellings(words, 10).select("word", "suggestion", "edits")) == [
         ("Né", "Na", 1),
