@@ -14,10 +14,6 @@ from kerbline.operators.reshape import union_all
 from kerbline.sources.inputs import small_table
 from kerbline.sources.scratch import staged
 
-# Some ends are recorded months late. In training, durations are held within these limits.
-_SHORTEST_MINUTES = 1.0
-_LONGEST_MINUTES = 12 * 60.0
-
 # What is predicted with nothing to learn from.
 _PRIOR_MINUTES = 45.0
 
@@ -38,13 +34,11 @@ def _features() -> dict[str, Column]:
 def train(accidents: DataFrame, model_path: str) -> None:
     """Fit a linear model to the logarithm of the positive durations, and save it."""
     features = _features()
-    minutes = F.greatest(_actual_minutes(), F.lit(_SHORTEST_MINUTES))
-    minutes = F.least(minutes, F.lit(_LONGEST_MINUTES))
     patterns = (
         accidents.where("end_time > start_time")
         .withColumns(features)
         .groupBy(*features)
-        .agg(F.avg(F.ln(minutes)).alias("label"), F.count("*").alias("count"))
+        .agg(F.avg(F.ln(_actual_minutes())).alias("label"), F.count("*").alias("count"))
     )
     prior = small_table(
         accidents.sparkSession,

@@ -4,6 +4,8 @@ A single state's months are too noisy to show a trend or a season, so both are l
 nation, and each state gets its slowly drifting share of the national forecast.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,6 @@ from kerbline.operators.aggregates import count_by_key, sum_counts
 from kerbline.operators.filters import filter_present
 from kerbline.sources.scratch import checkpoint
 
-_HISTORY_MONTHS = 72
-
 # A month this long ago counts half as much as the latest.
 _HALF_LIFE_MONTHS = 30
 
@@ -22,6 +22,9 @@ _HALF_LIFE_MONTHS = 30
 _DAMPING = 0.5
 _RECORDS_FOR_TRUST = 300
 
+# With records in this many months, trend and season count as much as the plain mean.
+_MONTHS_FOR_TRUST = 9
+
 
 def monthly_forecast(
     accidents: DataFrame,
@@ -38,7 +41,7 @@ def monthly_forecast(
     step = F.expr(f"(year(start_time) - {first_year}) * 12 + month(start_time) - 1 AS step")
     counts = count_by_key(filter_present(accidents, "start_time"), "state", step)
     counts = checkpoint(counts.join(centroids.select("state"), "state"))
-    history = counts.where(F.col("step").between(-_HISTORY_MONTHS, -1))
+    history = counts.where(F.col("step") < 0)
     nation = dict(sum_counts(history, "step").collect())
 
     ahead = F.posexplode(F.lit(_national_forecast(nation, months))).alias("step", "national")
@@ -70,19 +73,22 @@ def _state_shares(history: DataFrame, nation: dict[int, int]) -> DataFrame:
 
 
 def _national_forecast(history: dict[int, int], months: int) -> list[float]:
-    """A straight trend times a factor per calendar month, from counts at steps below 0."""
-    if not history:
-        return [0.0] * months
-    steps = np.arange(min(history), 0)
-    counts = np.array([history.get(step, 0) for step in steps], dtype=float)
-    if len(steps) < 24:
-        return [float(counts.mean())] * months
+    """A straight trend times a factor per calendar month, from counts at steps below 0.
 
-    weights = 2.0 ** (steps / _HALF_LIFE_MONTHS)
-    season = np.ones(12)
+    The fewer months have records, the more the forecast is drawn towards their mean.
+    """
+    steps = np.arange(min(history, default=-1), 0)
+    counts = np.array([history.get(step, 0) for step in steps], dtype=float)
+    mean = partial(np.average, weights=2.0 ** (steps / _HALF_LIFE_MONTHS))
+    middle, season = mean(steps), np.ones(12)
     for _ in range(3):
-        trend = np.polyfit(steps, counts / season[steps % 12], 1, w=np.sqrt(weights))
+        adjusted = counts / season[steps % 12]
+        slope = mean((steps - middle) * adjusted) / (mean((steps - middle) ** 2) + 1)
+        trend = [slope, mean(adjusted) - slope * middle]
         expected = np.maximum(np.polyval(trend, steps), 0)
-        season = (np.bincount(steps % 12, counts) + 1) / (np.bincount(steps % 12, expected) + 1)
+        seen, due = (np.bincount(steps % 12, values, 12) + 1 for values in (counts, expected))
+        season = seen / due
     ahead = np.arange(months)
-    return (np.maximum(np.polyval(trend, ahead), 0) * season[ahead % 12]).tolist()
+    fitted = np.maximum(np.polyval(trend, ahead), 0) * season[ahead % 12]
+    trust = len(history) ** 2 / (len(history) ** 2 + _MONTHS_FOR_TRUST**2)
+    return (trust * fitted + (1 - trust) * mean(counts)).tolist()

@@ -1,65 +1,87 @@
-"""Predict an accident's weather label from the readings of its station."""
+"""Predict an accident's weather label from the readings of its station.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a table: the most common label for each year and combination of bands of readings. A
+combination with too few examples falls back on one with fewer readings. Every label is counted,
+so a rare one is predicted wherever its readings set it apart.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.weather import first_label
+from kerbline.models.features import band
 from kerbline.operators.aggregates import count_by_key
 from kerbline.operators.filters import filter_non_empty
-from kerbline.sources.inputs import spread_if_small
-from kerbline.sources.scratch import staged
 
-# The date is a feature because stations change their wording over the years.
-_FEATURES = {
-    "temperature": "temperature_f",
-    "humidity": "humidity_pct",
-    "visibility": "visibility_mi",
-    "wind": "wind_speed_mph",
-    "precipitation": "precipitation_in",
-    "month": "year(start_time) * 12 + month(start_time)",
+# The limits of each reading's bands, the most telling reading first.
+_BANDS = {
+    "precipitation_in": (0.001, 0.1, 0.3),
+    "visibility_mi": (1, 3, 6, 9.5),
+    "temperature_f": (33, 70),
+    "humidity_pct": (40, 55, 70, 85),
+    "wind_speed_mph": (20,),
 }
 
-# Below every reading, so that the tree can give missing ones a branch of their own.
-_MISSING = -1e6
+# Stations change their wording, so an example counts only for the years around its own, and half
+# as much with every year between.
+_YEARS_AROUND = 2
+
+_MIN_EXAMPLES = 8
+
+
+def train(accidents: DataFrame, model_path: str) -> None:
+    """Count the first labels of the accidents that have one, and save the table of winners."""
+    year, readings = F.year("start_time").alias("year"), _readings().alias("readings")
+    counts = count_by_key(filter_non_empty(accidents), year, readings, "weather_condition")
+    shifts = F.explode(F.sequence(F.lit(-_YEARS_AROUND), F.lit(_YEARS_AROUND)))
+    votes = counts.withColumn("shift", shifts).select(
+        F.explode(F.array(_cells(F.col("year") + F.col("shift"), F.col("readings")))).alias("cell"),
+        first_label(F.col("weather_condition")).alias("label"),
+        (F.col("count") / F.pow(2, F.abs("shift"))).alias("weight"),
+        "year",
+    )
+    labels = votes.groupBy("cell", "label").agg(
+        F.sum("weight").alias("weight"), F.max("year").alias("year")
+    )
+    cells = labels.groupBy("cell").agg(
+        F.min_by("label", F.struct(-F.col("weight"), "label")).alias("label"),
+        F.sum("weight").alias("examples"),
+        F.max("year").alias("last_year"),
+    )
+    cells.where(f"examples >= {_MIN_EXAMPLES} OR cell = ''").write.parquet(model_path)
 
-# Rarer labels, mostly misspellings, share one class that is never predicted.
-_MAX_LABELS = 40
 
+def score(accidents: DataFrame, model_path: str) -> DataFrame:
+    """For each record, its own first label, if any, and the saved model's prediction.
 
-def _examples(accidents: DataFrame) -> DataFrame:
-    return accidents.select(
+    Undated records, and those after the last year trained on, are taken as of that year. A model
+    that was trained on nothing predicts null.
+    """
+    model = accidents.sparkSession.read.parquet(model_path)
+    last_year = F.lit(model.select(F.max("last_year")).first()[0])
+    cells = _cells(F.least(F.year("start_time"), last_year), _readings())
+    scored = accidents.select(
         "record_id",
         first_label(F.col("weather_condition")).alias("condition"),
-        *[F.coalesce(F.expr(sql), F.lit(_MISSING)).alias(name) for name, sql in _FEATURES.items()],
+        F.lit(None).cast("string").alias("predicted_condition"),
+        F.array(cells).alias("cells"),
     )
+    for depth in range(len(cells)):
+        scored = (
+            scored.withColumn("cell", F.col("cells")[depth])
+            .join(model.select("cell", "label"), "cell", "left")
+            .withColumn("predicted_condition", F.coalesce("label", "predicted_condition"))
+            .drop("cell", "label")
+        )
+    return scored.drop("cells")
 
 
-def train(accidents: DataFrame, model_path: str) -> None:
-    """Fit a decision tree to the first label of the accidents that have one, and save it."""
-    with staged(_examples(filter_non_empty(accidents)).drop("record_id")) as examples:
-        common = count_by_key(examples, "condition").orderBy(F.desc("count"), "condition")
-        labels = [row.condition for row in common.take(_MAX_LABELS)]
-        if not labels:
-            raise ValueError("no training record has a weather text")
-        stages = [
-            StringIndexerModel.from_labels(labels, "condition", "label", handleInvalid="keep"),
-            VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            DecisionTreeClassifier(maxDepth=7, maxBins=96, minInstancesPerNode=10, seed=0),
-        ]
-        Pipeline(stages=stages).fit(spread_if_small(examples)).save(model_path)
+def _readings() -> Column:
+    """One character for each reading: its band, or a dash if it is missing."""
+    return F.concat(*[F.nvl(band(name, *limits), F.lit("-")) for name, limits in _BANDS.items()])
 
 
-def score(accidents: DataFrame, model_path: str) -> DataFrame:
-    """For each record, its own first label, if any, and the saved model's prediction."""
-    model = PipelineModel.load(model_path)
-    labels = model.stages[0].labels
-    scored = model.transform(_examples(accidents)).withColumn(
-        "chances", F.slice(vector_to_array(F.col("probability")), 1, len(labels))
-    )
-    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
-    predicted = F.element_at(F.lit(labels), likeliest).alias("predicted_condition")
-    return scored.select("record_id", "condition", predicted)
+def _cells(year: Column, readings: Column) -> list[Column]:
+    """The cells that a record lies in, from that of all records to the narrowest."""
+    depths = range(len(_BANDS) + 1)
+    return [F.lit(""), *[F.format_string("%s:%s", year, readings.substr(1, n)) for n in depths]]

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from kerbline.models import centres, duration, medians, odds, severity, topics, weather_labels
 from kerbline.models.features import split_by_year
+from kerbline.models.forecast import monthly_forecast
 from kerbline.queries import models
 from kerbline.queries import sql_parts as sql
 from kerbline.records import FEATURE_OF_FLAG
 from kerbline.sources.inputs import read_input
-from tests.builders import CENTROIDS, frame, record
+from tests.builders import CENTROIDS, at, frame, record
 from tests.comparison import assert_matches_sql, exact_rows, rows_of
 
 RECENT = "accidents WHERE year(start_time) >= 2022"
@@ -94,8 +95,30 @@ def test_models_without_training_rows(spark, tmp_path):
         model_path = str(tmp_path / model.__name__)
         model.train(nothing, model_path)
         assert model.score(one, model_path).first()[-1] == pytest.approx(expected)
-    with pytest.raises(ValueError, match="no training record"):
-        weather_labels.train(nothing, str(tmp_path / "weather"))
+    weather_labels.train(nothing, str(tmp_path / "weather"))
+    assert weather_labels.score(one, str(tmp_path / "weather")).first()[-1] is None
+
+
+def test_the_rarest_of_many_labels_is_predicted_where_its_readings_differ(spark, tmp_path):
+    common = [record("2020-01-01", weather_condition=f"Kind {n % 50}") for n in range(1000)]
+    rare = record("2020-01-01", weather_condition="Dust", visibility_mi=0.5)
+    weather_labels.train(frame(spark, "accidents", common + [rare] * 10), str(tmp_path / "model"))
+    scored = weather_labels.score(frame(spark, "accidents", [rare]), str(tmp_path / "model"))
+    assert scored.first().predicted_condition == "Dust"
+
+
+def test_durations_of_days_are_learnt_as_they_are(spark, tmp_path):
+    closures = frame(spark, "accidents", [record("2020-01-01", end_time=at("2020-01-04"))] * 500)
+    duration.train(closures, str(tmp_path / "model"))
+    scored = duration.score(closures, str(tmp_path / "model")).first()
+    assert scored.predicted_minutes == pytest.approx(3 * 24 * 60, rel=0.05)
+
+
+def test_history_of_any_age_counts_in_the_forecast(spark):
+    records = [record(f"2015-{n % 12 + 1:02}-01", state="CA") for n in range(600)]
+    inputs = frame(spark, "accidents", records), frame(spark, "state_centroids", CENTROIDS)
+    rows = monthly_forecast(*inputs).where("state = 'CA'").collect()
+    assert all(0 < row.forecast < 50 for row in rows)
 
 
 def test_odds_ratios_minimise_the_penalised_loss(spark, data_dir):
@@ -146,18 +169,27 @@ def test_a_state_without_history_is_forecast_as_zero(spark, request, data):
 def test_topics_follow_what_happened_and_not_where(spark):
     dice = random.Random(0)
     kinds = {"Lorry overturned": 30, "Deer struck": 20, "Engine fire": 10}
-    texts = [
-        f"{kind} along {dice.choice(['Ash', 'Birch'])} Road. {dice.choice(['Slow', 'Diverted'])}."
-        for kind, count in kinds.items()
-        for _ in range(count)
-    ]
-    records = [record("2020-01-01", description=text) for text in [*texts, "42", "", None]]
+    records = [record("2020-01-01", description=text) for text in ("42", "", None)]
+    for kind, count in kinds.items():
+        for street in dice.choices(["Ash Road", "Birch Road"], k=count):
+            text = f"{kind} along {street}. {dice.choice(['Slow', 'Diverted'])}."
+            records.append(record("2020-01-01", description=text, street=street))
     found = topics.description_topics(frame(spark, "accidents", records), topics=3).collect()
     assert {frozenset(row.keywords.split()): row["count"] for row in found} == {
         frozenset(kind.lower().split()): count for kind, count in {**kinds, "other": 1}.items()
     }
 
 
+def test_title_case_and_rare_descriptions_that_share_words_get_their_own_topics(spark):
+    kinds = {"Overturned Truck": 600, "Spilled Load": 400, "Escaped Cattle": 2}
+    texts = [f"Two Lanes Blocked due to {kind}" for kind in kinds for _ in range(kinds[kind])]
+    records = [record("2020-01-01", description=text) for text in texts]
+    found = topics.description_topics(frame(spark, "accidents", records), topics=5).collect()
+    assert len({row.keywords for row in found}) == len(found) == 3
+    names = {row["count"]: set(row.keywords.split()) for row in found}
+    assert names == {count: set(kind.lower().split()) for kind, count in kinds.items()}
+
+
 def test_topics_cover_every_description(spark, data_dir):
     found = models.description_topics(spark, data_dir).groupBy("year")
     statement = """
