@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from kerbline.operators.crowd_search import count_open_nearby
 from kerbline.operators.grid import AXES, Reach, meet
 
 # A box with more targets than this holds a crowd.
 CROWD_SIZE = 256
 
-# A tile is compared this many probes at a time, which keeps its arrays in the processor's cache.
-_PROBES_AT_ONCE = 16
-
 _TARGET = ["other_number", "other_at", "other_lat", "other_lng"]
 
 
@@ -54,7 +52,7 @@ def latest_open_nearby(
     still_open = _within(candidates.where("other_until > at"), reach)
     found = still_open.select(*AXES, *_TARGET, "other_count")
     if crowds:
-        tiles = crowds.tiled(64 * crowd_size)
+        tiles = crowds.tiled(256 * crowd_size)
         meetings = tiles.visitors.groupBy(tiles.key).cogroup(tiles.members.groupBy(tiles.key))
         found = found.union(meetings.applyInArrow(_tile_search(reach), found.schema))
     latest = F.min(F.struct(-F.col("other_at"), *_TARGET))
@@ -90,33 +88,16 @@ def _tile_search(reach: Reach) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
 
     def search(probes: pa.Table, targets: pa.Table) -> pa.Table:
-        probes = probes.select(AXES).sort_by("at")
+        probes = probes.select(AXES)
         targets = targets.sort_by([("other_at", "descending"), ("other_number", "ascending")])
-        at = probes["at"].to_numpy()
         start, until, weight = (targets[f"other_{n}"].to_numpy() for n in ("at", "until", "count"))
-        first_seen, last_seen = start - latest, np.minimum(start - earliest, until - 1)
-        newest = np.searchsorted(-start, -(at + latest), "left")
-        oldest = np.searchsorted(-start, -(at + earliest), "right")
-
-        # |p - q|² <= c² is q² - 2pq <= c² - p², whose left side is one matrix product. Measuring
-        # from a point of the tile keeps those terms small, and so precise.
-        p = on_sphere(probes["lat"], probes["lng"])
-        q = on_sphere(targets["other_lat"], targets["other_lng"])
-        origin = np.vstack([p, q])[0]
-        p, q = p - origin, q - origin
-        left = np.column_stack([np.ones(len(p)), -2 * p])
-        right = np.vstack([(q**2).sum(axis=1), *q.T])
-        room = longest_chord**2 - (p**2).sum(axis=1)
-
-        count, best = np.zeros((2, len(at)), dtype=np.int64)
-        for row in range(0, len(at), _PROBES_AT_ONCE):
-            rows = slice(row, row + _PROBES_AT_ONCE)
-            span = slice(newest[rows].min(), oldest[rows].max())
-            if span.start < span.stop:
-                hits = left[rows] @ right[:, span] <= room[rows, None]
-                hits &= (first_seen[span] <= at[rows, None]) & (at[rows, None] <= last_seen[span])
-                count[rows], best[rows] = hits @ weight[span], span.start + hits.argmax(axis=1)
-
+        count, best, _ = count_open_nearby(
+            on_sphere(probes["lat"], probes["lng"]),
+            probes["at"].to_numpy(),
+            on_sphere(targets["other_lat"], targets["other_lng"]),
+            np.stack([start - latest, np.minimum(start - earliest, until - 1), weight]),
+            longest_chord,
+        )
         matched = np.flatnonzero(count)
         columns = [*probes.take(matched), *targets.select(_TARGET).take(best[matched])]
         return pa.table([*columns, count[matched]], [*AXES, *_TARGET, "other_count"])

@@ -11,7 +11,6 @@ from kerbline.operators.filters import filter_non_empty, filter_present
 from kerbline.operators.reshape import explode_conditions
 from kerbline.plans.areas import on_named_streets
 from kerbline.plans.maps import SPOTS_PER_DEGREE
-from kerbline.session import task_count
 from kerbline.sources.scratch import checkpoint
 
 MEASURES = ("temperature_f", "visibility_mi", "wind_speed_mph", "precipitation_in")
@@ -91,18 +90,8 @@ def approx_weather_quantiles(accidents: DataFrame) -> DataFrame:
 def approx_frequent_spots(accidents: DataFrame, one_in: int = 4000) -> DataFrame:
     """The spots that hold at least one in ``one_in`` of the located accidents.
 
-    A first pass keeps a fixed number of counters per task, which no frequent spot can escape. A
-    second pass counts these candidates, and all other spots as one.
+    The counts are exact. The map bounds the spots, and counting them all in one scan is cheaper
+    than merging a sketch from every task.
     """
-    spot = F.struct(*grid_cell(SPOTS_PER_DEGREE)).alias("spot")
-    spots = accidents.where(is_located()).select(spot)
-    # One task merges the counters of all the others, so there is one set per core, not per file.
-    per_core = spots.coalesce(task_count(accidents.sparkSession))
-    counters = per_core.freqItems(["spot"], support=1 / (one_in + 1))
-    candidates = counters.select(F.inline("spot_freqItems"), F.lit(True).alias("candidate"))
-
-    marked = spots.select("spot.*").join(F.broadcast(candidates), ["cell_y", "cell_x"], "left")
-    cells = [F.when(F.col("candidate"), F.col(name)).alias(name) for name in ("cell_y", "cell_x")]
-    counts = checkpoint(count_by_key(marked, *cells))
-    frequent = F.col("count") * one_in >= overall(counts, F.sum("count"))
-    return filter_present(counts, "cell_y").where(frequent)
+    counts = checkpoint(count_by_key(accidents.where(is_located()), *grid_cell(SPOTS_PER_DEGREE)))
+    return counts.where(F.col("count") * one_in >= overall(counts, F.sum("count")))

@@ -1,5 +1,7 @@
 """Records that belong together: second reports of one accident, and accidents set off by others."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,11 @@ def _events(accidents: DataFrame, *columns: str) -> DataFrame:
 def duplicate_report_pairs(accidents: DataFrame, reach: Reach = SAME_ACCIDENT) -> DataFrame:
     """Every pair of records from different providers that probably reports one accident."""
     reports = _events(filter_present(accidents, "source"), "source")
-    pairs = nearby_pairs(reports, reports, reach, unlike=["source"])
-    return pairs.where("record_id < other_record_id").selectExpr(
-        "record_id AS first_record_id",
-        "other_record_id AS second_record_id",
+    # Probing only forward in time meets each pair once, but for those that start together.
+    pairs = nearby_pairs(reports, reports, replace(reach, earliest=0), unlike=["source"])
+    return pairs.where("at < other_at OR record_id < other_record_id").selectExpr(
+        "least(record_id, other_record_id) AS first_record_id",
+        "greatest(record_id, other_record_id) AS second_record_id",
         f"abs(other_at - at) div {SECOND} AS gap_seconds",
         "distance_km",
     )

@@ -12,7 +12,7 @@ from kerbline.functions import cells, clock, text, weather
 from kerbline.operators import aggregates, centroids, filters, reshape
 from kerbline.plans.summaries import yearly_totals
 from kerbline.queries import sql_parts as sql
-from kerbline.records import FIELDS
+from kerbline.records import FIELDS, INCOMPLETE_YEAR
 from kerbline.sources.csv_export import record_lines, with_cells
 from kerbline.sources.inputs import read_input
 
@@ -32,7 +32,9 @@ EVENT_YEAR_SQL = "SELECT record_id, year(start_time) AS year FROM accidents"
 
 def filter_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """The records of one year."""
-    return filters.filter_year(_years(spark, data_dir), year)
+    of_year = clock.in_year(F.col("start_time"), year)
+    accidents = read_input(spark, data_dir, "accidents")
+    return accidents.where(of_year).select("record_id", clock.event_year())
 
 
 FILTER_YEAR_SQL = f"{EVENT_YEAR_SQL} WHERE year = 2023"
@@ -40,7 +42,9 @@ FILTER_YEAR_SQL = f"{EVENT_YEAR_SQL} WHERE year = 2023"
 
 def exclude_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records outside the incomplete year, undated ones included."""
-    return filters.exclude_years(_years(spark, data_dir))
+    outside = F.isnull("start_time") | ~clock.in_year(F.col("start_time"), INCOMPLETE_YEAR)
+    accidents = read_input(spark, data_dir, "accidents")
+    return accidents.where(outside).select("record_id", clock.event_year())
 
 
 EXCLUDE_YEARS_SQL = f"{EVENT_YEAR_SQL} WHERE year IS DISTINCT FROM 2023"

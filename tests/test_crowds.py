@@ -1,7 +1,9 @@
 """Piles of records that could never be compared pair by pair: 200,000 make 40 billion pairs."""
 
+import numpy as np
 import pytest
 
+from kerbline.operators.crowd_search import count_open_nearby
 from kerbline.plans import incidents
 from tests.comparison import rows_of
 
@@ -58,3 +60,17 @@ def test_a_dense_cloud_is_counted_exactly(pile):
         "primary_record_id = record_id - 6001 AND candidates = least(record_id, 35999) - 6000"
     )
     assert rows_of(found.selectExpr("count(*)", f"bool_and({expected})")) == [(SIZE - 6001, True)]
+
+
+@pytest.mark.parametrize("width, share_compared", [(0.5, 0), (3, 0.6)])
+def test_only_pairs_near_the_radius_are_compared(width, share_compared):
+    dice, size = np.random.default_rng(0), 4096
+    places, at = dice.uniform(0, width, (size, 2)), dice.integers(-50, 3000, size)
+    opens = np.sort(dice.integers(0, 2500, size))[::-1]
+    closes, weight = opens + dice.integers(-5, 30, size), dice.integers(1, 4, size)
+    spans = np.stack([opens, closes, weight])
+    count, first, compared = count_open_nearby(places, at, places, spans, radius=1)
+    hits = (opens <= at[:, None]) & (at[:, None] <= closes)
+    hits &= np.hypot(*(axis[:, None] - axis for axis in places.T)) <= 1
+    assert (count == hits @ weight).all() and (first == hits.argmax(axis=1))[count > 0].all()
+    assert compared <= share_compared * size**2
