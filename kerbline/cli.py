@@ -9,7 +9,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.weather import UNREMARKABLE_LABELS
-from kerbline.jobs import corrections, dashboard, derived, load, offers, summaries
+from kerbline.jobs import corrections, dashboard, derived, export, load, offers, summaries
+from kerbline.jobs.accidents import (
+    find_accidents,
+    fold_corrections,
+    store_accidents,
+    stored_accidents,
+)
 from kerbline.models import centres, duration, forecast, medians, odds, severity, topics
 from kerbline.models import weather_labels as imputer
 from kerbline.plans import areas, estimates, incidents, maps, quality, timing, weather
@@ -22,7 +28,7 @@ from kerbline.sources.csv_export import stream_export
 from kerbline.sources.documents import read_collection, typed_accidents
 from kerbline.sources.files import Folder
 from kerbline.sources.inputs import read_table, stream_table
-from kerbline.sources.tables import ACCIDENTS, QUARANTINED_LINES, SUMMARIES
+from kerbline.sources.tables import ACCIDENTS, CORRECTIONS, QUARANTINED_LINES, SUMMARIES
 from kerbline.sources.warehouse import ConcurrentChangeError, Warehouse
 from kerbline.streaming import activity, feed, ingest
 from kerbline.streaming.offers import stream_validated_sink
@@ -97,6 +103,7 @@ STREAMS = {
     "weekly": (activity.stream_weekly_counts, "accidents"),
     "bursts": (activity.stream_county_runs, "accidents"),
     "locations": (feed.stream_corrected_locations, "accident_updates"),
+    "deliveries": (feed.stream_deliveries, "accident_updates"),
     "log": (feed.stream_dedupe_updates, "accident_updates"),
     "offers": (stream_validated_sink, "summary_offers"),
 }
@@ -105,11 +112,11 @@ TABLES = {
     table.name: table
     for table in (
         ACCIDENTS,
+        CORRECTIONS,
         QUARANTINED_LINES,
         *SUMMARIES,
         *[summary.rejects for summary in SUMMARIES],
         dashboard.DASHBOARD,
-        *offers.OFFERED.values(),
         offers.QUARANTINED_OFFERS,
         corrections.MESSAGES_WITHOUT_ID,
         corrections.WEATHER_LEDGER,
@@ -119,7 +126,6 @@ TABLES = {
         derived.STREET_SKETCHES,
         ingest.LOAD_REPORT,
         feed.MESSAGE_LOG,
-        feed.LOCATION_LEDGER,
         activity.WEEKLY_COUNTS,
         activity.COUNTY_RUNS,
         UNDATED_STATES,
@@ -149,24 +155,40 @@ class Run:
             raise ValueError(f"there is no warehouse at {self.args.target}")
         return self.warehouse
 
+    @cached_property
+    def source_warehouse(self) -> Warehouse:
+        """The warehouse at ``--source``, for the commands that export from one."""
+        warehouse = Warehouse(self.spark, self.args.source)
+        if not warehouse.exists():
+            raise ValueError(f"there is no warehouse at {self.args.source}")
+        return warehouse
+
     @cached_property
     def accidents(self) -> DataFrame:
         """The accidents at ``--source``, which is a warehouse or a Parquet table."""
-        path = self.args.source or self.args.target
-        if not Folder(self.spark, path).is_file():
-            source = Warehouse(self.spark, path)
+        if self.reads_own_accidents:
+            return stored_accidents(self.warehouse)
+        if not Folder(self.spark, self.args.source).is_file():
+            source = Warehouse(self.spark, self.args.source)
             if source.holds(ACCIDENTS):
-                return load.stored_accidents(source)
-        if not self.args.source:
-            raise ValueError(f"{path} holds no accidents; load some or name a --source")
-        return read_table(self.spark, path, "accidents")
+                return stored_accidents(source)
+        return read_table(self.spark, self.args.source, "accidents")
+
+    @property
+    def reads_own_accidents(self) -> bool:
+        """Whether no ``--source`` is named, in which case the target must hold accidents."""
+        if not self.args.source and not self.warehouse.holds(ACCIDENTS):
+            raise ValueError(f"{self.args.target} holds no accidents; load some or name a --source")
+        return not self.args.source
 
     @cached_property
     def centroids(self) -> DataFrame:
-        """The table at ``--centroids``, or else the centres of the US states."""
-        if self.args.centroids:
-            return read_table(self.spark, self.args.centroids, "state_centroids")
-        return us_state_centroids(self.spark)
+        """The table at ``--centroids``, or with ``--us-atlas`` the centres of the US states."""
+        if self.args.us_atlas:
+            return us_state_centroids(self.spark)
+        if not self.args.centroids:
+            raise ValueError("name the states' points with --centroids, or choose --us-atlas")
+        return read_table(self.spark, self.args.centroids, "state_centroids")
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -187,16 +209,34 @@ def _load(run: Run) -> None:
 
 def _load_documents(run: Run) -> None:
     """Replace the accident table by a dumped collection of JSON documents."""
-    args = run.args
-    docs = read_collection(run.spark, args.source, args.collection, args.format, dict(args.option))
-    records = typed_accidents(docs).withColumnRenamed("doc_id", "record_id")
-    load.store_accidents(run.warehouse, records)
+    args, options = run.args, dict(run.args.option)
+    docs = read_collection(run.spark, args.source, args.collection, args.format, options, args.id)
+    load.load_documents(run.warehouse, docs)
 
 
 def _load_records(run: Run) -> None:
     """Replace the accident table by the records of any source that Spark can read."""
-    records = read_records(run.spark, run.args.format, run.args.source, dict(run.args.option))
-    load.store_accidents(run.warehouse, records)
+    args = run.args
+    records = read_records(run.spark, args.format, args.source, dict(args.option), args.id)
+    if args.strict and (bad_cells := records.selectExpr("sum(bad_cells)").first()[0]):
+        raise ValueError(f"{bad_cells} values do not convert to the type of their column")
+    store_accidents(run.warehouse, records)
+
+
+def _load_table(run: Run) -> DataFrame:
+    """Replace a table by a CSV export of any layout, and give it."""
+    args = run.args
+    return load.load_table(run.warehouse, args.source, args.table, args.fields, args.multiline)
+
+
+def _export(run: Run) -> None:
+    """Replace a folder of plain files for each of a warehouse's summaries."""
+    export.export_summaries(run.source_warehouse, run.args.target, run.args.format)
+
+
+def _export_csv(run: Run) -> None:
+    """Replace a folder of CSV files by a warehouse's accidents."""
+    export.export_accidents(run.source_warehouse, run.args.target)
 
 
 def _append_summary(run: Run) -> None:
@@ -207,8 +247,16 @@ def _append_summary(run: Run) -> None:
 
 def _refresh(run: Run) -> None:
     """Build all four summaries and publish them together."""
-    options = {"mode": run.args.mode, "strict": run.args.strict, "run_id": run.args.run_id}
-    summaries.refresh_summaries(run.warehouse, run.accidents, run.centroids, **options)
+    mode, options = run.args.mode, {"strict": run.args.strict, "run_id": run.args.run_id}
+    if mode == "replace" and run.reads_own_accidents:
+        summaries.refresh_from_store(run.warehouse, run.centroids, **options)
+    else:
+        summaries.refresh_summaries(run.warehouse, run.accidents, run.centroids, mode, **options)
+
+
+def _drift(run: Run) -> DataFrame:
+    """Give the summary rows that are missing, left over, doubled or out of date."""
+    return summaries.summary_drift(run.existing, run.centroids)
 
 
 def _run_all(run: Run) -> DataFrame:
@@ -225,13 +273,16 @@ def _dashboard(run: Run) -> DataFrame:
 
 
 def _read(run: Run) -> DataFrame:
-    """Give a stored table as it is."""
-    return run.existing.read(TABLES[run.args.name])
+    """Give a stored table; the accidents with their corrections."""
+    table = TABLES[run.args.name]
+    return find_accidents(run.existing) if table is ACCIDENTS else run.existing.read(table)
 
 
 def _consolidate(run: Run) -> None:
-    """Rewrite a table that many appends have left in small files."""
-    run.existing.consolidate(TABLES[run.args.name])
+    """Rewrite a table that many appends have left in small files, folding in its corrections."""
+    table = TABLES[run.args.name]
+    folds = {ACCIDENTS: fold_corrections, activity.COUNTY_RUNS: activity.fold_runs}
+    folds.get(table, partial(Warehouse.consolidate, table=table))(run.existing)
 
 
 def _unused(run: Run) -> None:
@@ -242,7 +293,7 @@ def _unused(run: Run) -> None:
 
 def _lookup(run: Run) -> DataFrame:
     """Give the stored accidents with a state or a weather text."""
-    return load.find_accidents(run.existing, run.args.state, run.args.weather)
+    return find_accidents(run.existing, run.args.state, run.args.weather)
 
 
 def _upsert(run: Run) -> None:
@@ -250,9 +301,15 @@ def _upsert(run: Run) -> None:
     corrections.upsert_accidents(run.existing, run.feed)
 
 
+def _apply(run: Run) -> None:
+    """Merge a delivery of the feed into the accident table and all four summaries together."""
+    corrections.apply_delivery(run.existing, run.feed, run.centroids)
+
+
 def _merge_weather(run: Run) -> None:
-    """Adjust the weather summary by a feed. Run it before upserting that feed."""
-    corrections.merge_weather_shares(run.existing, run.accidents, run.feed)
+    """Adjust the weather summary by a feed."""
+    accidents = None if run.reads_own_accidents else run.accidents
+    corrections.merge_weather_shares(run.existing, accidents, run.feed)
 
 
 def _backfill(run: Run) -> None:
@@ -268,8 +325,8 @@ def _accept(run: Run) -> None:
 
 
 def _compact(run: Run) -> None:
-    """Keep only the latest offered row for each key."""
-    offers.compact_offers(run.existing)
+    """Keep only the latest row for each key of the four summaries."""
+    offers.compact_summaries(run.existing)
 
 
 def _derive(run: Run) -> None:
@@ -284,7 +341,7 @@ def _stream(run: Run) -> None:
     limit = {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
     if table is None:
         job = partial(job, multiline=args.multiline)
-        rows = stream_export(run.spark, args.source, **limit)
+        rows = stream_export(run.spark, args.source, multiline=args.multiline, **limit)
     else:
         rows = stream_table(run.spark, args.source, table, **limit)
     run.call(job, run.warehouse, rows, every=args.every).awaitTermination()
@@ -339,6 +396,7 @@ def build_parser() -> argparse.ArgumentParser:
     accidents = _argument("--source", help="a warehouse or Parquet table; by default the target")
     target = _argument("--target", required=True, help="the warehouse folder")
     centroids = _argument("--centroids", help="Parquet rows of state, lat and lon")
+    centroids.add_argument("--us-atlas", action="store_true", help="use the real states' centres")
     strict = _argument("--strict", action="store_true", help="fail instead of setting rows aside")
     multiline = _argument("--multiline", action="store_true", help="allow line breaks in cells")
     run_id = _argument("--run-id", help="do nothing if a run with this id was stored before")
@@ -350,9 +408,15 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--output-option", help="an option of the output format", **pairs)
 
     dump = _argument("--collection", required=True, help="the folder's name under the source")
-    dump.add_argument("--format", default="text", help="text for plain JSON Lines")
+    dump.add_argument("--format", default="json", help="json for JSON Lines")
+    key = _argument("--id", help="the field that holds each record's number")
     connector = _argument("--format", default="parquet", help="any Spark format")
     connector.add_argument("--source", help="the path, if the format takes one")
+    layout = _argument("--table", required=True, help="a name for the table")
+    layout.add_argument("--fields", type=_key_and_value, nargs="+", required=True, metavar="N=TYPE")
+    handover = _argument("--source", required=True, help="the warehouse folder")
+    handover.add_argument("--target", required=True, help="the folder of the exports")
+    file_format = _argument("--format", default="parquet", help="any of Spark's file formats")
     view = _argument("--year", type=int, default=INCOMPLETE_YEAR, help="the heat map's year")
     view.add_argument("--excluded-years", type=int, nargs="*", default=[INCOMPLETE_YEAR])
     view.add_argument("--excluded-labels", nargs="*", default=UNREMARKABLE_LABELS)
@@ -365,8 +429,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("run", _run_all, source, target, centroids, strict, multiline, output)
     command("load", _load, source, target, strict, multiline)
-    command("load-documents", _load_documents, source, dump, option, target)
-    command("load-records", _load_records, connector, option, target)
+    command("load-documents", _load_documents, source, dump, key, option, target)
+    command("load-records", _load_records, connector, key, option, target, strict)
+    command("load-table", _load_table, source, layout, target, multiline, output)
+    command("export", _export, handover, file_format)
+    command("export-csv", _export_csv, handover)
     for name in SUMMARY_JOBS:
         command(name, _append_summary, accidents, target, centroids, strict, run_id)
     mode = _argument("--mode", choices=["replace", "append"], default="replace")
@@ -374,6 +441,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, one_of(dashboard.DATASETS), target, view, output)
     command("read", _read, one_of(TABLES), target, output)
     command("lookup", _lookup, target, keys, output)
+    command("apply", _apply, messages, target, centroids)
+    command("drift", _drift, target, centroids, output)
     command("upsert", _upsert, messages, target)
     command("merge-weather", _merge_weather, accidents, messages, target)
     command("backfill", _backfill, accidents, messages, target, centroids, year)

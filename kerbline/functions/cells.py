@@ -4,6 +4,9 @@ Spark's casts alone are too forgiving for a loader: they trim, take ``yes`` for
 date for a time and ``NaN`` for a number. So each cast stands behind a pattern.
 """
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,23 @@ _TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?\z"
 # Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# For each type, the usual cells, which are sure to convert. Leap days and exponents are not here.
+_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))"
+_SURE_CELLS = {
+    "string": _CELL,
+    "bigint": r"(?:-?\d{1,18}+)?+",
+    "double": r"(?:-?\d{1,18}+(?:\.\d++)?+)?+",
+    "timestamp_ntz": rf"(?:[12]\d{{3}}-{_DAY} (?:[01]\d|2[0-3])(?::[0-5]\d){{2}}(?:\.\d++)?+)?+",
+    "boolean": "(?i:true|false|[01])?+",
+}
+
+
+def is_surely_valid(line: Column, types: Iterable[str]) -> Column:
+    """One cheap test that most lines with cells of these types pass, and no faulty line does."""
+    cells = (_SURE_CELLS[kind] for kind in types)
+    pattern = ",".join(cell if cell == _CELL else f'(?>"{cell}"|{cell})' for cell in cells)
+    return line.rlike(rf"\A{pattern}\z")
+
 
 def split_cells(line: Column) -> Column:
     """The unquoted cells of a CSV line, or null if a quote in it is stray or left open."""
@@ -51,7 +71,13 @@ def parse_timestamp(cell: Column) -> Column:
 
 def parse_boolean(cell: Column) -> Column:
     """``true`` or ``false`` in any case, or ``1`` or ``0``."""
-    return F.when(cell.rlike(r"\A(?i:false|0)\z"), False).when(cell.rlike(r"\A(?i:true|1)\z"), True)
+    is_false, is_true = cell.isin("0", *_any_case("false")), cell.isin("1", *_any_case("true"))
+    return F.when(is_false, False).when(is_true, True)
+
+
+def _any_case(word: str) -> list[str]:
+    # A lookup among all spellings is cheaper than changing the case of every cell.
+    return ["".join(letters) for letters in product(*zip(word, word.upper()))]
 
 
 CELL_PARSERS = {

@@ -1,13 +1,15 @@
 """Bring stored tables up to date with the feed of new and corrected records.
 
-Each job publishes once, at its end, and replaying a feed changes nothing.
+Each job publishes once, at its end, and replaying a feed changes nothing. ``apply_delivery`` keeps
+everything current. The others amend one table, and may run before or after each other.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import event_year, in_year
-from kerbline.jobs.summaries import build_mark, validated
+from kerbline.jobs.accidents import OutOfStepError, accidents_as_of, find_accidents
+from kerbline.jobs.summaries import IN_STEP, all_summaries, build_mark, validated
 from kerbline.operators.aggregates import sum_counts
 from kerbline.operators.filters import filter_present
 from kerbline.plans.corrections import (
@@ -18,10 +20,10 @@ from kerbline.plans.corrections import (
     superseded,
     unapplied_messages,
 )
-from kerbline.plans.summaries import add_changes, label_mentions, state_counts
+from kerbline.plans.summaries import add_changes, label_mentions, signed_tally, state_counts
 from kerbline.sources.inputs import INPUT_COLUMNS
 from kerbline.sources.scratch import checkpoint, staged
-from kerbline.sources.tables import ACCIDENTS, STATES, WEATHER
+from kerbline.sources.tables import ACCIDENTS, CORRECTIONS, STATES, SUMMARIES, WEATHER
 from kerbline.sources.warehouse import Table, Warehouse, Write
 
 MESSAGES_WITHOUT_ID = Table("messages_without_id", INPUT_COLUMNS["accident_updates"])
@@ -39,35 +41,70 @@ WEATHER_LEDGER = Table(
 
 
 def upsert_accidents(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Merge the feed into the accident table, and return the table.
+    """Merge the feed into the stored accidents, and return them.
 
-    Only the files that hold a replaced record are rewritten. Messages without an id are set
-    aside. A message older than one already applied is ignored, so feeds may come in any order.
+    Only the winning messages are written. Messages without an id are set aside. A message older
+    than one already applied is ignored, so feeds may come in any order.
     """
+    warehouse.publish(_record_writes(warehouse, feed, _winning_messages(warehouse, feed)))
+    return find_accidents(warehouse)
+
+
+def apply_delivery(warehouse: Warehouse, feed: DataFrame, centroids: DataFrame) -> None:
+    """Merge a delivery of the feed into the stored accidents and all four summaries together.
+
+    Only the records that come and go are counted. If another job has left the summaries out of
+    step with the accidents, they are rebuilt instead, so the two always agree afterwards.
+    """
+    tables = (ACCIDENTS, CORRECTIONS, *SUMMARIES)
+    in_step = warehouse.mark(IN_STEP) == max(warehouse.changed_at(t.name) for t in tables)
+    with staged(_winning_messages(warehouse, feed)) as messages:
+        records = find_accidents(warehouse)
+        if in_step:
+            changes = signed_rows(messages, [records.join(messages, "id", "left_semi")])
+            deltas = all_summaries(filter_present(changes, "start_time"), centroids, signed_tally)
+            counted = {each: add_changes(warehouse.read(each), deltas[each]) for each in SUMMARIES}
+        else:
+            counted = all_summaries(apply_messages(records, messages), centroids)
+        writes = _record_writes(warehouse, feed, messages)
+        for summary, rows in counted.items():
+            writes += validated(summary, rows, "replace", keep_rejects=in_step)
+        marks = dict.fromkeys([IN_STEP, *map(build_mark, SUMMARIES)], warehouse.release + 1)
+        warehouse.publish(writes, marks)
+
+
+def _winning_messages(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    applied = warehouse.read(ACCIDENTS).union(warehouse.read(CORRECTIONS))
+    return unapplied_messages(feed, applied).withColumn("record_id", F.lit(None).cast("bigint"))
+
+
+def _record_writes(warehouse: Warehouse, feed: DataFrame, messages: DataFrame) -> list[Write]:
     without_id = (
         feed.where("id IS NULL")
         .dropDuplicates(["update_id"])
         .join(warehouse.read(MESSAGES_WITHOUT_ID), "update_id", "left_anti")
     )
-    with staged(unapplied_messages(feed, warehouse.read(ACCIDENTS))) as messages:
-        files = warehouse.files_with(ACCIDENTS, messages.select("id"))
-        merged = apply_messages(warehouse.read_files(ACCIDENTS, files), messages)
-        warehouse.publish(
-            [
-                Write(ACCIDENTS, merged, "replace", only=files),
-                Write(MESSAGES_WITHOUT_ID, without_id, "append"),
-            ]
-        )
-    return warehouse.read(ACCIDENTS)
+    return [
+        Write(CORRECTIONS, messages, "append"),
+        Write(MESSAGES_WITHOUT_ID, without_id, "append"),
+    ]
 
 
-def merge_weather_shares(warehouse: Warehouse, accidents: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_weather_shares(
+    warehouse: Warehouse, accidents: DataFrame | None, feed: DataFrame
+) -> DataFrame:
     """Adjust the stored weather summary by what the feed adds and takes back, and return it.
 
-    ``accidents`` are the records that the summary was built from, so merge a feed here before
-    upserting it into them. Only the records that the feed replaces are counted again.
+    ``accidents`` are the records that the summary was built from. Pass None for the warehouse's
+    own: they are then taken as they were counted, whatever has been upserted since. Only the
+    records that the feed replaces are counted again.
     """
-    build = warehouse.mark(build_mark(WEATHER)) or ""
+    build = warehouse.mark(build_mark(WEATHER)) or 0
+    if accidents is None:
+        accidents = accidents_as_of(warehouse, build)
+        feed = unapplied_messages(feed.select(*WEATHER_LEDGER.columns), accidents)
+    elif warehouse.changed_at(CORRECTIONS.name) > warehouse.changed_at(ACCIDENTS.name):
+        raise OutOfStepError("the stored accidents have been corrected; merge against those")
     rebuilt = warehouse.mark(WEATHER_LEDGER.name) != build
     ledger = warehouse.read(WEATHER_LEDGER)
     with staged(fresh_messages(feed, ledger.limit(0) if rebuilt else ledger)) as fresh:

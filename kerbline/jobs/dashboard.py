@@ -26,18 +26,23 @@ DASHBOARD = Table(
 
 def dashboard_datasets(
     warehouse: Warehouse,
-    year: int = INCOMPLETE_YEAR,
+    year: int | None = INCOMPLETE_YEAR,
     excluded_years: Collection[int] = dashboard.EXCLUDED_YEARS,
     excluded_labels: Collection[str] = UNREMARKABLE_LABELS,
 ) -> dict[str, DataFrame]:
-    """The five data sets by name, read from the stored summaries. ``year`` is the heat map's."""
+    """The five data sets by name, read from the stored summaries.
+
+    ``year`` is the heat map's; with None, it has the points of every year.
+    """
     states, weather = warehouse.read(STATES), warehouse.read(WEATHER)
-    points = dashboard.heatmap_points(states, year)
+    points = states
+    if year is not None:
+        points = dashboard.heatmap_points(states, year).withColumn("year", F.expr(f"{year}L"))
     return {
         "totals_trend": dashboard.totals_trend(warehouse.read(TOTALS), excluded_years),
         "weather_trend": dashboard.weather_trend(weather, excluded_years, excluded_labels),
         "location_trend": dashboard.location_trend(warehouse.read(LOCATION), excluded_years),
-        "heatmap_points": points.withColumn("year", F.lit(year).cast("bigint")),
+        "heatmap_points": points,
         "available_years": dashboard.available_years(states),
     }
 

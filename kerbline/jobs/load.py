@@ -1,34 +1,44 @@
-"""Fill the accident table, and look records up in it."""
+"""Load CSV exports and document dumps into typed tables."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.jobs.accidents import LAST_RECORD_ID, LOADED_EXPORT, find_accidents, store_accidents
+from kerbline.plans.inspection import narrowest_types
+from kerbline.records import FIELDS, RECORD_COLUMNS, Field
 from kerbline.sources.csv_export import (
     export_fingerprint,
     join_broken_lines,
     parse_lines,
     read_export,
+    record_lines,
+    screen_lines,
     split_offsets,
+    with_outcome,
     with_sequence,
 )
+from kerbline.sources.documents import typed_accidents
 from kerbline.sources.scratch import staged
-from kerbline.sources.tables import ACCIDENTS, QUARANTINED_LINES
-from kerbline.sources.warehouse import Warehouse, Write
-
-# Marks: the fingerprint of the files behind the accident table, and the last id given out.
-LOADED_EXPORT = "loaded_export"
-LAST_RECORD_ID = "last_record_id"
-
-# A split's offsets take 24 bytes. At 128 MB a split, this many cover an export of 250 TB.
+from kerbline.sources.tables import ACCIDENTS, CORRECTIONS, QUARANTINED_LINES
+from kerbline.sources.warehouse import Table, Warehouse, Write
+
+# The types of a field list, and the column type of each. That of ``auto`` is chosen from the data.
+LISTED_TYPES = {
+    "string": "string",
+    "bigint": "bigint",
+    "double": "double",
+    "timestamp": "timestamp_ntz",
+    "flag": "boolean",
+    "auto": None,
+}
+
+# A split's offsets take 40 bytes. At 128 MB a split, this many cover an export of 250 TB.
 _MAX_BROADCAST_SPLITS = 2_000_000
 
-# Above every loaded record's id, since a record from the feed came later than all of them.
-_FIRST_FEED_KEY = 2**62
-
 
 class RefusedLinesError(ValueError):
     """A strict load met a line that it cannot load."""
@@ -44,31 +54,41 @@ class ParsedExport(NamedTuple):
 
 @contextmanager
 def parsed_export(
-    lines: DataFrame, after_record_id: int = 0, multiline: bool = False
+    lines: DataFrame,
+    after_record_id: int = 0,
+    multiline: bool = False,
+    fields: Sequence[Field] = FIELDS,
 ) -> Iterator[ParsedExport]:
-    """Read and parse the result of ``read_export`` once, for use inside the block.
+    """Parse the result of ``read_export`` under a list of fields, for use inside the block.
 
-    Headers and empty lines are skipped. Record ids rise in the order of the export. Quoted cells
-    may hold line breaks only if ``multiline``, which costs further passes over the text.
+    A first, narrow pass counts each split's lines and keeps only those that might be faulty. The
+    records then go from the files straight to their table. Headers and empty lines are skipped,
+    and record ids rise in the order of the export. Quoted cells may hold line breaks only if
+    ``multiline``, which costs further passes over the text.
     """
-    with ExitStack() as scratch:
-        lines = with_sequence(lines)
-        if multiline:
-            lines = join_broken_lines(scratch.enter_context(staged(lines)))
-        parsed = parse_lines(lines).withColumn("line", F.when(F.size("faults") > 0, F.col("line")))
-        parsed = scratch.enter_context(staged(parsed))
-        offsets = scratch.enter_context(staged(split_offsets(parsed)))
+    lines = with_sequence(lines)
+    if multiline:
+        lines = join_broken_lines(lines, len(fields))
+    with staged(screen_lines(lines, fields)) as kept, staged(split_offsets(kept)) as offsets:
         splits, line_count = offsets.selectExpr("count(*)", "coalesce(sum(lines), 0)").first()
         if splits <= _MAX_BROADCAST_SPLITS:
             offsets = F.broadcast(offsets)
-        numbers = {
-            "line_no": F.col("sequence") + F.col("file_offset"),
-            "record_id": F.col("sequence") + F.col("export_offset") + after_record_id,
-            "update_id": F.lit(None).cast("bigint"),
-        }
-        body = parsed.join(offsets, "split").withColumns(numbers).where("line_no != 1")
+
+        def parsed(rows: DataFrame) -> DataFrame:
+            numbered = rows.join(offsets, "split", "left").selectExpr(
+                "file_name",
+                "line",
+                "IF(last - sequence BETWEEN 0 AND lines - 1, sequence + file_offset, "
+                "raise_error('the export changed while it was read')) AS line_no",
+                f"sequence + export_offset + {after_record_id} AS record_id",
+                "bigint(NULL) AS update_id",
+            )
+            return parse_lines(record_lines(numbered), fields)
+
         yield ParsedExport(
-            body.where("line IS NULL"), body.where("line != ''"), after_record_id + line_count
+            with_outcome(parsed(lines), loadable=True),
+            with_outcome(parsed(kept.drop("lines")), loadable=False),
+            after_record_id + line_count,
         )
 
 
@@ -80,7 +100,7 @@ def load_export(
     multiline: bool = False,
     file_name: Column | None = None,
 ) -> DataFrame:
-    """Replace the accident table by the CSV files at ``source``, and return it.
+    """Replace the accident table, and its corrections, by the CSV files at ``source``; return it.
 
     Lines that cannot be loaded replace the quarantine table, each with its faults. If
     ``strict``, one such line fails the load and leaves both tables as they were. With ``resume``,
@@ -90,8 +110,8 @@ def load_export(
     if resume and warehouse.mark(LOADED_EXPORT) == fingerprint:
         if strict:
             _refuse_any(warehouse.read(QUARANTINED_LINES))
-        return warehouse.read(ACCIDENTS)
-    lines = read_export(warehouse.spark, source, file_name)
+        return find_accidents(warehouse)
+    lines = read_export(warehouse.spark, source, file_name, multiline)
     with parsed_export(lines, multiline=multiline) as export:
         if strict:
             _refuse_any(export.refused)
@@ -101,8 +121,64 @@ def load_export(
                 Write(QUARANTINED_LINES, export.refused, "replace"),
             ],
             {LOADED_EXPORT: fingerprint, LAST_RECORD_ID: export.last_record_id},
+            emptied=[CORRECTIONS],
+        )
+    return find_accidents(warehouse)
+
+
+def load_table(
+    warehouse: Warehouse,
+    source: str,
+    name: str,
+    field_list: Sequence[tuple[str, str]],
+    multiline: bool = False,
+    file_name: Column | None = None,
+) -> DataFrame:
+    """Replace the table ``loaded_NAME`` by a CSV export of any layout, and return it.
+
+    ``field_list`` gives each position a name and one of the ``LISTED_TYPES``. An ``auto`` field
+    gets the narrowest type that holds all its cells in the whole export. Rows also have their
+    ``file_name`` and ``line_no``, and refused lines replace the table ``refused_NAME``.
+    """
+    columns = ["file_name", "line_no", *[listed for listed, _ in field_list]]
+    if len({column.lower() for column in [*columns, "write"]}) <= len(columns):
+        raise ValueError("field names must differ, also from file_name, line_no and write")
+    if unknown := {kind for _, kind in field_list} - set(LISTED_TYPES):
+        raise ValueError(f"unknown field types {sorted(unknown)}; use {list(LISTED_TYPES)}")
+
+    # Until they are stored, fields go by their positions, so that any name can be used.
+    places = [f"field_{index}" for index in range(len(field_list))]
+    types = [LISTED_TYPES[kind] for _, kind in field_list]
+    lines = read_export(warehouse.spark, source, file_name, multiline)
+    if None in types:
+        as_text = [Field(place, place, "string") for place in places]
+        with parsed_export(lines, multiline=multiline, fields=as_text) as export:
+            found = narrowest_types(export.records.select(places))
+        types = [declared or chosen for declared, chosen in zip(types, found)]
+    fields = list(map(Field, places, places, types))
+    with parsed_export(lines, multiline=multiline, fields=fields) as export:
+        rows = export.records.select("file_name", "line_no", *places).toDF(*columns)
+        table = Table(f"loaded_{name}", dict(rows.dtypes))
+        refused = Table(f"refused_{name}", QUARANTINED_LINES.columns)
+        warehouse.publish(
+            [Write(table, rows, "replace"), Write(refused, export.refused, "replace")]
         )
-    return warehouse.read(ACCIDENTS)
+    return warehouse.read(table)
+
+
+def load_documents(warehouse: Warehouse, docs: DataFrame) -> None:
+    """Replace the accident table by the result of ``read_collection``.
+
+    If there are documents but none has a field of an accident, as when files of another format
+    are read as JSON Lines, the load fails and the table stays as it was.
+    """
+    records = typed_accidents(docs).withColumnRenamed("doc_id", "record_id")
+    filled = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in RECORD_COLUMNS))
+    # Unlike a filter, this is not moved before the parsing and repeated there for every field.
+    evidence = records.select(F.explode_outer(F.array(filled)).alias("filled")).where("filled")
+    if evidence.isEmpty() and not docs.isEmpty():
+        raise ValueError("no document holds a field of an accident; is the format right?")
+    store_accidents(warehouse, records)
 
 
 def _refuse_any(refused: DataFrame) -> None:
@@ -113,33 +189,3 @@ def _refuse_any(refused: DataFrame) -> None:
             f"{count} lines cannot be loaded; the first is line {first.line_no} of "
             f"{first.file_name} ({fault.reason} at position {fault.position})"
         )
-
-
-def store_accidents(warehouse: Warehouse, accidents: DataFrame) -> None:
-    """Replace the accident table by records that are already typed."""
-    loaded = accidents.withColumn("update_id", F.lit(None).cast("bigint"))
-    unknown = {LOADED_EXPORT: None, LAST_RECORD_ID: None}
-    warehouse.publish([Write(ACCIDENTS, loaded, "replace")], unknown)
-
-
-def last_record_id(warehouse: Warehouse) -> int:
-    """A number that no record id in the accident table exceeds."""
-    last = warehouse.mark(LAST_RECORD_ID)
-    if last is None and warehouse.holds(ACCIDENTS):
-        last = warehouse.read(ACCIDENTS).select(F.max("record_id")).first()[0]
-    return last or 0
-
-
-def stored_accidents(warehouse: Warehouse) -> DataFrame:
-    """The accident table as the analyses take it, with a ``record_id`` for the feed's rows too."""
-    key = F.coalesce("record_id", F.col("update_id") + _FIRST_FEED_KEY)
-    return warehouse.read(ACCIDENTS).withColumn("record_id", key).drop("update_id")
-
-
-def find_accidents(
-    warehouse: Warehouse, state: str | None = None, weather_condition: str | None = None
-) -> DataFrame:
-    """The stored records with exactly that state and weather text; all if neither is given."""
-    wanted = {"state": state, "weather_condition": weather_condition}
-    given = {column: value for column, value in wanted.items() if value is not None}
-    return warehouse.read(ACCIDENTS, **given)

@@ -1,7 +1,6 @@
-"""Store the summary documents that outside writers offer, and repair what they have doubled.
+"""Store the summary documents that outside writers offer, and repair what appends have doubled.
 
-Offered rows have tables of their own, with the summaries' columns and rules and with the offer
-that each row came from.
+Offered rows go to the same four tables that the jobs write and the dashboard reads.
 """
 
 from pyspark.sql import DataFrame
@@ -15,17 +14,6 @@ from kerbline.sources.scratch import staged
 from kerbline.sources.tables import SUMMARIES
 from kerbline.sources.warehouse import Table, Warehouse, Write
 
-# Offered years are arbitrary numbers, so the files are sorted by year instead of split by it.
-# ``copies`` is the number of offers that a row stands for: 1 until the table is compacted.
-OFFERED = {
-    summary: Table(
-        f"offered_{summary.name}",
-        {"offer_id": "bigint", "batch_id": "bigint", **summary.columns, "copies": "bigint"},
-        sort_by=("year",),
-    )
-    for summary in SUMMARIES
-}
-
 QUARANTINED_OFFERS = Table(
     "quarantined_offers", {**INPUT_COLUMNS["summary_offers"], "broken_rules": "array<string>"}
 )
@@ -33,12 +21,12 @@ QUARANTINED_OFFERS = Table(
 
 def route_offers(checked: DataFrame) -> list[Write]:
     """The appends that send each offer to its table, or to quarantine if it broke a rule."""
-    valid = checked.where("size(broken_rules) = 0").withColumn("copies", F.lit(1).cast("bigint"))
+    valid = checked.where("size(broken_rules) = 0")
     return [
         Write(QUARANTINED_OFFERS, checked.where("size(broken_rules) > 0"), "append"),
         *[
-            Write(table, valid.where(F.col("target_name") == summary.name), "append")
-            for summary, table in OFFERED.items()
+            Write(summary, valid.where(F.col("target_name") == summary.name), "append")
+            for summary in SUMMARIES
         ],
     ]
 
@@ -62,20 +50,21 @@ def accept_batches(warehouse: Warehouse, offers: DataFrame) -> None:
             warehouse.publish(route_offers(by_batch))
 
 
-def compact_offers(warehouse: Warehouse) -> None:
+def compact_summaries(warehouse: Warehouse) -> None:
     """Keep only the latest row for each key in the four tables. A second run changes nothing."""
     warehouse.publish(
         [
-            Write(table, compact(warehouse.read(table), summary), "replace")
-            for summary, table in OFFERED.items()
+            Write(summary, compact(warehouse.read_with_provenance(summary), summary), "replace")
+            for summary in SUMMARIES
         ]
     )
 
 
 def stored_offers(warehouse: Warehouse) -> DataFrame:
-    """The four tables, stacked and named in the column ``target_name``."""
-    tables = {summary.name: warehouse.read(table) for summary, table in OFFERED.items()}
-    return stack(tables, "target_name")
+    """The four tables' rows that were offered, stacked and named in the column ``target_name``."""
+    tables = {summary.name: warehouse.read_with_provenance(summary) for summary in SUMMARIES}
+    offered = stack(tables, "target_name").where("offer_id IS NOT NULL").drop("written")
+    return offered.fillna({"copies": 1})
 
 
 def offer_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -1,18 +1,22 @@
 """Compute the yearly summaries, validate them and store them."""
 
-import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import event_year
+from kerbline.jobs.accidents import find_accidents
 from kerbline.operators.aggregates import sum_counts
+from kerbline.operators.filters import filter_present
 from kerbline.operators.validation import split_valid
 from kerbline.plans import summaries
 from kerbline.sources.scratch import checkpoint
 from kerbline.sources.tables import LOCATION, STATES, SUMMARIES, TOTALS, WEATHER, Summary
-from kerbline.sources.warehouse import Mode, Warehouse, Write
+from kerbline.sources.warehouse import Marks, Mode, Warehouse, Write
+
+# Marks the release in which all four summaries last agreed with the stored accidents.
+IN_STEP = "summaries_in_step"
 
 
 class InvalidRowsError(ValueError):
@@ -33,7 +37,7 @@ def validated(
     """
     valid, invalid = split_valid(rows, summary.rules)
     return (
-        Write(summary, valid, mode, None if year is None else [f"year={year}"]),
+        Write(summary, valid, mode, None if year is None else f"year={year}"),
         Write(summary.rejects, invalid, "append" if keep_rejects else mode),
     )
 
@@ -44,13 +48,14 @@ def store_summaries(
     mode: Mode,
     strict: bool = False,
     run_id: str | None = None,
+    marks: Marks | None = None,
 ) -> None:
     """Validate and store summaries, all or none.
 
     If ``strict``, an invalid row fails the write instead of being set aside. A ``run_id`` that
     was stored before is skipped, which lets a scheduler retry an append without doubling it.
     """
-    writes, marks = [], {}
+    writes, marks = [], dict(marks or {})
     for summary, rows in computed.items():
         if run_id is not None:
             if warehouse.mark(run_mark := f"run:{summary.name}:{run_id}"):
@@ -60,14 +65,14 @@ def store_summaries(
         if strict and (bad := set_aside.rows.first()):
             raise InvalidRowsError(f"{summary.name} refuses {bad.row}: {bad.broken_rules}")
         writes += [stored, set_aside]
-        if mode == "replace":
-            marks[build_mark(summary)] = uuid.uuid4().hex
+        if mode == "replace" or not warehouse.holds(summary):
+            marks[build_mark(summary)] = warehouse.release + 1
     if writes:
         warehouse.publish(writes, marks)
 
 
 def build_mark(summary: Summary) -> str:
-    """The name of the mark that changes whenever the summary is rebuilt from scratch."""
+    """The name of the mark that holds the release in which the summary was counted afresh."""
     return f"build:{summary.name}"
 
 
@@ -110,14 +115,33 @@ def refresh_summaries(
     **options,
 ) -> None:
     """Build all four summaries from one scan of the accidents and publish them together."""
-    counts = checkpoint(summaries.tally(accidents, event_year(), "state", "weather_condition"))
-    computed = {
+    store_summaries(warehouse, all_summaries(accidents, centroids), mode, **options)
+
+
+def refresh_from_store(warehouse: Warehouse, centroids: DataFrame, **options) -> None:
+    """Rebuild the summaries from the warehouse's own accidents, and note that they agree."""
+    marks = {IN_STEP: warehouse.release + 1}
+    refresh_summaries(warehouse, find_accidents(warehouse), centroids, marks=marks, **options)
+
+
+def all_summaries(
+    accidents: DataFrame, centroids: DataFrame, tally: Callable = summaries.tally
+) -> dict[Summary, DataFrame]:
+    """The four summaries from one ``tally`` of the accidents."""
+    counts = checkpoint(tally(accidents, event_year(), "state", "weather_condition"))
+    return {
         TOTALS: sum_counts(counts, "year"),
         STATES: summaries.states_of_tally(counts, centroids),
         WEATHER: summaries.weather_of_tally(counts),
         LOCATION: summaries.locations_of_tally(counts),
     }
-    store_summaries(warehouse, computed, mode, **options)
+
+
+def summary_drift(warehouse: Warehouse, centroids: DataFrame) -> DataFrame:
+    """Every key at which the stored summaries differ from those of the stored accidents."""
+    due = all_summaries(filter_present(find_accidents(warehouse), "start_time"), centroids)
+    expected = summaries.stack({summary.name: rows for summary, rows in due.items()}, "summary")
+    return summaries.differences(stored_summaries(warehouse), expected)
 
 
 def stored_summaries(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,6 @@
 """Look at raw exports and document dumps before loading them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.cells import parse_double, parse_integer
@@ -29,13 +29,6 @@ def ingest_bad_cells(lines: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each undeclared field, its cells by class and the narrowest type that holds them all."""
-    cell = F.col("cell")
-    cell_class = (
-        F.when(cell == "", "blanks")
-        .when(parse_integer(cell).isNotNull(), "integers")
-        .when(parse_double(cell).isNotNull(), "decimals")
-        .otherwise("texts")
-    )
     cells = (
         with_cells(record_lines(lines))
         .select(F.posexplode_outer("cells").alias("index", "cell"))
@@ -47,18 +40,38 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         UNDECLARED_FIELDS.items(),
         {"position": "bigint", "column_name": "string"},
     )
+    every_field = fields.join(_cell_classes(cells), "position", "left").fillna(0)
+    return every_field.withColumn("inferred_type", _narrowest_type())
+
+
+def narrowest_types(texts: DataFrame) -> list[str]:
+    """For each column of text cells, the narrowest type that holds all that are not null."""
+    cells = texts.select(F.posexplode(F.array(texts.columns)).alias("position", "cell")).dropna()
+    found = dict(_cell_classes(cells).select("position", _narrowest_type()).collect())
+    return [found.get(position, "string") for position in range(len(texts.columns))]
+
+
+def _cell_classes(cells: DataFrame) -> DataFrame:
+    cell = F.col("cell")
+    cell_class = (
+        F.when(cell == "", "blanks")
+        .when(parse_integer(cell).isNotNull(), "integers")
+        .when(parse_double(cell).isNotNull(), "decimals")
+        .otherwise("texts")
+    )
     class_counts = [
         F.count_if(F.col("class") == name).alias(name)
         for name in ("blanks", "integers", "decimals", "texts")
     ]
-    inferred_type = (
+    return cells.withColumn("class", cell_class).groupBy("position").agg(*class_counts)
+
+
+def _narrowest_type() -> Column:
+    return (
         F.when(F.expr("texts > 0 OR integers + decimals = 0"), "string")
         .when(F.col("decimals") > 0, "double")
         .otherwise("bigint")
     )
-    counts = cells.withColumn("class", cell_class).groupBy("position").agg(*class_counts)
-    every_field = fields.join(counts, "position", "left").fillna(0)
-    return every_field.withColumn("inferred_type", inferred_type)
 
 
 def document_schema(docs: DataFrame) -> DataFrame:

@@ -112,6 +112,16 @@ def unknown_locations(offers: DataFrame) -> DataFrame:
 
 
 def compact(stored: DataFrame, summary: Summary) -> DataFrame:
-    """The latest stored offer for each key of a summary, with the key's ``copies`` added up."""
-    latest = latest_per_key(stored, summary.keys, "offer_id", F.sum("copies").alias("all_copies"))
-    return latest.drop("copies").withColumnRenamed("all_copies", "copies")
+    """The latest stored row for each key of a summary, with the key's ``copies`` added up.
+
+    Of two offers, that with the higher id is later, whenever it was stored. Otherwise the order of
+    the writes decides.
+    """
+
+    def latest(rows: DataFrame, keys: list, *order: str) -> DataFrame:
+        copies = F.sum(F.coalesce("copies", F.lit(1))).alias("all_copies")
+        kept = latest_per_key(rows.withColumn("age", F.struct(*order)), keys, "age", copies)
+        return kept.drop("age", "copies").withColumnRenamed("all_copies", "copies")
+
+    by_origin = latest(stored, [*summary.keys, F.isnull("offer_id")], "offer_id", "written")
+    return latest(by_origin, summary.keys, "written", "offer_id")

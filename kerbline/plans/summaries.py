@@ -77,16 +77,49 @@ def label_mentions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def feature_hits(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``count`` by the keys and ``location``, from a tally. Features without hits get no row."""
     hits = counts.unpivot(list(keys), list(ROAD_FEATURES), "location", "count")
-    return sum_counts(hits.where("count > 0"), *keys, "location")
+    return sum_counts(hits.where("count != 0"), *keys, "location")
+
+
+def signed_tally(changes: DataFrame, *keys: Column | str) -> DataFrame:
+    """Like ``tally``, for records that each weigh their ``count`` of 1 or -1."""
+    hits = [F.expr(f"sum(IF({flag}, count, 0)) AS {n}") for flag, n in FEATURE_OF_FLAG.items()]
+    return changes.groupBy(*keys).agg(F.sum("count").alias("count"), *hits)
 
 
 def add_changes(summary: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add signed counts to a summary, drop the rows that reach 0 and recompute any shares."""
+    """Add signed counts to a summary, drop the rows that reach 0 and recompute any shares.
+
+    Taking back more than a row holds is an error, since the summary cannot have counted it.
+    """
     keys = [name for name in summary.columns if name not in ("count", "perc")]
-    merged = sum_counts(union_all([summary, changes]), *keys).where("count != 0")
+    both = union_all([summary, changes.withColumn("change", F.col("count"))])
+    refusal = "raise_error('a change takes back more than the summary holds; refresh it')"
+    count = F.expr(f"IF(sum(count) < 0 AND sum(change) < 0, {refusal}, sum(count)) AS count")
+    merged = both.groupBy(*keys).agg(count).where("count != 0")
     return share_of_partition(merged) if "perc" in summary.columns else merged
 
 
+def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The keys at which two stacks of summaries disagree, each with the first ``problem`` found."""
+    keys = ["summary", "year", "label", "lat", "lon"]
+    due = expected.withColumnsRenamed({"count": "due_count", "perc": "due_perc"})
+    compared = union_all([stored, due]).groupBy(*keys).agg(
+        F.expr("count(count) AS copies"),
+        F.expr("coalesce(sum(count), 0) AS stored_count"),
+        F.expr("coalesce(sum(due_count), 0) AS expected_count"),
+        F.expr("abs(max(perc) - max(due_perc)) > 1e-9 * max(due_perc) AS share_is_off"),
+    )
+    problem = (
+        F.when(F.col("copies") == 0, "missing")
+        .when(F.col("expected_count") == 0, "leftover")
+        .when(F.col("copies") > 1, "doubled")
+        .when(F.col("stored_count") != F.col("expected_count"), "wrong_count")
+        .when(F.col("share_is_off"), "wrong_share")
+    )
+    counts = "copies", "stored_count", "expected_count"
+    return compared.select(*keys, problem.alias("problem"), *counts).where("problem IS NOT NULL")
+
+
 def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Stack summaries or views of them, each named in the column ``tag``.
 

@@ -1,15 +1,17 @@
 """The jobs that remove repeats and apply the feed of new and corrected records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.jobs import corrections as jobs
+from kerbline.jobs import summaries
+from kerbline.jobs.accidents import store_accidents
+from kerbline.jobs.dashboard import publish_dashboard
 from kerbline.jobs.derived import store_latest
-from kerbline.jobs.load import store_accidents
-from kerbline.jobs.summaries import append_states, append_weather
 from kerbline.queries import sql_parts as sql
 from kerbline.records import INCOMPLETE_YEAR
 from kerbline.sources.inputs import read_input
-from kerbline.sources.warehouse import scratch_warehouse
+from kerbline.sources.warehouse import Warehouse, scratch_warehouse
 
 
 def dedupe_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def merge_weather_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather summary, then adjust it by what the feed adds and takes back."""
     warehouse = scratch_warehouse(spark)
     accidents = read_input(spark, data_dir, "accidents")
-    append_weather(warehouse, accidents)
+    summaries.append_weather(warehouse, accidents)
     feed = read_input(spark, data_dir, "accident_updates")
     return jobs.merge_weather_shares(warehouse, accidents, feed)
 
@@ -61,7 +63,7 @@ def backfill_state_counts(
     warehouse = scratch_warehouse(spark)
     accidents = read_input(spark, data_dir, "accidents")
     centroids = read_input(spark, data_dir, "state_centroids")
-    append_states(warehouse, accidents, centroids)
+    summaries.append_states(warehouse, accidents, centroids)
     feed = read_input(spark, data_dir, "accident_updates")
     return jobs.backfill_state_counts(warehouse, accidents, feed, centroids, year)
 
@@ -72,3 +74,57 @@ BACKFILL_STATE_COUNTS_SQL = f"""
     UNION ALL
     SELECT * FROM ({sql.states_of("corrected")}) WHERE year = 2023
 """
+
+
+def _summarised_store(spark: SparkSession, data_dir: str, centroids: DataFrame) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    store_accidents(warehouse, read_input(spark, data_dir, "accidents"))
+    summaries.refresh_from_store(warehouse, centroids)
+    return warehouse
+
+
+def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed in three deliveries, with a rebuild and a replay, and serve the dashboard."""
+    centroids = read_input(spark, data_dir, "state_centroids")
+    warehouse = _summarised_store(spark, data_dir, centroids)
+    feed, hour = read_input(spark, data_dir, "accident_updates"), F.hour("received_at")
+    night, day, evening = (feed.where(hour.between(first, first + 7)) for first in (0, 8, 16))
+    jobs.apply_delivery(warehouse, evening, centroids)
+    summaries.refresh_from_store(warehouse, centroids)
+    for delivery in (day, day, night):
+        jobs.apply_delivery(warehouse, delivery, centroids)
+    return publish_dashboard(warehouse, year=None)
+
+
+_CORRECTED = f"corrected AS (FROM ({UPSERT_ACCIDENTS_SQL}) WHERE start_time IS NOT NULL)"
+
+FEED_TO_DASHBOARD_SQL = f"WITH {_CORRECTED} {sql.dashboard_of('corrected', 'true')}"
+
+
+def summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the summaries after the totals were appended again and a feed upserted."""
+    centroids = read_input(spark, data_dir, "state_centroids")
+    warehouse = _summarised_store(spark, data_dir, centroids)
+    summaries.append_totals(warehouse, read_input(spark, data_dir, "accidents"))
+    jobs.upsert_accidents(warehouse, read_input(spark, data_dir, "accident_updates"))
+    return summaries.summary_drift(warehouse, centroids)
+
+
+SUMMARY_DRIFT_SQL = f"""
+    WITH {_CORRECTED}, compared AS (
+        SELECT coalesce(s.summary, e.summary) AS summary, coalesce(s.year, e.year) AS year,
+            coalesce(s.label, e.label) AS label, coalesce(s.lat, e.lat) AS lat,
+            coalesce(s.lon, e.lon) AS lon,
+            CASE WHEN s.count IS NULL THEN 'missing' WHEN e.count IS NULL THEN 'leftover'
+                WHEN s.summary = 'totals' THEN 'doubled' WHEN s.count <> e.count THEN 'wrong_count'
+                WHEN abs(s.perc - e.perc) > 1e-9 * e.perc THEN 'wrong_share' END AS problem,
+            (CASE WHEN s.count IS NULL THEN 0 WHEN s.summary = 'totals' THEN 2 ELSE 1 END)::BIGINT
+                AS copies,
+            copies * coalesce(s.count, 0) AS stored_count, coalesce(e.count, 0) AS expected_count
+        FROM ({sql.summaries_of(sql.DATED_ACCIDENTS)}) s
+        FULL JOIN ({sql.summaries_of("corrected")}) e
+            ON s.summary = e.summary AND s.year = e.year AND s.label IS NOT DISTINCT FROM e.label
+            AND s.lat IS NOT DISTINCT FROM e.lat AND s.lon IS NOT DISTINCT FROM e.lon
+    )
+    FROM compared WHERE problem IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.jobs.offers import accept_batches, accept_offers, compact_offers, stored_offers
+from kerbline.jobs import offers as jobs
 from kerbline.plans import offers
 from kerbline.queries import sql_parts as sql
 from kerbline.sources.inputs import read_input
@@ -92,8 +92,8 @@ CHECK_ENUM_SQL = f"""
 def validated_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the offered batches that are wholly valid, and return the stored rows."""
     warehouse = scratch_warehouse(spark)
-    accept_batches(warehouse, read_input(spark, data_dir, "summary_offers"))
-    return stored_offers(warehouse).select(
+    jobs.accept_batches(warehouse, read_input(spark, data_dir, "summary_offers"))
+    return jobs.stored_offers(warehouse).select(
         "offer_id", "batch_id", "target_name", "year", "label", "lat", "lon", "count", "perc"
     )
 
@@ -107,9 +107,9 @@ VALIDATED_SINK_SQL = f"""
 def compact_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every valid offer, then compact the tables to the latest row for each key."""
     warehouse = scratch_warehouse(spark)
-    accept_offers(warehouse, read_input(spark, data_dir, "summary_offers"))
-    compact_offers(warehouse)
-    return stored_offers(warehouse).select(
+    jobs.accept_offers(warehouse, read_input(spark, data_dir, "summary_offers"))
+    jobs.compact_summaries(warehouse)
+    return jobs.stored_offers(warehouse).select(
         "target_name", "year", "label", "lat", "lon", "offer_id", "count", "perc", "copies"
     )
 

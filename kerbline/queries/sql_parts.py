@@ -167,3 +167,32 @@ def locations_of(records: str) -> str:
         SELECT year, location, count(*) AS count, {YEAR_SHARE} AS perc
         FROM (SELECT year(start_time) AS year, unnest({TRUE_FEATURES}) AS location FROM {records})
         GROUP BY year, location"""
+
+
+def summaries_of(records: str) -> str:
+    """The four summaries of a table of dated records, stacked."""
+    return f"""
+        SELECT 'totals' AS summary, year, NULL AS label, NULL AS lat, NULL AS lon, count,
+            NULL AS perc
+        FROM ({totals_of(records)})
+        UNION ALL SELECT 'states', year, NULL, lat, lon, count, NULL FROM ({states_of(records)})
+        UNION ALL SELECT 'weather', year, condition, NULL, NULL, count, perc
+        FROM ({weather_of(records)})
+        UNION ALL SELECT 'location', year, location, NULL, NULL, count, perc
+        FROM ({locations_of(records)})"""
+
+
+def dashboard_of(records: str, on_heat_map: str) -> str:
+    """The dashboard's data sets of dated records, with a condition on the map's years."""
+    return f"""
+        SELECT 'totals_trend' AS dataset, year, NULL AS label, NULL AS lat, NULL AS lon, count,
+            NULL AS perc
+        FROM ({totals_of(records)}) WHERE year <> 2023
+        UNION ALL SELECT 'weather_trend', year, condition, NULL, NULL, count, perc
+        FROM ({weather_of(records)}) WHERE year <> 2023 AND condition NOT IN {HIDDEN_LABELS}
+        UNION ALL SELECT 'location_trend', year, location, NULL, NULL, count, perc
+        FROM ({locations_of(records)}) WHERE year <> 2023
+        UNION ALL SELECT 'heatmap_points', year, NULL, lat, lon, count, NULL
+        FROM ({states_of(records)}) WHERE {on_heat_map}
+        UNION ALL SELECT DISTINCT 'available_years', year(start_time), NULL, NULL, NULL, NULL, NULL
+        FROM {records}"""

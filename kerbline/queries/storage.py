@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import event_year
-from kerbline.jobs.load import find_accidents, store_accidents
+from kerbline.jobs.accidents import find_accidents, store_accidents
 from kerbline.jobs.summaries import append_weather
 from kerbline.operators.filters import exclude_conditions, exclude_years, filter_present
 from kerbline.plans.summaries import yearly_totals

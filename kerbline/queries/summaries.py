@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.jobs import export
 from kerbline.jobs import summaries as jobs
+from kerbline.plans.corrections import dedupe_accidents
+from kerbline.plans.summaries import STACKED_COLUMNS, stack
 from kerbline.queries import sql_parts as sql
+from kerbline.queries.corrections import DEDUPE_ACCIDENTS_SQL
 from kerbline.sources.documents import typed_accidents
 from kerbline.sources.inputs import read_input
+from kerbline.sources.scratch import scratch_folder
+from kerbline.sources.tables import SUMMARIES
 from kerbline.sources.warehouse import scratch_warehouse
 
 
@@ -51,15 +57,23 @@ def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stored_summaries(warehouse)
 
 
-REFRESH_SUMMARIES_SQL = f"""
-    SELECT 'totals' AS summary, year, NULL AS label, NULL AS lat, NULL AS lon, count, NULL AS perc
-    FROM ({sql.totals_of(sql.DATED_ACCIDENTS)})
-    UNION ALL SELECT 'states', year, NULL, lat, lon, count, NULL
-    FROM ({sql.states_of(sql.DATED_ACCIDENTS)})
-    UNION ALL SELECT 'weather', year, condition, NULL, NULL, count, perc
-    FROM ({sql.weather_of(sql.DATED_ACCIDENTS)})
-    UNION ALL SELECT 'location', year, location, NULL, NULL, count, perc
-    FROM ({sql.locations_of(sql.DATED_ACCIDENTS)})
+REFRESH_SUMMARIES_SQL = sql.summaries_of(sql.DATED_ACCIDENTS)
+
+
+def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the summaries, again without repeated ids, and read the files as any program would."""
+    warehouse, target = scratch_warehouse(spark), scratch_folder(spark, "export").path
+    accidents = read_input(spark, data_dir, "accidents")
+    for records in (accidents, dedupe_accidents(accidents)):
+        jobs.refresh_summaries(warehouse, records, read_input(spark, data_dir, "state_centroids"))
+        export.export_summaries(warehouse, target)
+    folders = {each.name: spark.read.parquet(f"{target}/{each.name}") for each in SUMMARIES}
+    return stack(folders, "summary").select("summary", *STACKED_COLUMNS)
+
+
+EXPORT_SUMMARIES_SQL = f"""
+    WITH latest AS (FROM ({DEDUPE_ACCIDENTS_SQL}) WHERE start_time IS NOT NULL)
+    {sql.summaries_of("latest")}
 """
 
 

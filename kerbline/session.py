@@ -28,3 +28,13 @@ def task_count(spark: SparkSession) -> int:
     """A number of tasks that keeps the cluster busy, even before it has grown to full size."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def own_session(spark: SparkSession, defaults: Mapping[str, str | int]) -> SparkSession:
+    """A session with the settings of ``spark`` and further ``defaults`` that no other job sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

@@ -9,7 +9,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.records import FIELDS, Field
+from kerbline.functions.cells import CELL_PARSERS
+from kerbline.operators.reshape import with_converted
+from kerbline.records import FIELDS, RECORD_COLUMNS
+
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 def read_records(
@@ -17,28 +21,57 @@ def read_records(
     source_format: str,
     path: str | None = None,
     options: Mapping[str, str] | None = None,
+    id_column: str | None = None,
 ) -> DataFrame:
     """Read accidents from a source that brings its own schema, and give them the record layout.
 
-    Columns may have their export names or their column names. Those that are absent, and values
-    that do not convert, are null. Records are given a ``record_id`` unless they have one.
+    Columns may have their export names or their column names, and absent ones are null. Text
+    converts as in a CSV export, and a number only without loss. A value that does not convert is
+    null, and counted in the row's ``bad_cells``. The ``record_id`` is taken from ``id_column``, or
+    else from a column of that name; failing that, records are numbered.
     """
     rows = spark.read.format(source_format).options(**(options or {})).load(path)
-    types = dict(rows.dtypes)
-    key = F.col("record_id") if "record_id" in types else F.monotonically_increasing_id()
-    columns = [_conformed(field, types).alias(field.name) for field in FIELDS]
-    return rows.select(key.cast("bigint").alias("record_id"), *columns)
+    # Columns go by their positions, as Spark would take ``ID`` and ``id`` for the same.
+    given = {name: (f"given_{index}", kind) for index, (name, kind) in enumerate(rows.dtypes)}
+    found = {f: source for f in FIELDS if (source := given.get(f.name) or given.get(f.export_name))}
+    if not found:
+        raise ValueError(f"the source has none of the record columns, only {rows.columns}")
+    if id_column is not None and id_column not in given:
+        raise ValueError(f"the source has no column {id_column}")
+    key, _ = given.get(id_column or "record_id", ("monotonically_increasing_id()", "bigint"))
+
+    values = {f.name: F.expr(f"CAST(NULL AS {f.type})") for f in FIELDS if f not in found}
+    texts, failures = {}, ["0L"]
+    for field, (column, kind) in found.items():
+        if kind == "string" != field.type:
+            texts[field.name] = column, CELL_PARSERS[field.type]
+            failures.append(f"IF({field.name} IS NULL AND {column} != '', 1, 0)")
+        else:
+            values[field.name] = F.expr(_without_loss(column, kind, field.type))
+            if kind != field.type:
+                failures.append(f"IF({field.name} IS NULL AND {column} IS NOT NULL, 1, 0)")
+    renamed = rows.toDF(*[f"given_{index}" for index in range(len(rows.columns))])
+    return with_converted(renamed.withColumns(values), texts).selectExpr(
+        f"bigint({key}) AS record_id", *RECORD_COLUMNS, f"{' + '.join(failures)} AS bad_cells"
+    )
 
 
-def _conformed(field: Field, types: Mapping[str, str]) -> Column:
-    name = field.export_name if field.export_name in types else field.name
-    if name not in types:
-        return F.lit(None).cast(field.type)
-    if types[name] == "timestamp" and field.type == "timestamp_ntz":
+def _without_loss(column: str, kind: str, wanted: str) -> str:
+    """SQL for a column's value in the wanted type, or null where that would not be the same."""
+    if kind == wanted:
+        return column
+    if (kind, wanted) == ("timestamp", "timestamp_ntz"):
         # A store without local times holds the clock time as if it were UTC.
         epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-        return F.expr(f"{epoch} + INTERVAL 1 MICROSECOND * unix_micros(`{name}`)")
-    return F.col(f"`{name}`").try_cast(field.type)
+        return f"{epoch} + INTERVAL 1 MICROSECOND * unix_micros({column})"
+    is_number = kind in (*_INTEGERS, "float", "double") or kind.startswith("decimal")
+    if not is_number or wanted == "timestamp_ntz":
+        return f"CAST(NULL AS {wanted})"
+    converted = f"try_cast({column} AS {wanted})"
+    # The largest bigint and 2 ** 63 are cast to each other, so the way back does not expose them.
+    limit = f"{2**63}D" if {kind, wanted} == {"bigint", "double"} else "double('inf')"
+    same = f"try_cast({converted} AS {kind}) = {column} AND abs(double({column})) < {limit}"
+    return f"IF({same}, {converted}, NULL)"
 
 
 def append_rows(

@@ -4,13 +4,19 @@ Spark's CSV reader repairs stray quotes, drops blank lines and does not say wher
 from. The export is therefore read as text, which splits across tasks just as well.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.cells import CELL_PARSERS, split_cells
+from kerbline.functions.cells import CELL_PARSERS, is_surely_valid, split_cells
 from kerbline.operators.reshape import with_converted
-from kerbline.records import FIELDS
-from kerbline.sources.inputs import stream_files
+from kerbline.records import FIELDS, Field
+from kerbline.sources.files import Folder
+from kerbline.sources.inputs import reading_session, stream_files
+from kerbline.sources.scratch import materialize
+
+_SPLIT = ["split", "file_path", "split_start"]
 
 # What a bad cell fails to be, by the type of its column.
 REASON_OF_TYPE = {
@@ -21,28 +27,46 @@ REASON_OF_TYPE = {
 }
 
 
-def read_export(spark: SparkSession, source: str, file_name: Column | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession, source: str, file_name: Column | None = None, multiline: bool = False
+) -> DataFrame:
     """The lines of the files at ``source``, each with its file and its split of that file.
 
-    ``file_name`` is how reports name a line's file: by default its name without the folder.
+    ``file_name`` is how reports name a line's file: by default its path below ``source``. With
+    ``multiline``, only line feeds end lines, so that a carriage return inside a cell is kept.
     """
-    return _with_origin(spark.read.text(source, recursiveFileLookup=True), file_name)
+    text = reading_session(spark).read.text(source, **_text_options(multiline))
+    return _with_origin(text, source, file_name)
 
 
 def stream_export(
-    spark: SparkSession, source: str, file_name: Column | None = None, **options: str | int
+    spark: SparkSession,
+    source: str,
+    file_name: Column | None = None,
+    multiline: bool = False,
+    **options: str | int,
 ) -> DataFrame:
     """Like ``read_export``, for files that keep arriving. ``options`` go to the file source."""
     columns = {"value": "string"}
-    text = stream_files(spark, source, "text", columns, recursiveFileLookup=True, **options)
-    return _with_origin(text, file_name)
+    text = stream_files(spark, source, "text", columns, **_text_options(multiline), **options)
+    return _with_origin(text, source, file_name)
+
+
+def _text_options(multiline: bool) -> dict[str, str]:
+    return {"recursiveFileLookup": "true", **({"lineSep": "\n"} if multiline else {})}
 
 
-def _with_origin(text: DataFrame, file_name: Column | None) -> DataFrame:
+def _with_origin(text: DataFrame, source: str, file_name: Column | None) -> DataFrame:
+    if file_name is None:
+        depth = Folder(text.sparkSession, source).depth()
+        below_source = f"^[^/]*(?://[^/]*)?+(?:/[^/]++){{{depth}}}/(.+)"
+        escaped = F.regexp_extract("_metadata.file_path", below_source, 1)
+        escaped = F.when(escaped != "", escaped).otherwise(F.col("_metadata.file_name"))
+        file_name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
+        file_name.alias("file_name"),
         F.col("value").alias("line"),
     )
 
@@ -63,58 +87,94 @@ def with_sequence(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"split": split, "sequence": F.monotonically_increasing_id()})
 
 
-def join_broken_lines(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
+def join_broken_lines(lines: DataFrame, width: int = len(FIELDS)) -> DataFrame:
     """Put each record whose quoted cells hold line breaks on its first line, and empty the rest.
 
-    Such a record runs from one line with an odd number of quotes to the next. Counting those
-    lines split by split finds it without reading a file in one task. A stray quote upsets the
-    pairing for the rest of its file, and sends the stretches that it joins to quarantine. No
-    stretch of over ``max_lines`` is joined; its lines are checked singly.
+    A stretch runs from one line with an odd number of quotes to the next. However long, it is a
+    record if it has ``width`` well-formed cells and its first line does not end the record before.
+    Otherwise that line is left to be refused, and the lines after it are judged afresh. Stretches
+    are found split by split and judged by sums, so only real records are ever gathered.
     """
-    odd = F.col("odd")
-    in_split = Window.partitionBy("split").orderBy("sequence")
-    header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    quotes = F.regexp_count("line", F.lit('"'))
-    marked = lines.withColumn("odd", F.when(header, 0).otherwise(quotes % 2))
-    splits = marked.groupBy("split", "file_path", "split_start").agg(F.sum(odd).alias("odd"))
-    earlier = F.sum(odd).over(Window.partitionBy("file_path").orderBy("split_start")) - odd
-    so_far = F.col("earlier") + F.sum(odd).over(in_split)
-    numbered = (
-        marked.join(splits.select("split", earlier.alias("earlier")), "split")
-        .withColumn("so_far", so_far)
-        .withColumn("record", F.expr("IF(odd = 1 OR so_far % 2 = 1, (so_far + 1) div 2, NULL)"))
+    first_in_split = F.row_number().over(Window.partitionBy("split").orderBy("sequence")) == 1
+    header = (F.col("split_start") == 0) & first_in_split
+    odd = F.when(header, 0).otherwise(F.regexp_count("line", F.lit('"')) % 2)
+    numbered = _so_far_in_file(lines.withColumn("odd", odd), F.sum, "odd")
+    # An odd line may close one stretch or open the next, so it takes part in both.
+    members = materialize(
+        numbered.withColumn("stretch", F.expr("explode(sequence(so_far - odd, so_far))"))
+        .where("stretch > 0")
+        .withColumn("opens", F.expr("odd = 1 AND stretch = so_far"))
     )
-
-    record = ["file_path", "record"]
-    broken = numbered.where("record IS NOT NULL")
-    closed = (F.sum(odd) == 2) & (F.count("*") <= max_lines)
-    plausible = broken.groupBy(*record).agg(closed.alias("closed")).where("closed")
+    stretch = ["file_path", "stretch"]
     pieces = F.sort_array(F.collect_list(F.struct("split_start", "sequence", "line")))
     mended = (
-        broken.join(plausible, record)
-        .groupBy(*record)
+        members.join(materialize(_whole_records(members, width)), stretch)
+        .groupBy(*stretch)
         .agg(pieces.alias("pieces"))
         .select("pieces", F.posexplode("pieces.sequence").alias("index", "sequence"))
         .selectExpr("sequence", r"IF(index = 0, array_join(pieces.line, '\n'), '') AS mended")
     )
-    whole = lines.join(mended, "sequence", "left").withColumn("line", F.coalesce("mended", "line"))
+    line = F.regexp_replace(F.coalesce("mended", "line"), r"\r\z", "")
+    whole = lines.join(materialize(mended), "sequence", "left").withColumn("line", line)
     return whole.drop("mended")
 
 
-def split_offsets(lines: DataFrame) -> DataFrame:
-    """For each ``split``, its ``lines`` and what to add to a ``sequence`` to number them from 1.
+def _whole_records(members: DataFrame, width: int) -> DataFrame:
+    """``file_path`` and ``stretch`` of the stretches that are records."""
+    # With the quotes that its neighbours would supply, a line's cells can be counted on their own.
+    completed = F.expr("""IF(opens, '', '"') || line || IF(stretch < so_far, '', '"')""")
+    counted = members.withColumn("commas", F.array_size(split_cells(completed)) - 1)
+    sound = f"sum(odd) = 2 AND count(commas) = count(*) AND sum(commas) = {width - 1}"
+    of_first_line = ("split", "split_start", "sequence")
+    stretches = counted.groupBy("file_path", "stretch").agg(
+        F.expr(f"IF({sound}, 0, stretch) AS unsound"),
+        *[F.expr(f"max(IF(opens, {name}, NULL)) AS {name}") for name in of_first_line],
+    )
+    # Sound stretches in a row share their end lines, so every other one is a record.
+    in_turn = _so_far_in_file(stretches, F.max, "unsound").where("(stretch - so_far) % 2 = 1")
+    return in_turn.select("file_path", "stretch")
+
+
+def _so_far_in_file(rows: DataFrame, aggregate: Callable, column: str) -> DataFrame:
+    """Add ``so_far``: a running sum or maximum of a column, with no file sorted in one task."""
+    earlier = Window.partitionBy("file_path").orderBy("split_start")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy(*_SPLIT).agg(aggregate(column).alias(column))
+    # What the earlier splits come to enters each split as a row before its first.
+    carried = splits.select("split", aggregate(column).over(earlier).alias(column))
+    so_far = aggregate(column).over(Window.partitionBy("split").orderBy("sequence"))
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    return both.withColumn("so_far", so_far).where("sequence IS NOT NULL")
 
-    ``file_offset`` numbers the lines of each file, and ``export_offset`` those of all files in
-    order of their paths. Only this one row per split is sorted, never the lines.
+
+def screen_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The lines that might be faulty, and for the others only their number of ``lines`` per split.
+
+    The ``sequence`` of such a count is that of its last line.
     """
-    splits = lines.groupBy("split", "file_path", "split_start").agg(
-        F.count("*").alias("lines"), F.max("sequence").alias("last")
+    doubtful = ~is_surely_valid(F.col("line"), [field.type for field in fields])
+    kept = F.when(doubtful, F.struct("file_name", "sequence", "line")).alias("kept")
+    counts = lines.groupBy(*_SPLIT, kept).agg(
+        F.count("*").alias("lines"), F.max("sequence").alias("sequence")
+    )
+    return counts.select(*_SPLIT, "lines", "sequence", "kept.file_name", "kept.line")
+
+
+def split_offsets(screened: DataFrame) -> DataFrame:
+    """For each ``split``: its ``lines``, its ``last`` sequence, and what numbers them from 1.
+
+    Added to a ``sequence``, ``file_offset`` numbers the lines of each file, and ``export_offset``
+    those of all files in order of their paths. Only this one row per split is sorted.
+    """
+    splits = screened.groupBy(*_SPLIT).agg(
+        F.sum("lines").alias("lines"), F.max("sequence").alias("last")
     )
     in_order = Window.orderBy("file_path", "split_start")
     in_file = F.sum("lines").over(in_order.partitionBy("file_path"))
     return splits.select(
         "split",
         "lines",
+        "last",
         (F.sum("lines").over(in_order) - F.col("last")).alias("export_offset"),
         (in_file - F.col("last")).alias("file_offset"),
     )
@@ -125,26 +185,26 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
 
 
-def with_cells(lines: DataFrame) -> DataFrame:
+def with_cells(lines: DataFrame, width: int = len(FIELDS)) -> DataFrame:
     """Add ``cells``, which is null unless the line has one well-formed cell for each field."""
     cells = F.col("cells")
     split = lines.withColumn("cells", split_cells(F.col("line")))
-    return split.withColumn("cells", F.when(F.size(cells) == len(FIELDS), cells))
+    return split.withColumn("cells", F.when(F.size(cells) == width, cells))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame:
     """Add the record's typed columns, and ``faults``: a list of position, reason and cell.
 
     A line can be loaded if the list is empty. Position 0 stands for the whole line.
     """
     typed = with_converted(
-        with_cells(lines),
-        {f.name: (f"cells[{index}]", CELL_PARSERS[f.type]) for index, f in enumerate(FIELDS)},
+        with_cells(lines, len(fields)),
+        {f.name: (f"cells[{index}]", CELL_PARSERS[f.type]) for index, f in enumerate(fields)},
     )
     bad_cells = ", ".join(
         f"IF({field.name} IS NULL AND cells[{index}] != '', "
         f"{_fault(index + 1, REASON_OF_TYPE[field.type], f'cells[{index}]')}, NULL)"
-        for index, field in enumerate(FIELDS)
+        for index, field in enumerate(fields)
         if field.type in REASON_OF_TYPE
     )
     bad_line = _fault(0, "cell_count", "CAST(NULL AS STRING)")
@@ -152,5 +212,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("faults", faults).drop("cells")
 
 
+def with_outcome(parsed: DataFrame, loadable: bool) -> DataFrame:
+    """Of ``parse_lines``, the lines without faults, or those with some."""
+    # A plain filter would be moved before the parsing, and repeat it for every cell.
+    wanted = F.when((F.size("faults") == 0) == loadable, F.array(F.lit(True)))
+    return parsed.withColumn("wanted", F.explode_outer(wanted)).where("wanted").drop("wanted")
+
+
 def _fault(position: int, reason: str, cell: str) -> str:
     return f"named_struct('position', {position}L, 'reason', '{reason}', 'cell', {cell})"

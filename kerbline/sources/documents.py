@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.cells import parse_integer
 from kerbline.functions.json_values import (
     json_boolean,
     json_long,
@@ -34,21 +35,28 @@ def read_collection(
     spark: SparkSession,
     location: str,
     name: str,
-    source_format: str = "text",
+    source_format: str = "json",
     options: Mapping[str, str] | None = None,
+    id_field: str | None = None,
 ) -> DataFrame:
     """The collection ``name`` under ``location``, as ``doc_id`` and the JSON text ``doc``.
 
-    Format ``text`` is a plain JSON Lines dump with one document on each line; its documents are
-    given unique ids. Any other Spark format, such as ``json`` or ``parquet``, holds rows of
-    ``doc_id`` and ``doc``.
+    Format ``json``, or ``text``, is a JSON Lines dump with one document on each line. Ids are the
+    integers in ``id_field``, which is looked for even in a damaged document; without one, the
+    documents are given unique ids. Any other Spark format must hold rows of ``doc_id`` and ``doc``.
     """
-    reader = spark.read.format(source_format).options(**(options or {}))
-    path = f"{location}/{name}"
-    if source_format != "text":
-        return reader.schema(ddl(INPUT_COLUMNS["accident_docs"])).load(path)
-    lines = reader.load(path).where(F.col("value") != "")
-    return lines.select(F.monotonically_increasing_id().alias("doc_id"), lines.value.alias("doc"))
+    reader, path = spark.read.options(**(options or {})), f"{location}/{name}"
+    if source_format not in ("json", "text"):
+        rows, columns = reader.load(path, source_format), INPUT_COLUMNS["accident_docs"]
+        if not columns.items() <= set(rows.dtypes):
+            raise ValueError(f"{path} does not hold the columns {ddl(columns)}")
+        return rows.select(*columns)
+    docs = reader.text(path).where("value != ''").selectExpr("value AS doc")
+    if id_field is None:
+        return docs.select(F.monotonically_increasing_id().alias("doc_id"), "doc")
+    stated = F.get_json_object("doc", f"$['{id_field}']")
+    salvaged = F.regexp_extract("doc", rf'"\Q{id_field}\E"\s*:\s*(-?\d+)', 1)
+    return docs.select(parse_integer(F.coalesce(stated, salvaged)).alias("doc_id"), "doc")
 
 
 def with_fields(docs: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
@@ -63,6 +71,7 @@ def with_fields(docs: DataFrame, names: Iterable[str] | None = None) -> DataFram
     # Spark stops reading after the first value. A marker behind it exposes trailing text.
     marked = F.try_parse_json(F.concat(F.lit("["), "doc", F.lit(f',"{_END}"]')))
     whole = F.try_variant_get("marked", "$[1]", "string") == _END
+    whole &= F.try_variant_get("marked", "$[2]", "variant").isNull()
     fields = F.when(whole, F.try_variant_get("marked", "$[0]", shape))
     return docs.withColumn("marked", marked).withColumn("fields", fields).drop("marked")
 

@@ -22,6 +22,10 @@ class Folder:
         """Whether the path turns out to be a single file."""
         return self._fs.isFile(self._path)
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self._fs.exists(self._path):
@@ -32,6 +36,12 @@ class Folder:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._child(name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, in the same or another subfolder."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.records import RECORD_COLUMNS
+from kerbline.session import own_session
 from kerbline.sources.files import Folder
 
 INPUT_COLUMNS = {
@@ -36,6 +37,20 @@ INPUT_COLUMNS = {
 
 _RAW_TEXT = ("accident_lines", "accident_docs", "summary_offers")
 
+# A stream's state is kept on disk, and a batch saves only what it has changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A session for one source, which splits its files alike however many executors come and go."""
+    splits = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    return own_session(spark, {**splits, **_STATE_ON_DISK})
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string from column names and their types."""
@@ -93,7 +108,7 @@ def stream_files(
     options = {"maxFileAge": "36500d", **options}
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
-    return spark.readStream.load(path, file_format, ddl(columns), **options)
+    return reading_session(spark).readStream.load(path, file_format, ddl(columns), **options)
 
 
 def small_table(

@@ -16,6 +16,9 @@ ACCIDENTS = Table(
     sort_by=("state", "weather_condition"),
 )
 
+# The messages that have won for their id since they were last folded into the accident table.
+CORRECTIONS = Table("corrections", ACCIDENTS.columns, provenance={"written": "bigint"})
+
 QUARANTINED_LINES = Table(
     "quarantined_lines",
     {
@@ -26,12 +29,21 @@ QUARANTINED_LINES = Table(
     },
 )
 
+_SUMMARY_PROVENANCE = ("written", "offer_id", "batch_id", "copies")
+
 
 @dataclass(frozen=True, eq=False)
 class Summary(Table):
-    """A yearly summary table, which admits only rows that meet its rules."""
+    """A yearly summary table, which admits only rows that meet its rules.
+
+    A row from an outside writer names its offer and batch. After a compaction, ``copies`` is the
+    number of stored rows that a row stands for.
+    """
 
     partition_by: tuple[str, ...] = ("year",)
+    provenance: Mapping[str, str] = field(
+        default_factory=lambda: dict.fromkeys(_SUMMARY_PROVENANCE, "bigint")
+    )
     optional: tuple[str, ...] = ()
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 

@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place leaves half a table when a job stops, and appending twice doubles
 it. So every write goes to a new folder, and a job ends by adding one small release file that
-lists the paths of each table::
+lists the folders of each table::
 
     ROOT/totals/write=3f2a.../year=2020/part-....parquet
     ROOT/_releases/7.json
@@ -13,9 +13,9 @@ Readers follow the newest release. Nothing is overwritten or deleted.
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark import inheritable_thread_target
@@ -41,6 +41,9 @@ class Table:
     picks a folder by its hash instead, which suits free text: as folder names, ``''`` and null
     would merge. Rows that agree in ``cluster_by`` share files, and files are ordered by
     ``sort_by``, so that Parquet statistics let a lookup skip the other files and pages.
+
+    ``provenance`` columns say where a row came from. They are null unless a write gives them, and
+    only ``read_with_provenance`` shows them. One named ``written`` gets the release's number.
     """
 
     name: str
@@ -49,19 +52,17 @@ class Table:
     hash_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    provenance: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True, eq=False)
 class Write:
-    """Rows for a table.
-
-    A replace can be limited to ``only`` some partitions, such as ``year=2023``, or some files.
-    """
+    """Rows for a table. A replace can be limited to one ``partition``, such as ``year=2023``."""
 
     table: Table
     rows: DataFrame
     mode: Mode
-    only: Collection[str] | None = None
+    partition: str | None = None
 
     def __post_init__(self):
         if self.mode not in ("append", "replace"):
@@ -86,18 +87,18 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._releases = Folder(spark, f"{self.root}/_releases")
-        self._number = 0
+        self.release = 0
         self.refresh()
 
     def refresh(self) -> "Warehouse":
         """Move on to the newest release."""
-        self._number, self._tables, self._marks = self._newest_release()
+        self.release, self._tables, self._marks, self._changed = self._newest_release()
         self._tables_read: set[str] = set()
         return self
 
     def exists(self) -> bool:
         """Whether anything has been published here."""
-        return self._number > 0
+        return self.release > 0
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written."""
@@ -107,8 +108,12 @@ class Warehouse:
         """The value that an earlier ``publish`` recorded under ``name``."""
         return self._marks.get(name)
 
+    def changed_at(self, name: str) -> int:
+        """The release that last changed this table's rows or set this mark; 0 if none has."""
+        return self._changed.get(name, 0)
+
     def paths(self, table: Table) -> list[str]:
-        """The folders and files that make up the table, for readers outside this library."""
+        """The folders that make up the table."""
         return [f"{self.root}/{table.name}/{part}" for part in self._tables.get(table.name, [])]
 
     def unused_folders(self) -> list[str]:
@@ -122,28 +127,29 @@ class Warehouse:
 
     def read(self, table: Table, **equal_to: object) -> DataFrame:
         """The table's rows with the given column values. A table not yet written is empty."""
-        rows = self._scan(table, self._tables.get(table.name, []))
+        rows = self._scan(table)
         for name, value in equal_to.items():
             rows = rows.where(F.col(name) == F.lit(value))
             if name == table.hash_by:
                 rows = rows.where(F.col("hash") == _hash_folder(F.lit(value)))
-        return rows.selectExpr(*_quoted(table))
-
-    def files_with(self, table: Table, keys: DataFrame) -> list[str]:
-        """The table's files that hold a row with one of the keys. Only key columns are read."""
-        if not (parts := self._tables.get(table.name)):
-            return []
-        rows = self._scan(table, parts).select(*keys.columns, "_metadata.file_path")
-        files = rows.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        return [_within_table(path) for (path,) in files.collect()]
-
-    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
-        """All rows of the files that ``files_with`` has named."""
-        return self._scan(table, files).selectExpr(*_quoted(table))
-
-    def publish(self, writes: Sequence[Write], marks: Marks | None = None) -> None:
+        return rows.selectExpr(*_quoted(table.columns))
+
+    def read_with_provenance(self, table: Table) -> DataFrame:
+        """All the table's rows, with the columns that say where they came from."""
+        return self._scan(table).selectExpr(*_quoted([*table.columns, *table.provenance]))
+
+    def publish(
+        self,
+        writes: Sequence[Write],
+        marks: Marks | None = None,
+        emptied: Sequence[Table] = (),
+        same_rows: bool = False,
+    ) -> None:
         """Run the writes side by side, then make them and the ``marks`` visible together.
 
+        The ``emptied`` tables lose their rows in the same release. A job that only rearranges what
+        is stored passes ``same_rows``, so that others do not take it for a change.
+
         A job records what it has done in a mark, and looks at it to make a retry harmless. Jobs
         may run at the same time. One fails if the other has changed a mark that it sets, or a
         table that it both reads and writes.
@@ -156,18 +162,20 @@ class Warehouse:
             written = [(write, job.result()) for write, job in zip(writes, running)]
         try:
             with _RELEASE_LOCK:
-                while not self._release(written, marks or {}):
+                while not self._release(written, marks or {}, emptied, same_rows):
                     continue
         finally:
             self.refresh()
 
     def consolidate(self, table: Table) -> None:
         """Rewrite a table that many appends have left in small files."""
-        self.publish([Write(table, self.read(table), "replace")])
+        self.publish([Write(table, self.read_with_provenance(table), "replace")], same_rows=True)
 
-    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, table: Table) -> DataFrame:
         self._tables_read.add(table.name)
-        schema = {**table.columns, "write": "string", **({"hash": "int"} if table.hash_by else {})}
+        parts = self._tables.get(table.name)
+        folders = {"write": "string", **({"hash": "int"} if table.hash_by else {})}
+        schema = {**table.columns, **table.provenance, **folders}
         if not parts:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -177,7 +185,11 @@ class Warehouse:
 
     def _write(self, write: Write) -> str:
         table, name = write.table, f"write={uuid.uuid4().hex}"
-        rows = write.rows.selectExpr(*_quoted(table))
+        given = [column for column in table.provenance if column in write.rows.columns]
+        columns = _quoted([*table.columns, *given])
+        if "written" in table.provenance and "written" not in given:
+            columns.append(f"{self.release + 1}L AS written")
+        rows = write.rows.selectExpr(*columns)
         levels = list(table.partition_by)
         if table.hash_by:
             rows = rows.withColumn("hash", _hash_folder(F.col(table.hash_by)))
@@ -190,42 +202,53 @@ class Warehouse:
         rows.write.partitionBy(*levels).parquet(f"{self.root}/{table.name}/{name}")
         return name
 
-    def _release(self, written: list[tuple[Write, str]], marks: Marks) -> bool:
+    def _release(
+        self,
+        written: list[tuple[Write, str]],
+        marks: Marks,
+        emptied: Sequence[Table],
+        same_rows: bool,
+    ) -> bool:
         """Add the next release file. False if another job has just taken its number."""
-        number, tables, earlier_marks = self._newest_release()
-        amended = self._tables_read & {write.table.name for write, _ in written}
-        changed = [name for name in amended if tables.get(name) != self._tables.get(name)]
-        changed += [name for name in marks if earlier_marks.get(name) != self.mark(name)]
-        if changed:
-            raise ConcurrentChangeError(f"{changed} changed while this job ran; run it again")
+        number, tables, earlier_marks, changed = self._newest_release()
+        touched = {table.name for table in emptied} | {write.table.name for write, _ in written}
+        stale = [n for n in self._tables_read & touched if tables.get(n) != self._tables.get(n)]
+        stale += [name for name in marks if earlier_marks.get(name) != self.mark(name)]
+        if stale:
+            raise ConcurrentChangeError(f"{stale} changed while this job ran; run it again")
+        tables |= {table.name: [] for table in emptied}
         for write, folder in written:
             name = write.table.name
             tables[name] = [*self._kept(write, tables.get(name, [])), folder]
-        release = {"tables": tables, "marks": {**earlier_marks, **marks}}
+        changed |= dict.fromkeys([*marks, *([] if same_rows else touched)], number + 1)
+        release = {"tables": tables, "marks": {**earlier_marks, **marks}, "changed": changed}
         return self._releases.create_text(f"{number + 1}.json", json.dumps(release, indent=1))
 
     def _kept(self, write: Write, parts: list[str]) -> list[str]:
-        """What stays of a table's earlier folders and files after a write."""
-        if write.mode == "append":
-            return parts
-        if write.only is None:
-            return []
-        replaced = set(write.only)
-        files = sorted(map(_within_table, self._scan(write.table, parts).inputFiles()))
-        return [file for file in files if replaced.isdisjoint([file, *file.split("/")])]
-
-    def _newest_release(self) -> tuple[int, dict[str, list[str]], Marks]:
+        """Which of a table's earlier folders stay after a write."""
+        if write.partition is None:
+            return parts if write.mode == "append" else []
+        kept = []
+        for part in parts:
+            folder = Folder(self.spark, f"{self.root}/{write.table.name}/{part}")
+            if folder.holds(write.partition):
+                kept += [f"{part}/{name}" for name in folder.names() if "=" in name]
+            else:
+                kept.append(part)
+        return [part for part in kept if not part.endswith(f"/{write.partition}")]
+
+    def _newest_release(self) -> tuple[int, dict[str, list[str]], Marks, dict[str, int]]:
         # Releases are numbered without gaps, so a few probes find the last of very many.
-        number, stride = self._number, 1
+        number, stride = self.release, 1
         while stride:
             if self._releases.holds(f"{number + stride}.json"):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
         if number == 0:
-            return 0, {}, {}
+            return 0, {}, {}, {}
         release = json.loads(self._releases.read_text(f"{number}.json"))
-        return number, release["tables"], release["marks"]
+        return number, release["tables"], release["marks"], release.get("changed", {})
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -237,9 +260,5 @@ def _hash_folder(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(_HASH_FOLDERS)).cast("int")
 
 
-def _quoted(table: Table) -> list[str]:
-    return [f"`{name}`" for name in table.columns]
-
-
-def _within_table(path: str) -> str:
-    return path[path.rindex("/write=") + 1 :]
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.accident import is_severe
-from kerbline.functions.clock import clock_micros, event_year, floor_divide
+from kerbline.functions.clock import clock_micros, floor_divide
 from kerbline.operators.filters import filter_present
 from kerbline.operators.reshape import union_all
 from kerbline.sources.warehouse import Table, Warehouse, Write
-from kerbline.streaming.runner import Batch, few_state_stores, start
+from kerbline.streaming.runner import Batch, start
 
 WEEKLY_COUNTS = Table(
     "weekly_counts", {"state": "string", "first_day": "date", "count": "bigint", "severe": "bigint"}
 )
 
-# All runs, even of one accident, since a late record may lengthen any. ``year`` is a run's last.
+# The runs within each batch, even of one accident, since a late record may lengthen or join any.
 COUNTY_RUNS = Table(
     "county_runs",
     {
@@ -27,35 +27,40 @@ COUNTY_RUNS = Table(
         "last_start": "timestamp_ntz",
         "count": "bigint",
         "max_severity": "bigint",
-        "year": "bigint",
     },
-    partition_by=("year",),
+    sort_by=("state", "county", "first_start"),
 )
 
 RUN_GAP = timedelta(minutes=30)
 
+# The gap, in microseconds, that the stored runs were formed with.
+_GAP_MARK = "county_run_gap"
+
 
 def stream_weekly_counts(
     warehouse: Warehouse, accidents: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each state's count for every period of seven days.
 
-    The stream's state is one row per state and day, which the calendar bounds. So it needs no
-    watermark, and the seven-fold spread applies to those rows and not to the records.
+    The stored table, which the calendar bounds, is all the state there is. So no watermark is
+    needed, and the seven-fold spread applies to a batch's daily counts and not to its records.
     """
-    days = (
-        filter_present(accidents, "start_time")
-        .groupBy("state", F.to_date("start_time").alias("day"))
-        .agg(F.count("*").alias("count"), F.count_if(is_severe()).alias("severe"))
+    days = filter_present(accidents, "start_time").select(
+        "state", F.to_date("start_time").alias("day"), is_severe().alias("severe")
     )
-    with few_state_stores(days.sparkSession):
-        return start(warehouse, WEEKLY_COUNTS.name, days, _publish_weeks, every, "complete")
+    return start(warehouse, WEEKLY_COUNTS.name, days, _add_weeks, every)
 
 
-def _publish_weeks(batch: Batch) -> None:
+def _add_weeks(batch: Batch) -> None:
+    added = (
+        batch.rows.groupBy("state", "day")
+        .agg(F.count("*").alias("count"), F.count_if("severe").alias("severe"))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("first_day", F.date_sub("day", "back"))
+    )
     weeks = (
-        batch.rows.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .groupBy("state", F.date_sub("day", "back").alias("first_day"))
+        union_all([batch.warehouse.read(WEEKLY_COUNTS), added])
+        .groupBy("state", "first_day")
         .agg(F.sum("count").alias("count"), F.sum("severe").alias("severe"))
     )
     batch.publish([Write(WEEKLY_COUNTS, weeks, "replace")])
@@ -66,18 +71,14 @@ def stream_county_runs(
 ) -> StreamingQuery:
     """Keep each county's runs of accidents that start at most ``gap`` after the one before.
 
-    Spark's session windows must drop late records to emit anything. Here a late record joins the
-    stored runs on either side. Years before a batch's earliest record are not rewritten.
+    Spark's session windows must drop late records to emit anything. Here a batch appends its own
+    runs and reads nothing, however late its records are. Runs of different batches that touch are
+    joined when they are read, and for good by ``fold_runs``.
     """
 
     def add_batch(batch: Batch) -> None:
-        pieces, years = _slots(batch.rows, gap), None
-        if batch.warehouse.holds(COUNTY_RUNS):
-            since = batch.rows.select(F.year(F.min("first_start") - F.lit(gap))).first()[0]
-            reopened = batch.warehouse.read(COUNTY_RUNS).where(F.col("year") >= F.lit(since))
-            years = [f"year={year}" for (year,) in reopened.select("year").distinct().collect()]
-            pieces = union_all([reopened, pieces])
-        batch.publish([Write(COUNTY_RUNS, _join_up(pieces, gap), "replace", years)])
+        marks = {_GAP_MARK: gap // timedelta(microseconds=1)}
+        batch.publish([Write(COUNTY_RUNS, _join_up(batch.rows, gap), "append")], marks)
 
     singles = filter_present(accidents, "start_time", "state", "county").selectExpr(
         "state",
@@ -92,24 +93,33 @@ def stream_county_runs(
 
 def county_bursts(warehouse: Warehouse, min_count: int = 3) -> DataFrame:
     """The stored runs of at least ``min_count`` accidents."""
-    return warehouse.read(COUNTY_RUNS).where(F.col("count") >= min_count).drop("year")
+    return _whole_runs(warehouse).where(F.col("count") >= min_count)
+
+
+def fold_runs(warehouse: Warehouse) -> None:
+    """Replace the runs that the batches have appended by the whole runs that they form."""
+    warehouse.publish([Write(COUNTY_RUNS, _whole_runs(warehouse), "replace")], same_rows=True)
+
+
+def _whole_runs(warehouse: Warehouse) -> DataFrame:
+    gap = timedelta(microseconds=warehouse.mark(_GAP_MARK) or 0) or RUN_GAP
+    return _join_up(warehouse.read(COUNTY_RUNS), gap)
 
 
-def _slots(singles: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge the accidents of each time slot as long as the gap, which must share a run.
+def _slots(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge the pieces that begin in one time slot as long as the gap, which must share a run.
 
     That leaves even the busiest county no more rows than the calendar has slots.
     """
     slot = floor_divide(clock_micros(F.col("first_start")), gap // timedelta(microseconds=1))
-    return _merge(singles.withColumn("run", slot))
+    return _merge(pieces.withColumn("run", slot))
 
 
 def _join_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("state", "county").orderBy("first_start")
     reached = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = pieces.withColumn("breaks", F.col("first_start") - reached > F.lit(gap))
-    runs = _merge(breaks.withColumn("run", F.count_if("breaks").over(in_order)))
-    return runs.withColumn("year", event_year("last_start"))
+    breaks = _slots(pieces, gap).withColumn("breaks", F.col("first_start") - reached > F.lit(gap))
+    return _merge(breaks.withColumn("run", F.count_if("breaks").over(in_order))).drop("run")
 
 
 def _merge(pieces: DataFrame) -> DataFrame:

@@ -1,20 +1,25 @@
 """Streams over the feed of new and corrected records.
 
 A message may come again or be corrected years later, so no watermark could ever drop state.
-What has been seen is therefore kept in tables, and not in the executors' state stores.
+What has been seen is keyed state on disk, so a batch reads and writes only its own keys.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from kerbline.functions.accident import road_features
 from kerbline.functions.clock import event_year, seconds_between
+from kerbline.jobs.accidents import OutOfStepError
+from kerbline.jobs.corrections import apply_delivery
+from kerbline.operators.aggregates import sum_counts
 from kerbline.operators.filters import filter_present
-from kerbline.plans.corrections import fresh_messages, signed_rows, superseded
 from kerbline.plans.summaries import add_changes
 from kerbline.sources.inputs import INPUT_COLUMNS
-from kerbline.sources.scratch import staged
 from kerbline.sources.tables import LOCATION
 from kerbline.sources.warehouse import Table, Warehouse, Write
 from kerbline.streaming.runner import Batch, start
@@ -25,12 +30,6 @@ MESSAGE_LOG = Table(
     sort_by=("update_id",),
 )
 
-# What each message that was once its id's newest has added to the road-feature summary.
-LOCATION_LEDGER = Table(
-    "location_ledger",
-    {"id": "string", "update_id": "bigint", "year": "bigint", "features": "array<string>"},
-)
-
 
 def stream_dedupe_updates(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
@@ -40,37 +39,66 @@ def stream_dedupe_updates(
         "delay_seconds": seconds_between(F.col("start_time"), F.col("received_at")),
         "reopens_year": F.year("start_time") < F.year("received_at"),
     }
-    return start(warehouse, MESSAGE_LOG.name, feed.withColumns(lateness), _log_batch, every)
+    unseen = feed.dropDuplicates(["update_id"]).withColumns(lateness)
+    return start(warehouse, MESSAGE_LOG.name, unseen, _log_batch, every)
 
 
 def _log_batch(batch: Batch) -> None:
-    messages = batch.rows.dropDuplicates(["update_id"])
-    if not batch.warehouse.holds(MESSAGE_LOG):
-        batch.publish([Write(MESSAGE_LOG, messages, "append")])
-        return
-    with staged(messages) as messages:
-        # The log's files are sorted by number, so this range lets the scan skip the older ones.
-        low, high = messages.selectExpr("min(update_id)", "max(update_id)").first()
-        logged = batch.warehouse.read(MESSAGE_LOG).where(F.col("update_id").between(low, high))
-        unseen = messages.join(logged, "update_id", "left_anti")
-        batch.publish([Write(MESSAGE_LOG, unseen, "append")])
+    batch.publish([Write(MESSAGE_LOG, batch.rows, "append")])
+
+
+def stream_deliveries(
+    warehouse: Warehouse, feed: DataFrame, centroids: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Apply each batch to the accidents and all four summaries. A repeat changes nothing."""
+
+    def apply(batch: Batch) -> None:
+        apply_delivery(batch.warehouse, batch.rows, centroids)
+
+    return start(warehouse, "deliveries", feed, apply, every)
 
 
 def stream_corrected_locations(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the road-feature summary equal to that of each id's newest message."""
-    hits = feed.select("id", "update_id", event_year(), road_features().alias("features"))
-    return start(warehouse, LOCATION.name, hits, _correct_batch, every)
+    """Keep the road-feature summary equal to that of each id's newest message.
+
+    The stream can take back only what it has added itself, so it stops if another job writes the
+    summary. Where the summary also counts stored accidents, use ``stream_deliveries``.
+    """
+    hits = F.to_json(F.struct(event_year(), road_features().alias("features"))).alias("hits")
+    messages = filter_present(feed, "id").select("id", "update_id", hits)
+    return start(warehouse, LOCATION.name, _signed_hits(messages), _correct_batch, every)
+
+
+def _signed_hits(messages: DataFrame) -> DataFrame:
+    """For each id whose newest message changes: its ``hits`` with ``count`` 1, the old with -1."""
+
+    # Nested functions travel to the executors whole, so they need not have this package.
+    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values("update_id").drop_duplicates("id", keep="last")
+
+    def supersede(
+        _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest = max(max(zip(frame["update_id"].tolist(), frame["hits"])) for frame in frames)
+        if not state.exists or state.get[0] < newest[0]:
+            taken_back = [(state.get[1], -1)] if state.exists else []
+            state.update(newest)
+            yield pd.DataFrame([(newest[1], 1), *taken_back], columns=["hits", "count"])
+
+    # Thinning before the shuffle keeps an id with very many versions from flooding one task.
+    by_id = messages.mapInPandas(thin_out, messages.schema).groupBy("id")
+    changes, remembered = "hits string, count bigint", "update_id bigint, hits string"
+    return by_id.applyInPandasWithState(supersede, changes, remembered, "append", "NoTimeout")
 
 
 def _correct_batch(batch: Batch) -> None:
-    with staged(fresh_messages(batch.rows, batch.warehouse.read(LOCATION_LEDGER))) as fresh:
-        changes = filter_present(signed_rows(fresh, [superseded(fresh)]), "year")
-        hits = changes.select("year", F.explode("features").alias("location"), "count")
-        batch.publish(
-            [
-                Write(LOCATION, add_changes(batch.warehouse.read(LOCATION), hits), "replace"),
-                Write(LOCATION_LEDGER, fresh, "append"),
-            ]
-        )
+    if not batch.is_sole_writer(LOCATION):
+        raise OutOfStepError("another job has written the location summary")
+    parsed = F.from_json("hits", "year bigint, features array<string>")
+    signed = sum_counts(batch.rows, "hits").withColumn("hits", parsed)
+    hits = signed.select("hits.year", F.explode("hits.features").alias("location"), "count")
+    merged = add_changes(batch.warehouse.read(LOCATION), filter_present(hits, "year"))
+    batch.publish([Write(LOCATION, merged, "replace")])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.jobs.load import LAST_RECORD_ID, ParsedExport, last_record_id, parsed_export
+from kerbline.jobs.accidents import LAST_RECORD_ID, last_record_id
+from kerbline.jobs.load import ParsedExport, parsed_export
 from kerbline.operators.reshape import union_all
 from kerbline.sources.tables import ACCIDENTS, QUARANTINED_LINES
 from kerbline.sources.warehouse import Table, Warehouse, Write

@@ -4,14 +4,15 @@ After a stop, Spark repeats the batch that was under way. A batch publishes its
 number in one release, so the repeat either finds the number and is skipped, or finds nothing.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.sources.warehouse import Marks, Warehouse, Write
+from kerbline.sources.files import Folder
+from kerbline.sources.warehouse import Marks, Table, Warehouse, Write
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,11 @@ class Batch:
         """Publish all that the batch changes. Call it once."""
         self.warehouse.publish(writes, {**(marks or {}), **self.receipt})
 
+    def is_sole_writer(self, table: Table) -> bool:
+        """Whether no other job has changed the table since this stream's last batch, or ever."""
+        last_batch = max(map(self.warehouse.changed_at, self.receipt))
+        return self.warehouse.changed_at(table.name) <= last_batch
+
 
 def start(
     warehouse: Warehouse,
@@ -33,45 +39,31 @@ def start(
     stream: DataFrame,
     handle: Callable[[Batch], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, whose checkpoint is kept in the warehouse.
 
     It looks for input at the interval ``every``, such as ``"1 minute"``. Without one, it works
     off the input that is there and ends.
     """
-    mark = f"stream:{name}"
+    number_mark, id_mark = f"stream:{name}", f"stream_id:{name}"
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_streams/{name}")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         current = Warehouse(warehouse.spark, warehouse.root)
-        published = current.mark(mark)
-        if published is None or number > published:
-            handle(Batch(rows, current, {mark: number}))
-        elif number == published:
+        published = current.mark(number_mark)
+        # A new checkpoint has a new id, so its batch 0 cannot pass for the repeat of an old one.
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        if published is not None and (number < published or stream_id != current.mark(id_mark)):
+            raise RuntimeError(f"the checkpoint of {name} is lost, or older than the tables")
+        if number == published:
             # Stateful operators commit their state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"the checkpoint of {name} is older than the tables it has written")
+            handle(Batch(rows, current, {number_mark: number, id_mark: stream_id}))
 
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-
-
-@contextmanager
-def few_state_stores(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts inside the block only a few partitions, for a small state.
-
-    It would otherwise commit one state store per shuffle partition after every batch, for good.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, max(int(usual) // 64, 4))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

@@ -35,7 +35,9 @@ def test_from_csv_to_an_exported_heat_map(spark, run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="line 3 of a.csv"):
         run(f"load --source {source} --target WAREHOUSE --strict")
 
-    run(f"run --source {source} --target WAREHOUSE")
+    with pytest.raises(SystemExit, match="--centroids"):
+        run(f"run --source {source} --target WAREHOUSE")
+    run(f"run --source {source} --target WAREHOUSE --us-atlas")
     assert "totals_trend" in capsys.readouterr().out
     run("lookup --target WAREHOUSE --state TX")
     assert "A-1" in capsys.readouterr().out
@@ -68,6 +70,16 @@ def test_corrections_reach_the_table_and_its_summaries(run, table, awkward_dir,
     assert "/states/write=" in capsys.readouterr().out
 
 
+def test_a_delivery_leaves_no_drift_and_can_be_exported_twice(spark, run, table, tmp_path):
+    run("load-records --source ACCIDENTS --target WAREHOUSE --strict")
+    run("stream deliveries --source FEED --centroids CENTROIDS --target WAREHOUSE")
+    run("drift --centroids CENTROIDS --target WAREHOUSE --output OUTPUT")
+    assert spark.read.parquet(str(tmp_path / "output")).isEmpty()
+    for _ in range(2):
+        run(f"export --source WAREHOUSE --target {tmp_path}/plain --format orc")
+    assert rows_of(spark.read.orc(f"{tmp_path}/plain/weather")) == rows_of(table("weather"))
+
+
 def test_a_document_dump_becomes_the_accident_table(run, table, tmp_path):
     (tmp_path / "dump").mkdir()
     documents = ['{"ID":"A-1","Severity":1}', '{"ID":"A-1","Severity":2}']
@@ -79,10 +91,10 @@ def test_a_document_dump_becomes_the_accident_table(run, table, tmp_path):
 
 def test_offers_by_batch_and_by_stream(run, table, capsys):
     run("accept --singly --source OFFERS --target WAREHOUSE")
-    once = table("offered_totals").count()
+    once = table("totals").count()
     run("stream offers --source OFFERS --target WAREHOUSE --batch-bytes 1000000")
     run("compact --target WAREHOUSE")
-    assert sum(row.copies for row in table("offered_totals").collect()) == 2 * once > 0
+    assert sum(row.copies for row in table("totals").collect()) == 2 * once > 0
     run("read quarantined_offers --target WAREHOUSE")
     assert "broken_rules" in capsys.readouterr().out
 

@@ -3,7 +3,13 @@
 import pytest
 
 from kerbline.jobs import corrections, summaries
-from kerbline.jobs.load import store_accidents, stored_accidents
+from kerbline.jobs.accidents import (
+    OutOfStepError,
+    find_accidents,
+    fold_corrections,
+    store_accidents,
+    stored_accidents,
+)
 from kerbline.plans.corrections import dedupe_accidents
 from kerbline.queries.corrections import (
     DEDUPE_ACCIDENTS_SQL,
@@ -11,7 +17,7 @@ from kerbline.queries.corrections import (
     UPSERT_ACCIDENTS_SQL,
 )
 from kerbline.sources.inputs import read_input
-from kerbline.sources.tables import ACCIDENTS
+from kerbline.sources.tables import ACCIDENTS, CORRECTIONS, WEATHER
 from tests.builders import CENTROIDS, frame, message, record
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -38,19 +44,59 @@ def test_upserts_in_any_order_give_the_same_table(spark, warehouse, awkward_dir,
     assert stored_accidents(warehouse).select("record_id").distinct().count() == table.count()
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_must(spark, warehouse):
-    records = [record(id="A", state="CA"), record(id="A", state="CA"), record(id="B", state="TX")]
+def test_an_upsert_writes_only_its_winning_messages(spark, warehouse):
+    records = [record(id="A", state="CA"), record(id="A", state="CA"), record(id="B", state="CA")]
     store_accidents(warehouse, frame(spark, "accidents", records))
-    before = set(warehouse.read(ACCIDENTS).inputFiles())
+    before = warehouse.paths(ACCIDENTS)
 
     newer, older = [frame(spark, "accident_updates", [message(n, "A", state="VT")]) for n in (9, 8)]
-    after = set(corrections.upsert_accidents(warehouse, newer).inputFiles())
-    assert len(before) == 2 and len(before & after) == 1
-    table = corrections.upsert_accidents(warehouse, older.union(newer))
-    assert set(table.inputFiles()) == after
+    corrections.upsert_accidents(warehouse, older.union(newer))
+    assert warehouse.paths(ACCIDENTS) == before and warehouse.read(CORRECTIONS).count() == 1
+    assert rows_of(find_accidents(warehouse, state="CA").select("id")) == [("B",)]
+    assert rows_of(find_accidents(warehouse, state="VT").select("id")) == [("A",)]
+
+    fold_corrections(warehouse)
+    table = corrections.upsert_accidents(warehouse, older)
+    assert warehouse.read(CORRECTIONS).isEmpty()
     assert rows_of(table.select("id", "record_id", "update_id")) == [("A", None, 9), ("B", 3, None)]
 
 
+@pytest.fixture
+def run_jobs(spark, warehouse):
+    """Run jobs by name on a store in which a feed turns the fog of one accident into rain."""
+    centroids = frame(spark, "state_centroids", CENTROIDS)
+    records = [record("2020-01-01", id=text[0], weather_condition=text) for text in ("Fog", "Snow")]
+    older, feed = [
+        frame(spark, "accident_updates", [message(n, "F", "2020-01-01", weather_condition=text)])
+        for n, text in enumerate(("Hail", "Rain"))
+    ]
+    store_accidents(warehouse, frame(spark, "accidents", records))
+    jobs = {
+        "refresh": lambda: summaries.refresh_from_store(warehouse, centroids),
+        "upsert": lambda: corrections.upsert_accidents(warehouse, feed),
+        "merge": lambda: corrections.merge_weather_shares(warehouse, None, feed),
+        "merge-older": lambda: corrections.merge_weather_shares(warehouse, None, older),
+        "apply": lambda: corrections.apply_delivery(warehouse, feed, centroids),
+        "fold": lambda: fold_corrections(warehouse),
+    }
+    return lambda order: [jobs[name]() for name in order.split()]
+
+
+@pytest.mark.parametrize(
+    "order", ["refresh upsert merge", "upsert refresh merge-older", "refresh merge apply merge"]
+)
+def test_jobs_in_any_order_count_a_correction_once(warehouse, run_jobs, order):
+    run_jobs(order)
+    assert rows_of(warehouse.read(WEATHER)) == [(2020, "Rain", 1, 0.5), (2020, "Snow", 1, 0.5)]
+
+
+def test_a_merge_refuses_to_guess_what_was_counted(warehouse, run_jobs):
+    with pytest.raises(OutOfStepError):
+        run_jobs("refresh upsert fold merge")
+    with pytest.raises(OutOfStepError):
+        corrections.merge_weather_shares(warehouse, stored_accidents(warehouse), None)
+
+
 def test_merges_in_any_order_give_the_same_summary(spark, warehouse, awkward_dir, deliveries):
     accidents = read_input(spark, awkward_dir, "accidents")
     summaries.append_weather(warehouse, accidents)

@@ -5,7 +5,9 @@ import gzip
 import pytest
 
 from kerbline.jobs import dashboard
-from kerbline.jobs.load import RefusedLinesError, find_accidents, load_export, store_accidents
+from kerbline.jobs.accidents import find_accidents, store_accidents
+from kerbline.jobs.export import export_accidents
+from kerbline.jobs.load import RefusedLinesError, load_documents, load_export, load_table
 from kerbline.records import RECORD_COLUMNS
 from kerbline.sources.connectors import append_rows, read_records
 from kerbline.sources.documents import read_collection, typed_accidents
@@ -136,6 +138,7 @@ def test_documents_are_typed_field_by_field(spark, tmp_path):
         '[{"ID":"A-1"}]': {},
         '{"ID":"A-1"} and more': {},
         '{"ID":"A-1",}': {},
+        '{"ID":"A-1"},"end of document"': {},
     }
     (tmp_path / "dump").mkdir()
     (tmp_path / "dump/part.jsonl").write_text("\n\n".join(cases))
@@ -146,7 +149,7 @@ def test_documents_are_typed_field_by_field(spark, tmp_path):
     assert found == list(cases.values())
 
 
-@pytest.mark.parametrize("source_format", ["json", "parquet", "orc"])
+@pytest.mark.parametrize("source_format", ["parquet", "orc"])
 def test_a_collection_can_have_any_format(spark, tmp_path, awkward_dir, source_format):
     docs = read_input(spark, awkward_dir, "accident_docs")
     append_rows(docs, source_format, str(tmp_path / "dump/nested"))
@@ -162,6 +165,66 @@ def test_records_of_another_store_get_the_record_layout(spark, tmp_path):
     )
     append_rows(stored, "parquet", str(tmp_path / "store"))
     records = read_records(spark, "parquet", str(tmp_path / "store"))
-    assert records.dtypes == list(INPUT_COLUMNS["accidents"].items())
+    assert records.dtypes == [*INPUT_COLUMNS["accidents"].items(), ("bad_cells", "bigint")]
     found = records.select("id", "zipcode", "humidity_pct", "wind_speed_mph", "start_time", "stop")
     assert rows_of(found) == [("A-1", "2134", None, 7.0, at("2022-03-13 02:30:00.000001"), None)]
+
+
+def test_values_of_another_store_convert_only_without_loss(spark, tmp_path):
+    rows = "(1, 2.9D, 'yes', '2020'), (2, 2D, 'TRUE', '')"
+    stored = spark.sql(f"SELECT * FROM VALUES {rows} AS t(n, Severity, Stop, Start_Time)")
+    stored.write.parquet(str(tmp_path / "store"))
+    records = read_records(spark, "parquet", str(tmp_path / "store"), id_column="n")
+    found = records.select("record_id", "severity", "stop", "start_time", "bad_cells")
+    assert rows_of(found) == [(1, None, None, None, 3), (2, 2, True, None, 0)]
+
+
+def test_a_source_of_the_wrong_kind_leaves_the_table_unchanged(spark, warehouse, tmp_path):
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump/part.json").write_text('{"ID":"A-1","_id":7}\n{"_id":8,"ID":"cut sh')
+    load_documents(warehouse, read_collection(spark, str(tmp_path), "dump", "json", id_field="_id"))
+    spark.range(3).toDF("n").write.parquet(str(tmp_path / "other"))
+    for source_format in ("json", "parquet"):
+        with pytest.raises(ValueError, match="format|columns"):
+            load_documents(warehouse, read_collection(spark, str(tmp_path), "other", source_format))
+    with pytest.raises(ValueError, match="none of the record columns"):
+        read_records(spark, "parquet", str(tmp_path / "other"))
+    assert rows_of(find_accidents(warehouse).select("record_id", "id")) == [(7, "A-1"), (8, None)]
+
+
+def test_a_stray_quote_costs_one_line_and_no_record_is_too_long(warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "9000"})
+    texts = ["plain"] * 500 + ["two\nlines"] + ["plain"] * 500 + ["line\n" * 1500]
+    lines = [csv_line(description=f'"{text}"' if "\n" in text else text) for text in texts]
+    source = write_csv(tmp_path / "export/a.csv", ['A-1,"cut sh', *lines])
+    loaded = load_export(warehouse, source, multiline=True)
+    assert [row.description for row in loaded.orderBy("record_id").collect()] == texts
+    assert rows_of(warehouse.read(QUARANTINED_LINES).select("line_no")) == [(2,)]
+
+
+def test_another_field_list_is_loaded_from_files_of_one_name(warehouse, tmp_path):
+    write_csv(tmp_path / "export/2020/a.csv", ["1,1,007,true", "2,2.5,x,yes"], header="")
+    write_csv(tmp_path / "export/20 21+/a.csv", [",3,,0", "too,short"], header="")
+    field_list = [("line", "auto"), ("Size(m.)", "auto"), ("code", "auto"), ("open", "flag")]
+    table = load_table(warehouse, str(tmp_path / "export"), "sites", field_list)
+    assert [kind for _, kind in table.dtypes[2:]] == ["bigint", "double", "string", "boolean"]
+    assert rows_of(table) == [
+        ("20 21+/a.csv", 2, None, 3.0, None, False),
+        ("2020/a.csv", 2, 1, 1.0, "007", True),
+    ]
+
+
+def test_lines_that_could_close_or_open_a_cell_pair_up_in_order(warehouse, tmp_path):
+    source = write_csv(tmp_path / "export/a.csv", ['"', "a", '"', '"', "b", '"'], header="note")
+    table = load_table(warehouse, source, "notes", [("note", "string")], multiline=True)
+    assert rows_of(table) == [("a.csv", 2, "\na\n"), ("a.csv", 5, "\nb\n")]
+
+
+def test_a_second_export_replaces_the_first_and_loads_back_whole(spark, warehouse, tmp_path):
+    texts = ["a\rb", "a\r\nb\r", ' "x", \\" ', "\n", "#é\x00\u2028"]
+    for stored in (["stale"], texts):
+        records = [record(id=text, astronomical_twilight=text) for text in stored]
+        store_accidents(warehouse, frame(spark, "accidents", records))
+        folder = export_accidents(warehouse, str(tmp_path / "out"))
+    loaded = load_export(warehouse, folder, multiline=True).select("id", "astronomical_twilight")
+    assert rows_of(loaded) == sorted(zip(texts, texts))

@@ -1,7 +1,9 @@
 """Storing and compacting offered documents. The faulty documents are made up."""
 
 from kerbline.jobs import offers
-from tests.builders import frame
+from kerbline.jobs.dashboard import dashboard_datasets
+from kerbline.jobs.summaries import append_totals
+from tests.builders import frame, record
 from tests.comparison import rows_of
 
 
@@ -37,10 +39,23 @@ def test_compaction_can_be_repeated_and_continued(spark, warehouse):
         offers.accept_offers(warehouse, offered(spark, *docs))
 
     def compacted():
-        offers.compact_offers(warehouse)
+        offers.compact_summaries(warehouse)
         return rows_of(offers.stored_offers(warehouse).select("offer_id", "count", "copies"))
 
     append(3, 1)
     assert compacted() == compacted() == [(3, 30, 2)]
     append(2)
     assert compacted() == [(3, 30, 3)]
+
+
+def test_offers_and_jobs_share_the_tables_that_the_dashboard_reads(spark, warehouse):
+    def trend():
+        return rows_of(dashboard_datasets(warehouse)["totals_trend"])
+
+    docs = [(year, 1, "totals", f'{{"year":{year},"count":50}}') for year in (2019, 2020)]
+    offers.accept_batches(warehouse, offered(spark, *docs))
+    assert trend() == [(2019, 50), (2020, 50)]
+    for count in (3, 2):
+        append_totals(warehouse, frame(spark, "accidents", [record("2020-01-01")] * count))
+    offers.compact_summaries(warehouse)
+    assert trend() == [(2019, 50), (2020, 2)]

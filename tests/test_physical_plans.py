@@ -6,11 +6,24 @@ from io import StringIO
 
 import pytest
 
-from kerbline.jobs.load import find_accidents, store_accidents
+from kerbline.jobs.accidents import find_accidents, store_accidents
+from kerbline.jobs.load import parsed_export
 from kerbline.jobs.summaries import append_weather
-from kerbline.plans import areas, corrections, dashboard, inspection, maps, offers, summaries
+from kerbline.plans import (
+    areas,
+    corrections,
+    dashboard,
+    estimates,
+    inspection,
+    maps,
+    offers,
+    summaries,
+)
+from kerbline.queries import steps
+from kerbline.sources.csv_export import read_export
 from kerbline.sources.inputs import read_input
 from kerbline.sources.tables import WEATHER
+from tests.builders import csv_line, write_csv
 
 
 def plan_of(frame, mode="simple") -> str:
@@ -88,3 +101,24 @@ def test_lines_and_documents_are_parsed_once(spark, awkward_dir, configure):
         offers.unknown_locations,
     ):
         assert plan_of(report(docs)).count("parseJson") == 1, report.__name__
+
+
+def test_a_year_reaches_the_scan_as_a_range(spark, awkward_dir):
+    for query in (steps.filter_year, steps.exclude_years):
+        plan = plan_of(query(spark, awkward_dir), "formatted")
+        assert re.search(r"PushedFilters: .*LessThan\(start_time", plan)
+
+
+def test_frequent_spots_take_one_scan_and_no_single_task(accidents, monkeypatch):
+    counted = []
+    monkeypatch.setattr(estimates, "checkpoint", lambda rows: counted.append(rows) or rows)
+    estimates.approx_frequent_spots(accidents)
+    assert columns_read(*counted) == [["start_lat", "start_lng"]]
+    assert "SinglePartition" not in plan_of(*counted)
+
+
+def test_records_go_from_the_csv_files_to_their_table_and_are_split_once(spark, tmp_path):
+    source = write_csv(tmp_path / "export/a.csv", [csv_line()])
+    with parsed_export(read_export(spark, source)) as export:
+        plan = plan_of(export.records)
+    assert "FileScan text" in plan and plan.count("regexp_extract_all") == 1

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbline.jobs.load import store_accidents
+from kerbline.jobs.accidents import store_accidents
 from kerbline.jobs.offers import offer_outcomes
+from kerbline.jobs.summaries import append_locations
 from kerbline.queries import streams
 from kerbline.sources.csv_export import stream_export
 from kerbline.sources.inputs import input_path, read_input, stream_table
@@ -206,3 +207,52 @@ def test_a_stream_that_has_lost_its_checkpoint_counts_nothing_again(warehouse, i
     with pytest.raises(StreamingQueryException, match="older than the tables"):
         summaries.stream_weather_shares(warehouse, in_three_batches("accidents")).awaitTermination()
     assert not warehouse.refresh().holds(WEATHER)
+
+
+def test_a_checkpoint_lost_after_the_first_batch_is_noticed(warehouse, deliver):
+    rainy = [record("2020-01-01", weather_condition="Rain")]
+    deliver(summaries.stream_weather_shares, "accidents", rainy)
+    os.rename(f"{warehouse.root}/_streams", f"{warehouse.root}/_mislaid")
+    with pytest.raises(StreamingQueryException, match="is lost"):
+        deliver(summaries.stream_weather_shares, "accidents", rainy)
+
+
+def test_corrections_stop_once_another_job_has_written_their_summary(spark, warehouse, deliver):
+    correct = partial(deliver, feed.stream_corrected_locations, "accident_updates")
+    correct([message(1, "A", "2020-01-01", "stop")])
+    append_locations(warehouse, frame(spark, "accidents", []))
+    with pytest.raises(StreamingQueryException, match="another job"):
+        correct([message(2, "A", "2020-01-01", "railway")])
+    assert rows_of(warehouse.refresh().read(LOCATION)) == [(2020, "Stop", 1, 1.0)]
+
+
+def test_a_batch_with_late_rows_writes_only_its_own_runs(spark, warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(20):
+        starts = f"2016-03-01 08:{3 * number:02}", f"2022-01-{number + 1:02}"
+        records = [record(start, state="CO", county="North") for start in starts]
+        pq.write_table(arrow_table("accidents", records), tmp_path / f"in/{number}.parquet")
+    accidents = stream_table(spark, str(tmp_path / "in"), "accidents", maxFilesPerTrigger=1)
+    activity.stream_county_runs(warehouse, accidents).awaitTermination()
+    written = [pq.read_table(path) for path in warehouse.refresh().paths(activity.COUNTY_RUNS)]
+    assert list(map(len, written)) == [2] * 20 and not warehouse.unused_folders()
+    burst = ("CO", "North", at("2016-03-01 08:00"), at("2016-03-01 08:57"), 20, None)
+    assert rows_of(activity.county_bursts(warehouse)) == [burst]
+    activity.fold_runs(warehouse)
+    assert warehouse.read(activity.COUNTY_RUNS).count() == 21
+
+
+@pytest.mark.parametrize("job", [feed.stream_dedupe_updates, feed.stream_corrected_locations])
+def test_a_batch_of_the_feed_updates_only_its_own_keys(spark, warehouse, tmp_path, configure, job):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    (tmp_path / "in").mkdir()
+    for number in range(1, 5):
+        messages = [message(n, f"A-{n}", "2020-01-01", "stop") for n in (0, number)]
+        pq.write_table(arrow_table("accident_updates", messages), tmp_path / f"in/{number}.parquet")
+    arriving = stream_table(spark, str(tmp_path / "in"), "accident_updates", maxFilesPerTrigger=1)
+    stream = job(warehouse, arriving)
+    stream.awaitTermination()
+    states = [progress.stateOperators[0] for progress in stream.recentProgress]
+    assert [state.numRowsUpdated for state in states] == [2, 1, 1, 1]
+    assert "rocksdbGetCount" in states[0].customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

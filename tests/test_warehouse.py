@@ -56,8 +56,8 @@ def test_replacing_a_partition_leaves_the_other_files(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path / "a folder=50%"))
     warehouse.publish([Write(BY_YEAR, rows((202, "a"), (2020, "b"), (2021, "c")), "append")])
     before = set(warehouse.read(BY_YEAR).inputFiles())
-    warehouse.publish([Write(BY_YEAR, rows((202, "d")), "replace", ["year=202"])])
-    warehouse.publish([Write(BY_YEAR, rows(), "replace", ["year=2021"])])
+    warehouse.publish([Write(BY_YEAR, rows((202, "d")), "replace", "year=202")])
+    warehouse.publish([Write(BY_YEAR, rows(), "replace", "year=2021")])
     assert rows_of(warehouse.read(BY_YEAR)) == [(202, "d"), (2020, "b")]
     assert len(before & set(warehouse.read(BY_YEAR).inputFiles())) == 1
 
