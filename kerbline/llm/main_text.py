@@ -25,6 +25,9 @@ SIGMA_LINES = 1.0
 # The region that follows the page's title is the article unless another is so many times heavier.
 _TITLED_WEIGHT = 4
 
+# A byline and a date may stand between a headline and its article, but not a menu.
+_HEADLINE_REACH = 3
+
 # A line of these blocks is part of the prose even if all of it is a link.
 _PROSE_BLOCKS = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
 
@@ -95,12 +98,14 @@ def _is_linked_prose(line: Line, dense: bool) -> bool:
 
 def _wrapper_depth(lines: Sequence[Line]) -> int:
     """How many furniture marks to overlook as wrapping the article, like a page-wide form."""
-    chars = Counter()
-    for line in lines:
-        chars[line.furniture] += _own_chars(line)
-    marked = [line.furniture for line in lines if line.in_article or line.block == "h1"]
-    depth = min(marked, default=0)
-    return depth if chars[depth] > 2 * sum(chars[outer] for outer in range(depth)) else 0
+    titles = [line for line in lines if line.block == "h1" and line.box.tag != "header"]
+    if not (marked := [line for line in lines if line.in_article] + titles):
+        return 0
+    outermost = min(marked, key=lambda line: line.furniture)
+    depth, box = outermost.furniture, outermost.box
+    inside = sum(_own_chars(line) for line in lines[box.first : box.end] if line.furniture == depth)
+    outside = sum(_own_chars(line) for line in lines if line.furniture < depth)
+    return depth if inside > 2 * outside else 0
 
 
 def _article_box(lines: Sequence[Line], weights: np.ndarray, wrappers: int) -> Box:
@@ -143,9 +148,12 @@ def _children(boxes: Sequence[Box]) -> dict[Box, set[Box]]:
 
 
 def _titles(lines: Sequence[Line], wrappers: int) -> list[int]:
-    return [i for i, line in enumerate(lines) if line.block == "h1" and line.furniture <= wrappers]
+    """The top headings, but for those in furniture and those that are a link, as a logo is."""
+    headings = [i for i, line in enumerate(lines) if line.block == "h1"]
+    return [i for i in headings if lines[i].furniture <= wrappers and _own_chars(lines[i])]
 
 
 def _headline(lines: Sequence[Line], box: Box, wrappers: int) -> list[Line]:
-    """The last title before the article's element, unless the element has its own."""
-    return [lines[i] for i in _titles(lines[: box.end], wrappers)[-1:] if i < box.first]
+    """The title just above the article's element, unless the element has its own."""
+    last_title = _titles(lines[: box.end], wrappers)[-1:]
+    return [lines[i] for i in last_title if 0 < box.first - i <= _HEADLINE_REACH]

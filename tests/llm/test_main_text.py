@@ -60,6 +60,12 @@ def test_a_short_article_under_the_title_beats_a_longer_comment():
     assert main_text(page).split("\n") == [BLOCKS[0], prose(1, 30)]
 
 
+@pytest.mark.parametrize("top", ["<header>", '<div id="masthead">', "<div>"])
+def test_a_sites_name_is_not_taken_for_the_title(top):
+    page = f"<div>{top}<h1>Site</h1>{MENU}</div></div><div>{FIRST}</div><div id=comments>{COMMENTS}"
+    assert main_text(page).split("\n") == BLOCKS[1:4]
+
+
 def test_text_is_decoded_and_only_blocks_part_it():
     page = (
         "<article><p> caf&eacute;\n &amp;&#x20;&lt;b&gt; un<b>broken</b>\t<a href=/>link</a> </i>"
