@@ -25,7 +25,7 @@ from kerbline.session import get_session
 from kerbline.sources.atlas import us_state_centroids
 from kerbline.sources.connectors import append_rows, read_records
 from kerbline.sources.csv_export import stream_export
-from kerbline.sources.documents import read_collection, typed_accidents
+from kerbline.sources.documents import read_collection
 from kerbline.sources.files import Folder
 from kerbline.sources.inputs import read_table, stream_table
 from kerbline.sources.tables import ACCIDENTS, CORRECTIONS, QUARANTINED_LINES, SUMMARIES
