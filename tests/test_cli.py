@@ -3,6 +3,7 @@
 import pytest
 
 from kerbline import cli
+from kerbline.jobs.accidents import find_accidents
 from kerbline.queries import areas, corrections, summaries, timing
 from kerbline.sources.inputs import input_path
 from tests.builders import csv_line, write_csv
@@ -56,7 +57,7 @@ def test_each_summary_has_its_own_command(run, table, awkward_dir):
         assert_matches_sql(table(name), f"FROM ({statement}) WHERE year IS NOT NULL", awkward_dir)
 
 
-def test_corrections_reach_the_table_and_its_summaries(run, table, awkward_dir, capsys):
+def test_corrections_reach_the_table_and_its_summaries(run, table, warehouse, awkward_dir, capsys):
     run("load-records --source ACCIDENTS --target WAREHOUSE")
     run("refresh --centroids CENTROIDS --target WAREHOUSE")
     run("merge-weather --feed FEED --target WAREHOUSE")
@@ -65,7 +66,7 @@ def test_corrections_reach_the_table_and_its_summaries(run, table, awkward_dir,
     run("consolidate states --target WAREHOUSE")
     assert_matches_sql(table("weather"), corrections.MERGE_WEATHER_SHARES_SQL, awkward_dir)
     assert_matches_sql(table("states"), corrections.BACKFILL_STATE_COUNTS_SQL, awkward_dir)
-    assert_matches_sql(table("accidents"), corrections.UPSERT_ACCIDENTS_SQL, awkward_dir)
+    assert_matches_sql(find_accidents(warehouse), corrections.UPSERT_ACCIDENTS_SQL, awkward_dir)
     run("unused --target WAREHOUSE")
     assert "/states/write=" in capsys.readouterr().out
 
@@ -89,12 +90,13 @@ def test_a_document_dump_becomes_the_accident_table(run, table, tmp_path):
     assert rows_of(table("latest_accidents").select("severity", "versions")) == [(2, 2)]
 
 
-def test_offers_by_batch_and_by_stream(run, table, capsys):
+def test_offers_by_batch_and_by_stream(run, table, warehouse, capsys):
     run("accept --singly --source OFFERS --target WAREHOUSE")
     once = table("totals").count()
     run("stream offers --source OFFERS --target WAREHOUSE --batch-bytes 1000000")
     run("compact --target WAREHOUSE")
-    assert sum(row.copies for row in table("totals").collect()) == 2 * once > 0
+    compacted = warehouse.refresh().read_with_provenance(cli.TABLES["totals"])
+    assert sum(row.copies for row in compacted.collect()) == 2 * once > 0
     run("read quarantined_offers --target WAREHOUSE")
     assert "broken_rules" in capsys.readouterr().out
 
