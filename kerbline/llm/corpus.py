@@ -1,6 +1,6 @@
 """The corpus tables, and what all operators agree on about a document."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.sources.inputs import input_path
@@ -33,15 +33,19 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text())
 
 
-def document_key() -> Column:
-    """A document's ``doc_id`` and ``text_hash`` as one value, in which null ids match."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"))
+def documents_among(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The unchanged rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``.
 
-
-def documents_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The unchanged rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``."""
-    keys = chosen.select(F.struct("doc_id", "text_hash").alias("key"))
-    return docs.join(keys, document_key() == keys["key"], "left_semi")
+    Null ids match each other. With ``once``, only one of the rows that agree in both stays.
+    """
+    # Spark casts a struct to join on it, and would then shuffle the texts again for the window.
+    key = F.concat_ws(":", F.col("doc_id").cast("bigint"), text_hash())
+    keys = chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias("key"))
+    found = docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "semi")
+    if once:
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        found = found.withColumn("copy", copy).where("copy = 1")
+    return found.select("row.*")
 
 
 def quality_examples(labels: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kerbline.llm.balanced import salted_lookup
 from kerbline.llm.batches import byte_strings, per_text
-from kerbline.llm.corpus import document_key, documents_among, text_hash, whole_text
+from kerbline.llm.corpus import documents_among, text_hash, whole_text
 from kerbline.llm.hamming_balls import near_links
 from kerbline.operators.graphs import connected_components
 from kerbline.sources.scratch import materialize
@@ -60,9 +60,7 @@ def drop_near_duplicates(
     """Exactly one unchanged row of each of the ``near_duplicate_groups``: that which names it."""
     _, groups = _prints_and_groups(docs, shingle_words, max_distance)
     firsts = groups.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
-    copy = F.row_number().over(Window.partitionBy(document_key()).orderBy("doc_id"))
-    kept = documents_among(docs, firsts).select(F.struct("*").alias("row"), copy.alias("copy"))
-    return kept.where("copy = 1").select("row.*")
+    return documents_among(docs, firsts, once=True)
 
 
 def _prints_and_groups(

@@ -12,7 +12,7 @@ from kerbline.llm.queries import near_duplicates
 from kerbline.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from kerbline.sources.inputs import small_table
 from tests.comparison import in_order, rows_of
-from tests.llm.samples import documents, odd_documents, prose, table_rows
+from tests.llm.samples import documents, odd_documents, plan_of, prose, table_rows
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -73,12 +73,14 @@ def test_odd_documents_and_a_pile_of_copies_are_grouped(spark):
     assert in_order((d, value % 2**64, name) for d, value, name in found) == expected_groups(rows)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [(3, "a b c"), (3, "a b c"), (4, "A B C"), (None, "a b c"), (None, "x"), (None, "y")]
     rows += [(7, None), (6, ""), (3, "another text"), (6, "a b c")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
+    assert "Exchange" not in plan_of(kept).partition("Join")[0]
     expected = [(None, "x"), (None, "y"), (3, "a b c"), (3, "another text"), (6, "")]
     assert rows_of(kept.select("doc_id", "text")) == expected
 
