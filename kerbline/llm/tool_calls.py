@@ -33,11 +33,13 @@ _TEXT, _CALLS, _RESULTS = range(3)
 def format_conversations(
     turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 1024
 ) -> DataFrame:
-    """Each chat's ``conv_id``, ``part``, ``json``, ``n_messages``, ``n_calls`` and ``problems``.
+    """``conv_id``, ``part``, ``slice``, ``json``, ``n_messages``, ``n_calls`` and ``problems``.
 
     ``tools`` gives the JSON Schema of each tool's arguments. The JSON has sorted keys at every
     depth and no spaces. So that no task ever gathers an endless conversation, each further
-    ``turns_per_part`` turn numbers make another ``part``; links hold across parts.
+    ``turns_per_part`` turn numbers make another ``part``; links hold across parts. ``slice`` is
+    null unless turn numbers repeat so much that a part has over twice as many different rows. Then
+    it comes in slices of about ``turns_per_part`` rows at most, which sort in message order.
 
     A problem names its turn and call, and is ``malformed_call``, ``unknown_tool``, a violation of
     a schema, ``duplicate_call``, ``dependency_cycle``, ``unknown_dependency``, ``missing_result``,
@@ -62,15 +64,20 @@ def format_conversations(
             _unknown_dependencies(calls, links),
         ]
     )
-    part = floor_divide(F.greatest("place.turn", F.lit(0)), turns_per_part).alias("part")
+    in_parts = entries.withColumn("span", _span("place.turn", turns_per_part))
+    # Shares are ranges of the hash that orders tied rows, and a linked result has its call's.
+    share = F.floor((F.col("place.origin") / 2.0**64 + 0.5) * F.col("shares")).alias("share")
+    of_crowd = F.when(F.isnotnull("shares"), F.struct("place.turn", share)).alias("slice")
     in_order = F.sort_array(F.collect_set(F.struct("place", "message", "problems")))
     messages = F.array_compact("entries.message")
     return (
-        entries.groupBy("conv_id", part)
+        in_parts.join(_crowded_spans(turns, turns_per_part), "span", "left")
+        .groupBy("span.conv_id", "span.part", of_crowd)
         .agg(in_order.alias("entries"))
         .select(
             "conv_id",
             "part",
+            "slice",
             F.format_string('{"messages":[%s]}', F.array_join(messages, ",")).alias("json"),
             F.size(messages).alias("n_messages"),
             F.size(F.filter("entries", _is_call)).alias("n_calls"),
@@ -79,6 +86,24 @@ def format_conversations(
     )
 
 
+def _span(turn: str, turns_per_part: int) -> Column:
+    part = floor_divide(F.greatest(turn, F.lit(0)), turns_per_part)
+    return F.struct("conv_id", part.alias("part"))
+
+
+def _crowded_spans(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``span`` with too many different rows to gather, and the ``shares`` to cut it into."""
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("span").count().where(F.col("count") > 2 * turns_per_part)
+
+    rows = turns.select(_span("turn", turns_per_part).alias("span"), _origin())
+    # Counting with repeats reads no text, and nearly always leaves nothing to look at closely.
+    suspects = rows.join(materialize(crowded(rows)), "span", "semi")
+    shares = F.ceil(F.col("count") / turns_per_part).alias("shares")
+    return materialize(crowded(suspects.distinct()).select("span", shares))
+
+
 def _calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per call, with its ``key``, ``place`` and ``message`` and its own ``faults``."""
     listed = turns.where(_has_calls()).distinct()

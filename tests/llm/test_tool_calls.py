@@ -70,7 +70,7 @@ def test_a_chat_becomes_canonical_json_in_dependency_order(spark):
         {"role": "assistant", "content": "Sun."},
     ]
     canonical = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
-    assert tuple(row) == (0, 0, json.dumps({"messages": messages}, **canonical), 7, 2, [])
+    assert tuple(row) == (0, 0, None, json.dumps({"messages": messages}, **canonical), 7, 2, [])
 
 
 def test_random_dependencies_are_met_before_they_are_needed(spark):
@@ -136,6 +136,21 @@ def test_a_long_conversation_comes_in_parts_that_keep_their_links(spark):
     assert sum(map(outline, parts), []) == [("tool_call", "a"), ("tool", "a"), *chat[1:-1]]
 
 
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_rows_that_crowd_under_few_turn_numbers_come_in_ordered_slices(spark, conv_id):
+    rows = [(conv_id, turn, "user", str(n)) for turn in (None, -1, 3) for n in range(300)]
+    rows += [(conv_id, 1, "assistant", call(f"c{n}")) for n in range(100)]
+    rows += [(conv_id, 2, *result(f"c{n}")) for n in range(100)]
+    copies = [(2, 0, "user", "again")] * 500
+    (whole,) = formatted(spark, rows).collect()
+    found = formatted(spark, rows + copies, turns_per_part=50).orderBy("part", "slice").collect()
+    repeated, *slices = found
+    assert (repeated.slice, outline(repeated)) == (None, [("user", "again")])
+    assert max(row.n_messages for row in slices) <= 50
+    assert sum(map(outline, slices), []) == outline(whole)
+    assert all(row.n_messages == 2 * row.n_calls for row in slices if row.n_calls)
+
+
 def test_arguments_are_checked_at_every_depth(spark):
     cases = {
         '{"city": "A", "days": 7, "unit": null, "spots": [{"lat": 1}]}': [],
