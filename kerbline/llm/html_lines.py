@@ -27,12 +27,15 @@ _UNSHOWN = set(
     "video".split()
 )
 
+# Inside these blocks a name only styles the text, as that of a comment in source code does.
+_LITERAL = _HEADINGS | {"pre"}
+
 # An open element of one of these kinds ends where the element that it is listed under starts.
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th")}
 _ENDED_BY |= {"th": ("td", "th"), "tr": ("td", "th", "tr"), "a": ("a",)}
 
 # Elements, and words in a class, id or role, by which pages declare their furniture.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = set("aside dialog footer form header label menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion "
@@ -44,6 +47,9 @@ _FURNITURE_WORDS = set(
 # Python refuses to convert a number of thousands of digits. Eight are already beyond Unicode.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# A class like ``has-sidebar`` or ``tag-ads`` says what an element has or is about, not what it is.
+_DESCRIBING_NAME = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
+
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -63,6 +69,7 @@ class Line(NamedTuple):
     """A block's text, how much of it is links, and the tags met since the line before.
 
     ``furniture`` counts the elements around it that declare themselves menus, adverts and the like.
+    An inline element counts only if the line has no text outside such elements.
     """
 
     text: str
@@ -82,6 +89,8 @@ class _Open(NamedTuple):
     in_article: bool = False
     in_link: bool = False
     unshown: bool = False
+    inline_furniture: bool = False
+    article: Box | None = None
 
 
 def lines_of(html: str) -> list[Line]:
@@ -99,7 +108,8 @@ class _LineParser(HTMLParser):
         self._open = [_Open("", "", Box("", "", None, 0))]
         self._open_tags = Counter()
         self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
+        self._link_chars = self._tags = self._paragraphs_end = 0
+        self._has_plain_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unshown:
@@ -123,6 +133,8 @@ class _LineParser(HTMLParser):
             self._pieces.append(data)
             if self._open[-1].in_link:
                 self._link_chars += len(data.strip())
+            if not self._open[-1].inline_furniture and not data.isspace():
+                self._has_plain_text = True
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # Browsers read any ``<![`` as a comment, where some Python versions raise an error.
@@ -137,13 +149,16 @@ class _LineParser(HTMLParser):
     def _opened(self, tag: str, attrs: dict[str, str | None]) -> _Open:
         outer, is_block = self._open[-1], tag in _BLOCKS
         declared, unshown = _FURNITURE_TAGS & {tag}, outer.unshown or tag in _UNSHOWN
-        if attrs and tag not in _HEADINGS:
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            declared |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(names)))
+        may_declare = tag not in _HEADINGS and (is_block or outer.block not in _LITERAL)
+        if may_declare and (attrs or "-" in tag):
+            declared |= _furniture_words(tag, attrs)
         if attrs:
             unshown |= "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
         if outer.in_article:
             declared.discard("header")
+        # An article inside another, and after its prose, is a comment on it or a teaser.
+        if tag == "article" and outer.article and self._paragraphs_end > outer.article.first:
+            declared.add("comment")
         box = outer.box
         if tag in _SECTIONS:
             box = Box(tag, attrs.get("class") or "", box, len(self.lines))
@@ -155,6 +170,8 @@ class _LineParser(HTMLParser):
             outer.in_article or tag in ("article", "main") or attrs.get("role") == "main",
             outer.in_link or (tag == "a" and "href" in attrs),
             unshown,
+            outer.inline_furniture or bool(declared and not is_block),
+            box if tag == "article" else outer.article,
         )
 
     def _close(self, tag: str) -> None:
@@ -171,6 +188,18 @@ class _LineParser(HTMLParser):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             _, block, box, furniture, in_article, *_ = self._open[-1]
             links = min(self._link_chars, len(text))
+            furniture += not self._has_plain_text
             self.lines.append(Line(text, links, self._tags, block, box, furniture, in_article))
             self._tags = 0
-        self._pieces, self._link_chars = [], 0
+            if block == "p" and furniture == 0:
+                self._paragraphs_end = len(self.lines)
+        self._pieces, self._link_chars, self._has_plain_text = [], 0, False
+
+
+def _furniture_words(tag: str, attrs: dict[str, str | None]) -> set[str]:
+    names = [tag, *(attrs.get(name) or "" for name in ("class", "id", "role"))]
+    # A longer label may be the article's title, with any words in it.
+    if (label := attrs.get("aria-label") or "").isalpha():
+        names.append(label)
+    words = _NAME_WORDS.findall(_DESCRIBING_NAME.sub("", " ".join(names)))
+    return _FURNITURE_WORDS.intersection(map(str.lower, words))

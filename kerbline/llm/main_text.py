@@ -28,8 +28,10 @@ _TITLED_WEIGHT = 4
 # A byline and a date may stand between a headline and its article, but not a menu.
 _HEADLINE_REACH = 3
 
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
 # A line of these blocks is part of the prose even if all of it is a link.
-_PROSE_BLOCKS = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre")
+_PROSE_BLOCKS = ("p", "h1", *_SUBHEADINGS, "blockquote", "pre")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA_LINES) -> DataFrame:
@@ -62,12 +64,13 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     weights = candidates * is_content
     box = _article_box(lines, weights if weights.any() else candidates, wrappers)
     kept = [
-        line
-        for line, dense in zip(lines[box.first : box.end], is_content[box.first :])
+        i
+        for i, line in enumerate(lines[box.first : box.end], box.first)
         if line.furniture <= wrappers
-        and (2 * _own_chars(line) >= len(line.text) or _is_linked_prose(line, dense))
+        and (2 * _own_chars(line) >= len(line.text) or _is_linked_prose(line, is_content[i]))
     ]
-    return "\n".join(line.text for line in [*_headline(lines, box, wrappers), *kept])
+    kept = _trimmed(lines, kept, box)
+    return "\n".join(lines[i].text for i in [*_headline(lines, kept, box, wrappers), *kept])
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -99,7 +102,8 @@ def _is_linked_prose(line: Line, dense: bool) -> bool:
 def _wrapper_depth(lines: Sequence[Line]) -> int:
     """How many furniture marks to overlook as wrapping the article, like a page-wide form."""
     titles = [line for line in lines if line.block == "h1" and line.box.tag != "header"]
-    if not (marked := [line for line in lines if line.in_article] + titles):
+    marked = [line for line in lines if line.in_article] + titles
+    if not (marked := marked or list(filter(_heads_a_box_in_a_form, lines))):
         return 0
     outermost = min(marked, key=lambda line: line.furniture)
     depth, box = outermost.furniture, outermost.box
@@ -108,6 +112,10 @@ def _wrapper_depth(lines: Sequence[Line]) -> int:
     return depth if inside > 2 * outside else 0
 
 
+def _heads_a_box_in_a_form(line: Line) -> bool:
+    return line.block == "h2" and line.box.parent is not None and line.box.parent.tag == "form"
+
+
 def _article_box(lines: Sequence[Line], weights: np.ndarray, wrappers: int) -> Box:
     """The element whose own content weighs most, widened while the content goes on around it."""
     own = Counter()
@@ -153,7 +161,30 @@ def _titles(lines: Sequence[Line], wrappers: int) -> list[int]:
     return [i for i in headings if lines[i].furniture <= wrappers and _own_chars(lines[i])]
 
 
-def _headline(lines: Sequence[Line], box: Box, wrappers: int) -> list[Line]:
-    """The title just above the article's element, unless the element has its own."""
-    last_title = _titles(lines[: box.end], wrappers)[-1:]
-    return [lines[i] for i in last_title if 0 < box.first - i <= _HEADLINE_REACH]
+def _trimmed(lines: Sequence[Line], kept: list[int], box: Box) -> list[int]:
+    """Leave out loose boxes around an article that has none, and a last heading over furniture."""
+    if box.parent is None:
+        prose = [i for i in kept if lines[i].block != "div"]
+        if 2 * sum(len(lines[i].text) for i in prose) > sum(len(lines[i].text) for i in kept):
+            kept = [i for i in kept if prose[0] <= i <= prose[-1]]
+    if len(kept) > 1 and lines[kept[-1]].block in _SUBHEADINGS:
+        if kept[-1] + 1 < lines[kept[-1]].box.end:
+            return kept[:-1]
+    return kept
+
+
+def _headline(lines: Sequence[Line], kept: list[int], box: Box, wrappers: int) -> list[int]:
+    """The title just above the kept lines, unless they have their own."""
+    for title in _titles(lines[: box.end], wrappers)[-1:]:
+        if box.first - title <= _HEADLINE_REACH:
+            return [title] if title < box.first else []
+    if not kept or lines[kept[0]].block in ("h1", *_SUBHEADINGS):
+        return []
+    # Any other heading must open a post: an element around the article that is not the whole page.
+    for post in filter(None, (box, box.parent)):
+        if post.first and 0 < kept[0] - post.first <= _HEADLINE_REACH:
+            opening = lines[post.first]
+            is_plain = opening.furniture <= wrappers and opening.box is post
+            if _own_chars(opening) and opening.block in (("h1", "h2") if is_plain else ("h1",)):
+                return [post.first]
+    return []

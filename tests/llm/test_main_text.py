@@ -46,6 +46,20 @@ LAYOUTS = {
     "misleading wrapper": f'<div class="has-sidebar"><div>{STORY}</div><aside>{NOTICE}</aside>',
     "hidden things": f"<div>{TITLE}<script>var p = '<p>x</p>';</script>{FIRST}<!-- <p>x</p> -->"
     f'<p hidden>x<div style="display: none">{NOTICE}</div><form>{NOTICE}<input></form>{SECOND}',
+    "inline adverts": f'<article>{TITLE}<span class="ad">Buy</span>{FIRST}<ins class="advert">Buy'
+    f'</ins> <ins class="ad">it</ins>{SECOND}<div aria-label="Advertisement">Buy</div></article>',
+    "custom elements": f"<cookie-banner>{NOTICE}</cookie-banner><my-story>{STORY}</my-story>",
+    "field outside a form": f"<article>{STORY}<div><label>Your name</label><input></div></article>",
+    "comments as articles": f"<article>{STORY}<section><h2>3 responses</h2>"
+    f"{f'<article><b>Reader</b>{NOTICE}</article>' * 3}</section></article>",
+    "article in an article": f"<article><nav>{NOTICE}</nav><article>{STORY}</article></article>",
+    "loose boxes": f"<div>Accept our terms.</div>{MENU}{STORY}<div>All rights reserved.</div>",
+    "post with header": f"{MENU}<div><header>{TITLE}</header>{FIRST}{SECOND}</div>",
+    "post in two boxes": f'{MENU}<div><div class="post-header">{TITLE}</div><div>{FIRST}{SECOND}',
+    "lesser title apart": f"{MENU}<div><h2>{BLOCKS[0]}</h2><div>{FIRST}{SECOND}</div></div>",
+    "lesser title in a form": f"<form>{MENU}<div><h2>{BLOCKS[0]}</h2>{FIRST}{SECOND}</div></form>",
+    "describing classes": f'<div class="has-sidebar">{MENU}<div class="tag-ads"><h2>{BLOCKS[0]}'
+    f"</h2>{FIRST}{SECOND}</div></div><div>All rights reserved.</div>",
 }
 
 
@@ -74,6 +88,11 @@ def test_text_is_decoded_and_only_blocks_part_it():
     assert main_text(page) == "café & <b> unbroken link\nopen\nnext\na b\n1\n2"
 
 
+def test_names_inside_prose_and_code_remove_nothing():
+    page = '<p>A <span class="social">kind</span> word<pre><span class="comment"># one</span></pre>'
+    assert main_text(page) == "A kind word\n# one"
+
+
 def test_smoothing_and_clustering():
     assert np.allclose(gaussian_smoothed(np.full(2, 5.0), 2.0), 5)
     spread = gaussian_smoothed(np.eye(15)[7], 1.0)
@@ -83,6 +102,7 @@ def test_smoothing_and_clustering():
 
 
 FRAGMENTS = "<p> </p> <div> </div> <td> <nav> <article> <h1> <script> <![ <!-- &# < > <br/>".split()
+FRAGMENTS += "<h2> </h2> <form> <label> <header> </header> <ad-box>".split()
 
 
 @settings(deadline=None, max_examples=500)
