@@ -6,13 +6,13 @@ where to find them", 2019). The noise is a hash of the document, so every run dr
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.balanced import with_rank
 from kerbline.llm.batches import per_text
 from kerbline.llm.calibration import FOLDS, best_cut, is_held_out
-from kerbline.llm.corpus import documents_among, text_hash, whole_text
+from kerbline.llm.corpus import text_hash, whole_text
 from kerbline.llm.ngram_ratio import NgramRatio, fit_ratio
 from kerbline.sources.scratch import materialize
 
@@ -36,24 +36,31 @@ def resample_documents(
     A null or empty text has the neutral weight 1. Every row takes part, even with a null or
     repeated ``doc_id``. Other columns are ignored, and no documents give no rows.
     """
-    fitted = F.col("good") & ~is_held_out("doc_id")
-    weighted = materialize(importance_weights(docs, fit_ratio(docs, examples.where(fitted))))
-    if size is None:
-        unseen = weighted.join(examples.where(~fitted).select("doc_id", "good"), "doc_id")
-        size = weighted.where(F.col("score") >= best_cut(unseen, FOLDS * _COST_OF_LOSS)).count()
-    return gumbel_top_k(weighted, size, seed)
+    _, drawn = _fit_and_draw(docs, examples, size, seed)
+    return drawn
+
 
+def keep_resampled(
+    docs: DataFrame, examples: DataFrame, size: int | None = None, seed: int = 0
+) -> DataFrame:
+    """The unchanged rows that ``resample_documents`` keeps, and their equals in id and text.
 
-def keep_resampled(docs: DataFrame, examples: DataFrame, **options: int) -> DataFrame:
-    """The unchanged rows that ``resample_documents`` keeps, and their equals in id and text."""
-    return documents_among(docs, resample_documents(docs, examples, **options).where("kept"))
+    No text is shuffled to pick them. A row's place in the draw depends on that row alone, so it is
+    worked out again where the row lies, and compared with that of the last one kept.
+    """
+    ratio, drawn = _fit_and_draw(docs, examples, size, seed)
+    drawn_at = _draw_order(F.col("log_weight"), F.col("text_hash"), seed)
+    (last,) = drawn.where("kept").select(F.max(drawn_at)).first()
+    if last is None:
+        return docs.limit(0)
+    end = F.struct(F.lit(last.key).alias("key"), F.lit(last.doc_id).cast("bigint").alias("doc_id"))
+    return docs.where(_draw_order(_score(ratio) * PASSAGE_NGRAMS, text_hash(), seed) <= end)
 
 
 def importance_weights(docs: DataFrame, ratio: NgramRatio) -> DataFrame:
     """``doc_id``, ``text_hash``, the log ratio per n-gram as ``score``, and ``log_weight``."""
-    score = per_text(lambda texts: pa.array(ratio.mean_log_ratio(texts)), "double")(whole_text())
     scored = docs.select(
-        F.col("doc_id").cast("bigint"), text_hash().alias("text_hash"), score.alias("score")
+        F.col("doc_id").cast("bigint"), text_hash().alias("text_hash"), _score(ratio).alias("score")
     )
     return scored.withColumn("log_weight", F.col("score") * PASSAGE_NGRAMS)
 
@@ -63,8 +70,30 @@ def gumbel_top_k(weighted: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
     The ranking is distributed, so ``size`` may be most of the corpus. Ties go to the lower id.
     """
-    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12)
-    noise = -F.log(-F.log((random_bits + 0.5) / 2.0**52))
-    keyed = weighted.withColumn("key", F.col("log_weight") + noise)
-    ranked = with_rank(keyed, F.desc("key"), "doc_id").drop("key")
+    key = _draw_order(F.col("log_weight"), F.col("text_hash"), seed)["key"]
+    ranked = with_rank(weighted.withColumn("key", key), "key", "doc_id").drop("key")
     return ranked.withColumn("kept", F.col("rank") <= size)
+
+
+def _fit_and_draw(
+    docs: DataFrame, examples: DataFrame, size: int | None, seed: int
+) -> tuple[NgramRatio, DataFrame]:
+    fitted = F.col("good") & ~is_held_out("doc_id")
+    ratio = fit_ratio(docs, examples.where(fitted))
+    weighted = materialize(importance_weights(docs, ratio))
+    if size is None:
+        unseen = weighted.join(examples.where(~fitted).select("doc_id", "good"), "doc_id")
+        size = weighted.where(F.col("score") >= best_cut(unseen, FOLDS * _COST_OF_LOSS)).count()
+    return ratio, gumbel_top_k(weighted, size, seed)
+
+
+def _score(ratio: NgramRatio) -> Column:
+    return per_text(lambda texts: pa.array(ratio.mean_log_ratio(texts)), "double")(whole_text())
+
+
+def _draw_order(log_weight: Column, hashed_text: Column, seed: int) -> Column:
+    """``key`` and ``doc_id``, which rise from the first draw to the last."""
+    doc_id = F.col("doc_id").cast("bigint")
+    random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, hashed_text), 12)
+    noise = -F.log(-F.log((random_bits + 0.5) / 2.0**52))
+    return F.struct((-(log_weight + noise)).alias("key"), doc_id.alias("doc_id"))

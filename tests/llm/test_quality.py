@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.balanced import salted_lookup, with_rank
 from kerbline.llm.calibration import best_cut
-from kerbline.llm.corpus import quality_examples, read_corpus
+from kerbline.llm.corpus import documents_among, quality_examples, read_corpus
 from kerbline.llm.ngram_ratio import fit_ratio, hashed_ngrams
 from kerbline.llm.quality_rules import judge_documents, keep_passing
 from kerbline.llm.queries import BASE_COUNTS_SQL, quality_sample, quality_verdicts
 from kerbline.llm.resampling import gumbel_top_k, keep_resampled, resample_documents
 from kerbline.sources.inputs import small_table
+from kerbline.sources.scratch import materialize
 from tests.comparison import in_order, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, junk, odd_documents, plan_of, prose, table_rows
 
@@ -107,6 +108,15 @@ def test_a_stated_size_is_drawn_exactly_and_alike_from_odd_documents(spark):
     assert in_order(found) == rows_of(second)
 
 
+@pytest.mark.parametrize("size", [0, 77, 10_000])
+def test_the_drawn_rows_are_picked_without_a_shuffle(spark, size):
+    docs = materialize(documents(spark, odd_documents() + CLEAN + JUNK))
+    drawn = resample_documents(docs, examples(spark), size, seed=3).where("kept")
+    kept = keep_resampled(docs, examples(spark), size, seed=3)
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("EvalPython") <= 1
+    assert rows_of(kept) == rows_of(documents_among(docs, drawn))
+
+
 def test_draws_follow_the_weights(spark):
     weighted = spark.range(60_000).selectExpr(
         "id AS doc_id", "0L AS text_hash", "ln(1 + id % 3) AS log_weight"
