@@ -13,7 +13,7 @@ from kerbline.records import FIELDS, RECORD_COLUMNS, Field
 from kerbline.sources.csv_export import (
     export_fingerprint,
     join_broken_lines,
-    parse_lines,
+    line_parser,
     read_export,
     record_lines,
     screen_lines,
@@ -69,7 +69,9 @@ def parsed_export(
     lines = with_sequence(lines)
     if multiline:
         lines = join_broken_lines(lines, len(fields))
-    with staged(screen_lines(lines, fields)) as kept, staged(split_offsets(kept)) as offsets:
+    parse = line_parser(fields)
+    with staged(screen_lines(lines, fields)) as kept:
+        offsets = split_offsets(kept)
         splits, line_count = offsets.selectExpr("count(*)", "coalesce(sum(lines), 0)").first()
         if splits <= _MAX_BROADCAST_SPLITS:
             offsets = F.broadcast(offsets)
@@ -83,7 +85,7 @@ def parsed_export(
                 f"sequence + export_offset + {after_record_id} AS record_id",
                 "bigint(NULL) AS update_id",
             )
-            return parse_lines(record_lines(numbered), fields)
+            return parse(record_lines(numbered))
 
         yield ParsedExport(
             with_outcome(parsed(lines), loadable=True),

@@ -10,6 +10,8 @@ from kerbline.functions.weather import normalize_condition, split_conjunction, w
 from kerbline.operators.filters import filter_non_empty
 from kerbline.records import FEATURE_OF_FLAG
 
+Conversions = Mapping[str, tuple[str, Callable[[Column], Column]]]
+
 
 def explode_conditions(
     rows: DataFrame, column: str = "weather_condition", distinct: bool = False
@@ -51,10 +53,13 @@ def flatten_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_converted(
-    rows: DataFrame, columns: Mapping[str, tuple[str, Callable[[Column], Column]]]
-) -> DataFrame:
-    """Add columns, each given as an SQL expression and the function that converts its value.
+def with_converted(rows: DataFrame, columns: Conversions) -> DataFrame:
+    """Add columns, each given as an SQL expression and the function that converts its value."""
+    return converter(columns)(rows)
+
+
+def converter(columns: Conversions) -> Callable[[DataFrame], DataFrame]:
+    """The step that ``with_converted`` applies.
 
     Values that share a function are converted in one loop over an array. Written out for each
     of dozens of columns, the conversions make a generated method too long for the JVM to compile.
@@ -68,7 +73,8 @@ def with_converted(
         values = ", ".join(columns[name][0] for name in names)
         arrays[array] = F.transform(F.expr(f"array({values})"), convert)
         elements |= {name: f"{array}[{index}] AS `{name}`" for index, name in enumerate(names)}
-    return rows.withColumns(arrays).selectExpr("*", *map(elements.get, columns)).drop(*arrays)
+    in_order = [elements[name] for name in columns]
+    return lambda rows: rows.withColumns(arrays).selectExpr("*", *in_order).drop(*arrays)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.cells import CELL_PARSERS, is_surely_valid, split_cells
-from kerbline.operators.reshape import with_converted
+from kerbline.operators.reshape import converter
 from kerbline.records import FIELDS, Field
 from kerbline.sources.files import Folder
 from kerbline.sources.inputs import reading_session, stream_files
@@ -197,9 +197,13 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame
 
     A line can be loaded if the list is empty. Position 0 stands for the whole line.
     """
-    typed = with_converted(
-        with_cells(lines, len(fields)),
-        {f.name: (f"cells[{index}]", CELL_PARSERS[f.type]) for index, f in enumerate(fields)},
+    return line_parser(fields)(lines)
+
+
+def line_parser(fields: Sequence[Field]) -> Callable[[DataFrame], DataFrame]:
+    """``parse_lines`` for one layout, whose expressions are built once for any number of uses."""
+    convert = converter(
+        {f.name: (f"cells[{index}]", CELL_PARSERS[f.type]) for index, f in enumerate(fields)}
     )
     bad_cells = ", ".join(
         f"IF({field.name} IS NULL AND cells[{index}] != '', "
@@ -209,7 +213,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = FIELDS) -> DataFrame
     )
     bad_line = _fault(0, "cell_count", "CAST(NULL AS STRING)")
     faults = F.expr(f"IF(cells IS NULL, array({bad_line}), array_compact(array({bad_cells})))")
-    return typed.withColumn("faults", faults).drop("cells")
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return convert(with_cells(lines, len(fields))).withColumn("faults", faults).drop("cells")
+
+    return parse
 
 
 def with_outcome(parsed: DataFrame, loadable: bool) -> DataFrame:
