@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.reshape import union_all
+from kerbline.operators.skew import join_counted
 from kerbline.plans.offers import compact, check_offers
 from kerbline.plans.summaries import stack
 from kerbline.sources.inputs import INPUT_COLUMNS
@@ -43,11 +44,13 @@ def accept_batches(warehouse: Warehouse, offers: DataFrame) -> None:
     A valid offer in a refused batch is quarantined under the rule ``batch``.
     """
     with staged(check_offers(offers)) as checked:
-        faulty = checked.where("size(broken_rules) > 0").selectExpr("batch_id", "true AS refused")
-        with staged(faulty.distinct()) as refused:
+        verdicts = checked.groupBy("batch_id").agg(
+            F.count("*").alias("offers"), F.expr("bool_or(size(broken_rules) > 0) AS refused")
+        )
+        with staged(verdicts) as batches:
+            by_batch = join_counted(checked, batches, "batch_id", "offers", "offer_id", how="left")
             rules = F.expr("IF(refused AND size(broken_rules) = 0, array('batch'), broken_rules)")
-            by_batch = checked.join(refused, "batch_id", "left").withColumn("broken_rules", rules)
-            warehouse.publish(route_offers(by_batch))
+            warehouse.publish(route_offers(by_batch.withColumn("broken_rules", rules)))
 
 
 def compact_summaries(warehouse: Warehouse) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbline.operators.aggregates import latest_per_key
 from kerbline.operators.filters import filter_present
 from kerbline.operators.reshape import union_all
+from kerbline.operators.skew import join_counted
 from kerbline.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -28,6 +29,13 @@ def repeated_ids(accidents: DataFrame) -> DataFrame:
     return materialize(spans.where("versions > 1"))
 
 
+def later_repeats(accidents: DataFrame) -> DataFrame:
+    """``record_id`` and ``id`` of each record that repeats an id, and the id's ``first`` record."""
+    records, repeats = accidents.select("record_id", "id"), repeated_ids(accidents)
+    marked = join_counted(records, repeats, "id", size="versions", spread_by="record_id")
+    return marked.where("record_id > first").select("record_id", "id", "first")
+
+
 def dedupe_accidents(accidents: DataFrame, max_broadcast: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The last loaded record of each id, with the id's number of ``versions``.
 

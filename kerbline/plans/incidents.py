@@ -11,7 +11,8 @@ from kerbline.operators.filters import filter_present
 from kerbline.operators.graphs import connected_components, tree_roots
 from kerbline.operators.grid import AXES, Reach
 from kerbline.operators.proximity import latest_open_nearby, nearby_pairs
-from kerbline.plans.corrections import repeated_ids
+from kerbline.operators.skew import join_counted
+from kerbline.plans.corrections import later_repeats
 from kerbline.plans.maps import located_in_time
 from kerbline.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def incident_groups(accidents: DataFrame, reach: Reach = SAME_ACCIDENT) -> DataF
     incidents = members.groupBy("component").agg(
         F.min("node").alias("incident_id"), F.count("*").alias("reports")
     )
-    linked = members.join(materialize(incidents), "component")
+    linked = join_counted(members, materialize(incidents), "component", "reports", "node")
     return accidents.join(linked, F.col("record_id") == F.col("node"), "left").select(
         "record_id",
         F.coalesce("incident_id", "record_id").alias("incident_id"),
@@ -68,8 +69,7 @@ def incident_groups(accidents: DataFrame, reach: Reach = SAME_ACCIDENT) -> DataF
 
 def _id_links(accidents: DataFrame) -> DataFrame:
     """Link each repeat of an id to the id's first record."""
-    repeats = accidents.join(repeated_ids(accidents), "id").where("record_id > first")
-    return repeats.selectExpr("first AS a", "record_id AS b")
+    return later_repeats(accidents).selectExpr("first AS a", "record_id AS b")
 
 
 def _report_links(accidents: DataFrame, reach: Reach) -> DataFrame:
@@ -136,6 +136,7 @@ def secondary_chains(accidents: DataFrame, reach: Reach = KNOCK_ON) -> DataFrame
         "record_id AS node", "primary_record_id AS parent"
     )
     roots = tree_roots(links)
-    return roots.join(materialize(count_by_key(roots, "root")), "root").selectExpr(
+    chains = materialize(count_by_key(roots, "root"))
+    return join_counted(roots, chains, "root", size="count", spread_by="node").selectExpr(
         "node AS record_id", "root AS root_record_id", "depth", "count + 1 AS chain_size"
     )

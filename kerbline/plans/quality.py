@@ -16,7 +16,7 @@ from kerbline.operators.centroids import (
 )
 from kerbline.operators.reshape import union_all
 from kerbline.operators.validation import failed_checks
-from kerbline.plans.corrections import repeated_ids
+from kerbline.plans.corrections import later_repeats
 from kerbline.records import FEATURE_OF_FLAG, RECORD_COLUMNS
 
 
@@ -92,11 +92,7 @@ def record_quality_audit(accidents: DataFrame, centroids: DataFrame) -> DataFram
     unsound = with_known_state(accidents, centroids).select(
         "record_id", "id", F.explode(failed_checks(rules)).alias("rule")
     )
-    repeated = (
-        accidents.join(repeated_ids(accidents), "id")
-        .where("record_id > first")
-        .select("record_id", "id", F.lit("repeated_id").alias("rule"))
-    )
+    repeated = later_repeats(accidents).selectExpr("record_id", "id", "'repeated_id' AS rule")
     return unsound.unionByName(repeated)
 
 
