@@ -16,6 +16,7 @@ _TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?\z"
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a cell is.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+WELL_FORMED_CELLS = rf"{_CELL}(?:,{_CELL})*+"
 
 # For each type, the usual cells, which are sure to convert. Leap days and exponents are not here.
 _DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))"
@@ -39,7 +40,7 @@ def split_cells(line: Column) -> Column:
     """The unquoted cells of a CSV line, or null if a quote in it is stray or left open."""
     raw_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(raw_cells, _unquote)
+        line.rlike(rf"\A{WELL_FORMED_CELLS}\z"), F.transform(raw_cells, _unquote)
     )
 
 

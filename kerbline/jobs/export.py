@@ -9,9 +9,10 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbline.jobs.accidents import find_accidents
-from kerbline.records import FIELDS, RECORD_COLUMNS
+from kerbline.records import FIELDS
 from kerbline.sources.files import Folder
 from kerbline.sources.tables import SUMMARIES
 from kerbline.sources.warehouse import Warehouse
@@ -22,9 +23,11 @@ _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# These casts give the shortest cells: flags as 1 or 0, and times with no zeros to end a fraction.
+_WRITTEN_AS = {"boolean": "int", "timestamp_ntz": "string"}
+
 
 def export_summaries(warehouse: Warehouse, target: str, file_format: str = "parquet") -> None:
     """Replace the folders of the four summaries under ``target`` by their stored rows."""
@@ -37,8 +40,8 @@ def export_accidents(warehouse: Warehouse, target: str) -> str:
 
     Every file has a header, and a multiline load gives the records back, with ``''`` as null.
     """
-    records = find_accidents(warehouse).select(*RECORD_COLUMNS)
-    named = records.toDF(*[field.export_name for field in FIELDS])
+    cells = [F.col(field.name).cast(_WRITTEN_AS.get(field.type, field.type)) for field in FIELDS]
+    named = find_accidents(warehouse).select(cells).toDF(*[field.export_name for field in FIELDS])
     _replace_folders(Folder(warehouse.spark, target), {"accidents": named}, "csv")
     return f"{target}/accidents"
 

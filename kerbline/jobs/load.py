@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from kerbline.jobs.accidents import LAST_RECORD_ID, LOADED_EXPORT, find_accidents, store_accidents
 from kerbline.plans.inspection import narrowest_types
 from kerbline.records import FIELDS, RECORD_COLUMNS, Field
+from kerbline.sources.broken_lines import join_broken_lines
 from kerbline.sources.csv_export import (
     export_fingerprint,
-    join_broken_lines,
     line_parser,
     read_export,
     record_lines,

@@ -199,7 +199,8 @@ class Warehouse:
             rows = rows.hint("rebalance", *levels, *table.cluster_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*levels, *table.sort_by)
-        rows.write.partitionBy(*levels).parquet(f"{self.root}/{table.name}/{name}")
+        path = f"{self.root}/{table.name}/{name}"
+        rows.write.partitionBy(*levels).parquet(path, compression="zstd")
         return name
 
     def _release(

@@ -1,7 +1,9 @@
 """Loading CSV exports, document dumps and other sources. The faulty lines are made up."""
 
 import gzip
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.jobs import dashboard
@@ -228,3 +230,20 @@ def test_a_second_export_replaces_the_first_and_loads_back_whole(spark, warehous
         folder = export_accidents(warehouse, str(tmp_path / "out"))
     loaded = load_export(warehouse, folder, multiline=True).select("id", "astronomical_twilight")
     assert rows_of(loaded) == sorted(zip(texts, texts))
+
+
+def test_an_export_writes_short_cells_that_lose_nothing(spark, warehouse, tmp_path):
+    times = {"start_time": "2022-03-13 02:30:00", "end_time": "2022-03-14 00:00:00.00001"}
+    stored = record(times["start_time"], "stop", bump=False, end_time=at(times["end_time"]))
+    store_accidents(warehouse, frame(spark, "accidents", [stored]))
+    before = rows_of(find_accidents(warehouse).select(*RECORD_COLUMNS))
+    folder = export_accidents(warehouse, str(tmp_path / "out"))
+    files = [path.read_text() for path in Path(folder).glob("*.csv")]
+    assert files == [f"{HEADER}\n{csv_line(stop='1', bump='0', **times)}\n"]
+    assert rows_of(load_export(warehouse, folder, strict=True).select(*RECORD_COLUMNS)) == before
+
+
+def test_stored_records_are_compressed_with_zstd(spark, warehouse):
+    store_accidents(warehouse, frame(spark, "accidents", [record(id="A")]))
+    (file,) = Path(warehouse.root).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
